@@ -1,118 +1,133 @@
-"""Typed access to loosely typed JSON held in VARIANT columns.
+"""Typed access to loosely typed JSON held in VARIANT columns, as SQL expressions.
 
 Feeds send counts as JSON integers or as digit strings, keys may be absent
 or JSON ``null``, and lists arrive where objects are expected. A VARIANT
 keeps the JSON type of every value, so each rule can be checked exactly
 without a typed ``from_json`` silently turning bad values into NULL.
 
-Conventions: a member lookup returns SQL NULL when the key is absent and a
-variant ``null`` when the JSON value is ``null``.
+Helpers return Spark SQL text over column references; parsers apply whole
+projections with ``selectExpr``, so a parser costs a few parses rather than
+thousands of client calls. Conventions: a member lookup is SQL NULL when the
+key is absent and a variant ``null`` (JSON type ``VOID``) when the value is
+``null``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame
 
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+_INTS = "('TINYINT', 'SMALLINT', 'INT', 'BIGINT')"
 # An integer given as text: decimal digits with an optional sign, nothing else.
 INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+_INTEGER_TEXT_SQL = "'^[+-]?[0-9]+\\\\z'"
 
 
-def parse(body: Column) -> Column:
-    """Parse JSON text into a VARIANT; malformed text gives NULL."""
-    return F.try_parse_json(body)
+def q(name: str) -> str:
+    """A quoted column reference."""
+    return f"`{name}`"
 
 
-def member(value: Column, name: str) -> Column:
+def member(source: str, name: str) -> str:
     """The member ``name`` of a JSON object as a VARIANT (SQL NULL if absent)."""
-    return F.variant_get(value, f"$['{name}']", "variant")
+    return f"variant_get({source}, '$.{name}', 'variant')"
 
 
-def json_type(value: Column) -> Column:
-    """JSON type name of a VARIANT: BIGINT, STRING, BOOLEAN, OBJECT<...>, VOID..."""
-    return F.schema_of_variant(value)
+def json_type(value: str) -> str:
+    return f"schema_of_variant({value})"
 
 
-def present(value: Column) -> Column:
-    return value.isNotNull()
+def absent_or_null(value: str) -> str:
+    return f"({value} IS NULL OR is_variant_null({value}))"
 
 
-def is_null(value: Column) -> Column:
-    """True for a JSON ``null`` (not for an absent key)."""
-    return value.isNotNull() & F.is_variant_null(value)
+def is_type(kind: str, name: str) -> str:
+    return f"coalesce({kind} = '{name}', false)"
 
 
-def absent_or_null(value: Column) -> Column:
-    return value.isNull() | F.is_variant_null(value)
+def is_integer_type(kind: str) -> str:
+    return f"coalesce({kind} IN {_INTS}, false)"
 
 
-def is_string(value: Column) -> Column:
-    return F.coalesce(json_type(value) == "STRING", F.lit(False))
+def startswith(kind: str, prefix: str) -> str:
+    return f"coalesce(startswith({kind}, '{prefix}'), false)"
 
 
-def is_boolean(value: Column) -> Column:
-    return F.coalesce(json_type(value) == "BOOLEAN", F.lit(False))
+def as_string(value: str, kind: str) -> str:
+    """The text of a JSON string; NULL for any other type."""
+    return f"CASE WHEN {kind} = 'STRING' THEN try_variant_get({value}, '$', 'string') END"
 
 
-def is_object(value: Column) -> Column:
-    return F.coalesce(json_type(value).startswith("OBJECT"), F.lit(False))
+def as_boolean(value: str, kind: str) -> str:
+    return f"CASE WHEN {kind} = 'BOOLEAN' THEN try_variant_get({value}, '$', 'boolean') END"
 
 
-def is_array(value: Column) -> Column:
-    return F.coalesce(json_type(value).startswith("ARRAY"), F.lit(False))
+def as_integer(value: str, kind: str) -> str:
+    """A JSON integer, or a string of decimal digits with optional sign, as bigint.
 
+    Anything else (decimals, booleans, ``"n/a"``, out-of-range numbers) is NULL.
+    """
+    text = f"try_variant_get({value}, '$', 'string')"
+    return (f"CASE WHEN {kind} IN {_INTS} THEN try_variant_get({value}, '$', 'bigint') "
+            f"WHEN {kind} = 'STRING' AND {text} RLIKE {_INTEGER_TEXT_SQL} "
+            f"THEN try_cast({text} AS bigint) END")
 
-def as_string(value: Column) -> Column:
-    """The text of a JSON string; NULL for any other type."""
-    return F.when(is_string(value), F.try_variant_get(value, "$", "string"))
 
+def as_integer_of(value: str) -> str:
+    """``as_integer`` for a value whose type has not been computed yet."""
+    return as_integer(value, json_type(value))
 
-def as_boolean(value: Column) -> Column:
-    return F.when(is_boolean(value), F.try_variant_get(value, "$", "boolean"))
 
+def as_number(value: str, kind: str) -> str:
+    """Any JSON number as a double; NULL for other types."""
+    return (f"CASE WHEN {kind} IN {_INTS} OR startswith({kind}, 'DECIMAL') "
+            f"OR {kind} IN ('DOUBLE', 'FLOAT') THEN try_variant_get({value}, '$', 'double') END")
 
-def as_integer(value: Column) -> Column:
-    """A JSON integer, or a string of decimal digits with optional sign, as bigint.
 
-    Anything else (decimals, booleans, ``"n/a"``, out-of-range numbers) is NULL.
-    """
-    kind = json_type(value)
-    text = F.try_variant_get(value, "$", "string")
-    return (F.when(kind.isin(*INTEGER_TYPES), F.try_variant_get(value, "$", "bigint"))
-            .when((kind == "STRING") & text.rlike(INTEGER_TEXT),
-                  text.try_cast("bigint")))
+def scalar_text(value: str) -> str:
+    """Text of a JSON scalar (strings unquoted), nested values as JSON text; NULL for null."""
+    return (f"CASE WHEN {value} IS NULL OR is_variant_null({value}) THEN CAST(NULL AS string) "
+            f"ELSE try_variant_get({value}, '$', 'string') END")
 
 
-def is_integer(value: Column) -> Column:
-    return as_integer(value).isNotNull()
+def as_array(value: str) -> str:
+    return f"try_variant_get({value}, '$', 'array<variant>')"
 
 
-def as_number(value: Column) -> Column:
-    """Any JSON number as a double; NULL for other types."""
-    kind = json_type(value)
-    numeric = (kind.isin(*INTEGER_TYPES) | kind.startswith("DECIMAL")
-               | kind.isin("DOUBLE", "FLOAT"))
-    return F.when(numeric, F.try_variant_get(value, "$", "double"))
+def as_map(value: str) -> str:
+    return f"try_variant_get({value}, '$', 'map<string,variant>')"
 
 
-def as_array(value: Column) -> Column:
-    """A JSON array as array<variant>; NULL for other types."""
-    return F.try_variant_get(value, "$", "array<variant>")
+def reasons(checks: Iterable[tuple[str, str]]) -> str:
+    """'; '-joined messages of the failed checks ('' when all pass).
 
+    A check whose condition is NULL counts as failed.
+    """
+    parts = [f"CASE WHEN coalesce({failed}, true) THEN '{message}' END"
+             for failed, message in checks]
+    return f"array_join(array_compact(array({', '.join(parts)})), '; ')"
 
-def as_map(value: Column) -> Column:
-    """A JSON object as map<string, variant>; NULL for other types."""
-    return F.try_variant_get(value, "$", "map<string,variant>")
+
+def with_members(df: DataFrame, source: str, names: Iterable[str],
+                 typed: Iterable[str] = ()) -> DataFrame:
+    """Add ``_m_<name>`` member columns, then ``_t_<name>`` JSON-type columns.
+
+    Computing each lookup once as a column keeps later rules small and
+    evaluates every member and type probe a single time per row.
+    """
+    names = list(names)
+    df = df.selectExpr("*", *[f"{member(q(source), n)} AS _m_{n}" for n in names])
+    typed = list(typed)
+    if typed:
+        df = df.selectExpr("*", *[f"{json_type(m(n))} AS _t_{n}" for n in typed])
+    return df
 
 
-def scalar_text(value: Column) -> Column:
-    """Text of a JSON scalar (strings unquoted); nested values as JSON text."""
-    return F.when(value.isNull() | F.is_variant_null(value), F.lit(None).cast("string")) \
-        .otherwise(F.try_variant_get(value, "$", "string"))
+def m(name: str) -> str:
+    return f"_m_{name}"
 
 
-def reasons(*checks: tuple[Column, str]) -> Column:
-    """Array of the messages whose failure condition holds (empty if none)."""
-    return F.array_compact(F.array(*[
-        F.when(F.coalesce(failed, F.lit(True)), F.lit(message)) for failed, message in checks]))
+def t(name: str) -> str:
+    return f"_t_{name}"

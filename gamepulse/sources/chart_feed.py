@@ -1,10 +1,11 @@
 """Parse landed chart pages into typed chart rows and quarantined rejects.
 
 A page is one response: ``{"<any key>": {"rollup_date": <epoch s>, "ranks":
-[...]}}``. Only the first member of the envelope is read, whatever its key.
-Each rank entry needs integral ``appid``, ``rank``, ``last_week_rank`` and
-``peak_in_game`` (JSON integers or digit strings); the chart day is the UTC
-day of ``rollup_date``.
+[...]}}``. Only the first member of the envelope is read, whatever its key
+(member order is kept by parsing the envelope into a map). ``rollup_date``
+must be a JSON integer. Each rank entry needs integral ``appid``, ``rank``,
+``last_week_rank`` and ``peak_in_game`` (JSON integers or digit strings);
+the chart day is midnight UTC of the day of ``rollup_date``.
 """
 
 from __future__ import annotations
@@ -13,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gamepulse.functions import json as J
-from gamepulse.functions.columns import date_of_epoch_seconds, day_of_epoch_seconds
 from gamepulse.operators.partitions import spread
 
 ENTRY_FIELDS = ("appid", "rank", "last_week_rank", "peak_in_game")
@@ -30,38 +30,42 @@ def parse_pages(feed: DataFrame) -> DataFrame:
     Columns: fetched_at, page_reason (NULL when the page is accepted),
     rollup_date, date_added, chart_day, ranks (array<variant>).
     """
-    pages = spread(has_body(feed)).select(
-        "fetched_at", F.from_json("body", "map<string,variant>").alias("_env"))
-    first = F.element_at(F.map_values("_env"), 1)
-    pages = pages.select(
+    pages = spread(has_body(feed)).selectExpr(
+        "fetched_at", "from_json(body, 'map<string,variant>') AS _env")
+    pages = pages.selectExpr("fetched_at", "_env", "element_at(map_values(_env), 1) AS _first")
+    pages = pages.selectExpr(
+        "fetched_at", "_env", "_first", f"{J.json_type('_first')} AS _t_first",
+        f"{J.member('_first', 'rollup_date')} AS _m_rollup",
+        f"{J.as_array(J.member('_first', 'ranks'))} AS ranks")
+    pages = pages.selectExpr(
+        "fetched_at", "_env", "_t_first", "ranks",
+        f"CASE WHEN {J.json_type('_m_rollup')} IN ('TINYINT', 'SMALLINT', 'INT', 'BIGINT') "
+        "THEN try_variant_get(_m_rollup, '$', 'bigint') END AS rollup_date")
+    days = "CAST(floor(rollup_date / 86400) AS int)"
+    return pages.selectExpr(
         "fetched_at",
-        F.col("_env").isNotNull().alias("_is_object"),
-        J.is_object(first).alias("_first_is_object"),
-        J.as_integer(F.when(J.json_type(J.member(first, "rollup_date")).isin(*J.INTEGER_TYPES),
-                            J.member(first, "rollup_date"))).alias("rollup_date"),
-        J.as_array(J.member(first, "ranks")).alias("ranks"))
-    reason = (F.when(~F.col("_is_object"), F.lit("body is not a JSON object"))
-              .when(~F.col("_first_is_object"), F.lit("first member is not an object"))
-              .when(F.col("rollup_date").isNull(), F.lit("rollup_date is not an integer"))
-              .when(F.col("ranks").isNull(), F.lit("ranks is not an array")))
-    return pages.select(
-        "fetched_at", reason.alias("page_reason"), "rollup_date",
-        day_of_epoch_seconds(F.col("rollup_date")).alias("date_added"),
-        date_of_epoch_seconds(F.col("rollup_date")).alias("chart_day"),
+        "CASE WHEN _env IS NULL THEN 'body is not a JSON object' "
+        f"WHEN NOT {J.startswith('_t_first', 'OBJECT')} THEN 'first member is not an object' "
+        "WHEN rollup_date IS NULL THEN 'rollup_date is not an integer' "
+        "WHEN ranks IS NULL THEN 'ranks is not an array' END AS page_reason",
+        "rollup_date",
+        f"CAST(date_from_unix_date({days}) AS timestamp_ntz) AS date_added",
+        f"date_from_unix_date({days}) AS chart_day",
         "ranks")
 
 
 def parse_entries(pages: DataFrame) -> DataFrame:
-    """One row per rank entry of accepted pages, with its entry reason."""
+    """One row per rank entry of accepted pages, with its entry reason ('' if valid)."""
     entries = (pages.filter(F.col("page_reason").isNull())
-               .select("fetched_at", "date_added", F.posexplode("ranks").alias("position", "_e")))
-    values = {f: J.as_integer(J.member(F.col("_e"), f)) for f in ENTRY_FIELDS}
-    reason = J.reasons(*[(values[f].isNull(), f"{f} is missing, null or not an integer")
-                         for f in ENTRY_FIELDS])
-    return entries.select(
-        "fetched_at", F.col("position").cast("bigint").alias("position"),
-        *[values[f].alias(f) for f in ENTRY_FIELDS], "date_added",
-        F.array_join(reason, "; ").alias("reason"))
+               .selectExpr("fetched_at", "date_added", "posexplode(ranks) AS (position, _e)"))
+    entries = J.with_members(entries, "_e", ENTRY_FIELDS, typed=ENTRY_FIELDS)
+    values = {f: J.as_integer(J.m(f), J.t(f)) for f in ENTRY_FIELDS}
+    entries = entries.selectExpr(
+        "fetched_at", "CAST(position AS bigint) AS position",
+        *[f"{values[f]} AS {f}" for f in ENTRY_FIELDS], "date_added")
+    reason = J.reasons((f"{f} IS NULL", f"{f} is missing, null or not an integer")
+                       for f in ENTRY_FIELDS)
+    return entries.selectExpr("*", f"{reason} AS reason")
 
 
 def chart_rows(feed: DataFrame) -> DataFrame:

@@ -28,80 +28,90 @@ REQUIRED_INTEGERS = ("appid", "positive", "negative", "average_forever", "averag
 REQUIRED_STRINGS = ("name", "developer", "publisher", "owners")
 NULLABLE_INTEGERS = ("price", "initialprice")
 OPTIONAL_STRINGS = ("languages", "genre")
+FIELDS = (REQUIRED_INTEGERS + REQUIRED_STRINGS + NULLABLE_INTEGERS + OPTIONAL_STRINGS
+          + ("discount", "score_rank", "userscore", "ccu", "tags"))
 
 ROW_COLUMNS = ["request_id", "fetched_at"] + schemas.GAME_STATS_COLUMNS
 
 
-def _tags(tags):
-    """Tag votes as map<string,bigint> and whether the value is acceptable."""
-    as_map = J.as_map(tags)
-    votes = F.transform_values(as_map, lambda _, v: J.as_integer(v))
-    votes_ok = F.forall(F.map_values(votes), lambda v: v.isNotNull())
-    empty_list = F.coalesce(F.size(J.as_array(tags)) == 0, F.lit(False))
-    nothing = J.absent_or_null(tags) | empty_list
-    value = F.when(as_map.isNotNull() & votes_ok, votes)
-    ok = nothing | (as_map.isNotNull() & F.coalesce(votes_ok, F.lit(False)))
-    return value, ok
+def _integer(f: str) -> str:
+    return J.as_integer(J.m(f), J.t(f))
 
 
-def parse_stats(feed: DataFrame) -> DataFrame:
-    """Every response with a body, typed, with its list of failed rules."""
-    parsed = spread(feed.filter(F.col("body").isNotNull() & (F.col("body") != ""))).select(
-        "request_id", "fetched_at", "body", J.parse(F.col("body")).alias("_v"))
-    v = F.col("_v")
-    m = {name: J.member(v, name) for name in (
-        REQUIRED_INTEGERS + REQUIRED_STRINGS + NULLABLE_INTEGERS + OPTIONAL_STRINGS
-        + ("discount", "score_rank", "userscore", "ccu", "tags"))}
-    is_object = v.isNotNull() & F.col("body").rlike(r"^\s*\{")
-
-    checks = [(~is_object, "body is not a JSON object")]
-    checks += [(J.as_integer(m[f]).isNull(), f"{f} must be an integer") for f in REQUIRED_INTEGERS]
-    checks += [(~J.is_string(m[f]), f"{f} must be a string") for f in REQUIRED_STRINGS]
-    checks += [(m[f].isNull() | ~(J.is_null(m[f]) | J.is_integer(m[f])),
+def _string(f: str) -> str:
+    return J.as_string(J.m(f), J.t(f))
+
+
+def _checks() -> list[tuple[str, str]]:
+    m, t = J.m, J.t
+    checks = [("NOT _is_object", "body is not a JSON object")]
+    checks += [(f"{_integer(f)} IS NULL", f"{f} must be an integer") for f in REQUIRED_INTEGERS]
+    checks += [(f"NOT {J.is_type(t(f), 'STRING')}", f"{f} must be a string")
+               for f in REQUIRED_STRINGS]
+    checks += [(f"{m(f)} IS NULL OR NOT ({t(f)} = 'VOID' OR {_integer(f)} IS NOT NULL)",
                 f"{f} must be present and an integer or null") for f in NULLABLE_INTEGERS]
-    checks.append((m["discount"].isNull() | ~(J.is_null(m["discount"]) | J.is_string(m["discount"])),
+    checks.append((f"{m('discount')} IS NULL OR NOT ({t('discount')} IN ('VOID', 'STRING'))",
                    "discount must be present and a string or null"))
-    checks += [(~(J.absent_or_null(m[f]) | J.is_string(m[f])), f"{f} must be a string")
-               for f in OPTIONAL_STRINGS]
-    checks.append((~(J.absent_or_null(m["score_rank"]) | J.is_string(m["score_rank"])
-                     | J.is_integer(m["score_rank"]) & ~J.is_string(m["score_rank"])),
+    checks += [(f"NOT ({J.absent_or_null(m(f))} OR {J.is_type(t(f), 'STRING')})",
+                f"{f} must be a string") for f in OPTIONAL_STRINGS]
+    checks.append((f"NOT ({J.absent_or_null(m('score_rank'))} OR "
+                   f"{J.is_type(t('score_rank'), 'STRING')} OR {J.is_integer_type(t('score_rank'))})",
                    "score_rank must be a string or an integer"))
-    checks.append((~(J.absent_or_null(m["userscore"]) | J.as_number(m["userscore"]).isNotNull()),
+    checks.append((f"NOT ({J.absent_or_null(m('userscore'))} OR "
+                   f"{J.as_number(m('userscore'), t('userscore'))} IS NOT NULL)",
                    "userscore must be a number"))
-    checks.append((~(J.absent_or_null(m["ccu"]) | J.is_integer(m["ccu"])), "ccu must be an integer"))
-    tags, tags_ok = _tags(m["tags"])
-    checks.append((~tags_ok, "tags must be an object of integer votes, [] or null"))
+    checks.append((f"NOT ({J.absent_or_null(m('ccu'))} OR {_integer('ccu')} IS NOT NULL)",
+                   "ccu must be an integer"))
+    checks.append(("NOT _tags_ok", "tags must be an object of integer votes, [] or null"))
+    return checks
 
-    score_rank = (F.when(J.is_string(m["score_rank"]), J.as_string(m["score_rank"]))
-                  .when(J.is_integer(m["score_rank"]), J.as_integer(m["score_rank"]).cast("string"))
-                  .otherwise(F.lit("")))
+
+def parse_stats(feed: DataFrame) -> DataFrame:
+    """Every response with a body, typed, with its failed rules in ``reason`` ('' if none)."""
+    parsed = spread(feed.filter(F.col("body").isNotNull() & (F.col("body") != ""))).selectExpr(
+        "request_id", "fetched_at", "body", "try_parse_json(body) AS _v")
+    parsed = J.with_members(parsed, "_v", FIELDS, typed=FIELDS)
+    m, t = J.m, J.t
+    # Tags: an object of integer votes becomes a map; [] (or null/absent) is NULL.
+    parsed = parsed.selectExpr(
+        "*", "_v IS NOT NULL AND body RLIKE '^\\\\s*\\\\{' AS _is_object",
+        f"transform_values(CASE WHEN startswith(_t_tags, 'OBJECT') THEN {J.as_map(m('tags'))} END, "
+        f"(k, x) -> {J.as_integer_of('x')}) AS _tag_votes",
+        f"coalesce(_t_tags = 'ARRAY<VOID>' OR (startswith(_t_tags, 'ARRAY') "
+        f"AND size({J.as_array(m('tags'))}) = 0), false) AS _tags_empty_list")
+    parsed = parsed.selectExpr(
+        "*", "coalesce(forall(map_values(_tag_votes), x -> x IS NOT NULL), false) AS _votes_ok")
+    parsed = parsed.selectExpr(
+        "*", f"({J.absent_or_null(m('tags'))} OR _tags_empty_list OR _votes_ok) AS _tags_ok")
+    score_rank = (f"CASE WHEN {t('score_rank')} = 'STRING' THEN {_string('score_rank')} "
+                  f"WHEN {J.is_integer_type(t('score_rank'))} "
+                  f"THEN CAST({_integer('score_rank')} AS string) ELSE '' END")
     cols = {
-        "appid": J.as_integer(m["appid"]),
-        "name": J.as_string(m["name"]),
-        "date_added": F.col("fetched_at"),
-        "developer": J.as_string(m["developer"]),
-        "publisher": J.as_string(m["publisher"]),
+        "appid": _integer("appid"),
+        "name": _string("name"),
+        "date_added": "fetched_at",
+        "developer": _string("developer"),
+        "publisher": _string("publisher"),
         "score_rank": score_rank,
-        "positive": J.as_integer(m["positive"]),
-        "negative": J.as_integer(m["negative"]),
-        "userscore": J.as_number(m["userscore"]),
-        "owners": J.as_string(m["owners"]),
-        "average_forever": J.as_integer(m["average_forever"]),
-        "average_2weeks": J.as_integer(m["average_2weeks"]),
-        "median_forever": J.as_integer(m["median_forever"]),
-        "median_2weeks": J.as_integer(m["median_2weeks"]),
-        "price": J.as_integer(m["price"]),
-        "initialprice": J.as_integer(m["initialprice"]),
-        "discount": J.as_string(m["discount"]),
-        "ccu": J.as_integer(m["ccu"]),
-        "languages": J.as_string(m["languages"]),
-        "genre": J.as_string(m["genre"]),
-        "tags": tags,
+        "positive": _integer("positive"),
+        "negative": _integer("negative"),
+        "userscore": J.as_number(m("userscore"), t("userscore")),
+        "owners": _string("owners"),
+        "average_forever": _integer("average_forever"),
+        "average_2weeks": _integer("average_2weeks"),
+        "median_forever": _integer("median_forever"),
+        "median_2weeks": _integer("median_2weeks"),
+        "price": _integer("price"),
+        "initialprice": _integer("initialprice"),
+        "discount": _string("discount"),
+        "ccu": _integer("ccu"),
+        "languages": _string("languages"),
+        "genre": _string("genre"),
+        "tags": "CASE WHEN _votes_ok THEN _tag_votes END",
     }
-    return parsed.select(
-        "request_id", "fetched_at", "body",
-        *[c.alias(n) for n, c in cols.items()],
-        F.array_join(J.reasons(*checks), "; ").alias("reason"))
+    return parsed.selectExpr(
+        "request_id", "fetched_at", "body", *[f"{c} AS {n}" for n, c in cols.items()],
+        f"{J.reasons(_checks())} AS reason")
 
 
 def stats_rows(feed: DataFrame) -> DataFrame:

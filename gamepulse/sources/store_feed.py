@@ -10,7 +10,7 @@ rules; failures go to the quarantine with their reasons.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gamepulse import schemas
@@ -22,135 +22,132 @@ MANDATORY_KEYS = ("type", "name", "store_appid", "required_age", "is_free", "hea
                   "capsule_image", "pc_requirements", "platforms")
 HTML_FIELDS = ("detailed_description", "about_the_game", "short_description",
                "supported_languages", "reviews")
+DATA_FIELDS = ("type", "name", "store_appid", "required_age", "is_free", "dlc",
+               "controller_support", "header_image", "capsule_image", "website",
+               "pc_requirements", "developers", "publishers", "price_overview", "platforms",
+               "metacritic", "categories", "genres", "recommendations", "achievements",
+               "release_date") + HTML_FIELDS
+TYPED_FIELDS = ("type", "name", "store_appid", "required_age", "is_free", "dlc", "header_image",
+                "capsule_image", "website", "pc_requirements", "developers", "publishers",
+                "price_overview", "categories", "genres")
 
 ROW_COLUMNS = ["request_id", "fetched_at"] + schemas.STORE_LISTINGS_COLUMNS
 
 
 def _envelope(feed: DataFrame) -> DataFrame:
-    """Every response with a body: its envelope, the requested member and its data."""
-    parsed = spread(feed.filter(F.col("body").isNotNull() & (F.col("body") != ""))).select(
-        "request_id", "fetched_at", "body",
-        F.from_json("body", "map<string,variant>").alias("_env"))
-    own = F.try_element_at(F.col("_env"), F.col("request_id").cast("string"))
-    return parsed.select("request_id", "fetched_at", "body", "_env",
-                         own.alias("_own"), J.member(own, "data").alias("_data"))
-
-
-def _passes_envelope(own: Column, data: Column, request_id: Column) -> Column:
-    success = F.coalesce(J.as_boolean(J.member(own, "success")), F.lit(False))
-    release = J.member(data, "release_date")
-    keys = [J.member(data, k).isNotNull() for k in MANDATORY_KEYS]
-    keys += [J.member(release, "date").isNotNull(), J.member(release, "coming_soon").isNotNull()]
-    same_id = F.coalesce(J.as_integer(J.member(data, "store_appid")) == request_id, F.lit(False))
-    ok = success & J.is_object(data) & same_id
-    for k in keys:
-        ok = ok & F.coalesce(k, F.lit(False))
-    return ok
-
-
-def _required_age(value: Column) -> Column:
-    """An integer, or the first run of digits of a string; else NULL."""
-    kind = J.json_type(value)
-    text = J.as_string(value)
-    return (F.when(kind.isin(*J.INTEGER_TYPES), F.try_variant_get(value, "$", "bigint"))
-            .when(kind == "STRING",
-                  F.nullif(F.regexp_extract(text, r"([0-9]+)", 1), F.lit("")).try_cast("bigint")))
-
-
-def _string_list(value: Column):
-    items = J.as_array(value)
-    ok = J.absent_or_null(value) | (items.isNotNull() & F.forall(items, lambda x: J.is_string(x)))
-    return F.transform(items, lambda x: J.as_string(x)), F.coalesce(ok, F.lit(False))
-
-
-def _integer_list(value: Column):
-    items = F.transform(J.as_array(value), lambda x: J.as_integer(x))
-    ok = J.absent_or_null(value) | (items.isNotNull() & F.forall(items, lambda x: x.isNotNull()))
-    return items, F.coalesce(ok, F.lit(False))
-
-
-def _text_map(value: Column) -> Column:
+    """Every response with a body: the requested member, its data and the filter verdict."""
+    parsed = spread(feed.filter(F.col("body").isNotNull() & (F.col("body") != ""))).selectExpr(
+        "request_id", "fetched_at", "body", "from_json(body, 'map<string,variant>') AS _env")
+    parsed = parsed.selectExpr(
+        "*", "try_element_at(_env, CAST(request_id AS string)) AS _own")
+    parsed = parsed.selectExpr("*", f"{J.member('_own', 'data')} AS _data",
+                               f"{J.member('_own', 'success')} AS _success")
+    parsed = parsed.selectExpr("*", f"{J.member('_data', 'release_date')} AS _release")
+    keys = [f"{J.member('_data', k)} IS NOT NULL" for k in MANDATORY_KEYS]
+    keys += [f"{J.member('_release', 'date')} IS NOT NULL",
+             f"{J.member('_release', 'coming_soon')} IS NOT NULL"]
+    kept = " AND ".join([
+        "coalesce(try_variant_get(_success, '$', 'boolean'), false)",
+        f"{J.startswith(J.json_type('_data'), 'OBJECT')}",
+        f"coalesce({J.as_integer_of(J.member('_data', 'store_appid'))} = request_id, false)",
+        *[f"coalesce({k}, false)" for k in keys]])
+    return parsed.selectExpr("*", f"{kept} AS _kept")
+
+
+def _list_of(value: str, kind: str, element: str) -> str:
+    """``transform`` of a JSON array (NULL unless it is an array)."""
+    return f"transform(CASE WHEN startswith({kind}, 'ARRAY') THEN {J.as_array(value)} END, x -> {element})"
+
+
+def _text_map(value: str, kind: str) -> str:
     """An object as map<string,string> (JSON scalars' text); NULL otherwise."""
-    return F.transform_values(J.as_map(value), lambda _, x: J.scalar_text(x))
-
-
-def _id_description_list(value: Column) -> Column:
-    return F.transform(J.as_array(value), lambda x: F.struct(
-        J.scalar_text(J.member(x, "id")).alias("id"),
-        J.scalar_text(J.member(x, "description")).alias("description")))
+    return (f"transform_values(CASE WHEN startswith({kind}, 'OBJECT') THEN {J.as_map(value)} END, "
+            f"(k, x) -> {J.scalar_text('x')})")
 
 
-def _count_or_zero(obj: Column, name: str) -> Column:
-    return F.coalesce(J.as_integer(J.member(obj, name)), F.lit(0)).cast("bigint")
+def _count_or_zero(obj: str, name: str) -> str:
+    return f"CAST(coalesce({J.as_integer_of(J.member(obj, name))}, 0) AS bigint)"
 
 
 def parse_listings(feed: DataFrame) -> DataFrame:
     """Responses that pass the envelope filter, projected, with failed record rules."""
-    env = _envelope(feed)
-    env = env.filter(_passes_envelope(F.col("_own"), F.col("_data"), F.col("request_id")))
-    d = F.col("_data")
-    m = {k: J.member(d, k) for k in (
-        "type", "name", "store_appid", "required_age", "is_free", "dlc", "controller_support",
-        "header_image", "capsule_image", "website", "pc_requirements", "developers",
-        "publishers", "price_overview", "platforms", "metacritic", "categories", "genres",
-        "recommendations", "achievements", "release_date") + HTML_FIELDS}
-    release = m["release_date"]
-    dlc, dlc_ok = _integer_list(m["dlc"])
-    developers, developers_ok = _string_list(m["developers"])
-    publishers, publishers_ok = _string_list(m["publishers"])
-    required_age = _required_age(m["required_age"])
-    website_ok = J.absent_or_null(m["website"]) | J.is_string(m["website"])
+    env = _envelope(feed).filter(F.col("_kept"))
+    env = J.with_members(env, "_data", DATA_FIELDS, typed=TYPED_FIELDS)
+    env = env.selectExpr("*", f"{J.member('_release', 'coming_soon')} AS _m_coming_soon",
+                         f"{J.member('_release', 'date')} AS _m_release")
+    env = env.selectExpr("*", f"{J.json_type('_m_coming_soon')} AS _t_coming_soon")
+    m, t = J.m, J.t
+    ok_list = "coalesce({absent} OR (_x IS NOT NULL AND forall(_x, y -> {cond})), false)"
+    env = env.selectExpr(
+        "*",
+        f"{_list_of(m('dlc'), t('dlc'), J.as_integer_of('x'))} AS _dlc",
+        f"{_list_of(m('developers'), t('developers'), J.as_string('x', J.json_type('x')))} AS _developers",
+        f"{_list_of(m('publishers'), t('publishers'), J.as_string('x', J.json_type('x')))} AS _publishers",
+        f"CASE WHEN {J.is_integer_type(t('required_age'))} "
+        f"THEN try_variant_get({m('required_age')}, '$', 'bigint') "
+        f"WHEN {t('required_age')} = 'STRING' THEN try_cast(nullif(regexp_extract("
+        f"{J.as_string(m('required_age'), t('required_age'))}, '([0-9]+)', 1), '') AS bigint) END "
+        "AS _required_age")
+    env = env.selectExpr(
+        "*",
+        ok_list.format(absent=J.absent_or_null(m("dlc")), cond="y IS NOT NULL").replace("_x", "_dlc")
+        + " AS _dlc_ok",
+        f"coalesce({J.absent_or_null(m('developers'))} OR "
+        f"(startswith({t('developers')}, 'ARRAY') AND forall({J.as_array(m('developers'))}, "
+        f"y -> schema_of_variant(y) = 'STRING')), false) AS _developers_ok",
+        f"coalesce({J.absent_or_null(m('publishers'))} OR "
+        f"(startswith({t('publishers')}, 'ARRAY') AND forall({J.as_array(m('publishers'))}, "
+        f"y -> schema_of_variant(y) = 'STRING')), false) AS _publishers_ok")
     checks = [
-        (required_age.isNull(), "required_age must be an integer or text with digits"),
-        (~J.is_string(m["header_image"]), "header_image must be a string"),
-        (~J.is_string(m["capsule_image"]), "capsule_image must be a string"),
-        (~website_ok, "website must be a string or null"),
-        (~J.is_string(m["type"]), "type must be a string"),
-        (~J.is_string(m["name"]), "name must be a string"),
-        (~J.is_boolean(m["is_free"]), "is_free must be a boolean"),
-        (~J.is_boolean(J.member(release, "coming_soon")), "coming_soon must be a boolean"),
-        (~dlc_ok, "dlc must be a list of integers"),
-        (~developers_ok, "developers must be a list of strings"),
-        (~publishers_ok, "publishers must be a list of strings"),
+        ("_required_age IS NULL", "required_age must be an integer or text with digits"),
+        (f"NOT {J.is_type(t('header_image'), 'STRING')}", "header_image must be a string"),
+        (f"NOT {J.is_type(t('capsule_image'), 'STRING')}", "capsule_image must be a string"),
+        (f"NOT ({J.absent_or_null(m('website'))} OR {J.is_type(t('website'), 'STRING')})",
+         "website must be a string or null"),
+        (f"NOT {J.is_type(t('type'), 'STRING')}", "type must be a string"),
+        (f"NOT {J.is_type(t('name'), 'STRING')}", "name must be a string"),
+        (f"NOT {J.is_type(t('is_free'), 'BOOLEAN')}", "is_free must be a boolean"),
+        (f"NOT {J.is_type(t('coming_soon'), 'BOOLEAN')}", "coming_soon must be a boolean"),
+        ("NOT _dlc_ok", "dlc must be a list of integers"),
+        ("NOT _developers_ok", "developers must be a list of strings"),
+        ("NOT _publishers_ok", "publishers must be a list of strings"),
     ]
-    requirements = F.when(J.is_array(m["pc_requirements"]),
-                          F.create_map().cast("map<string,string>")) \
-        .otherwise(_text_map(m["pc_requirements"]))
-    platforms = F.try_variant_get(m["platforms"], "$", "struct<windows:boolean,linux:boolean,mac:boolean>")
+    id_description = ("named_struct('id', {id}, 'description', {desc})".format(
+        id=J.scalar_text(J.member("x", "id")), desc=J.scalar_text(J.member("x", "description"))))
     cols = {
-        "appid": J.as_integer(m["store_appid"]),
-        "type": J.as_string(m["type"]),
-        "name": J.as_string(m["name"]),
-        "date_added": F.col("fetched_at"),
-        "required_age": required_age,
-        "is_free": J.as_boolean(m["is_free"]),
-        "dlc": F.when(m["dlc"].isNull(), F.array().cast("array<bigint>")).otherwise(dlc),
-        "controller_support": J.scalar_text(m["controller_support"]),
-        "about_the_game": html_to_text(J.scalar_text(m["about_the_game"])),
-        "detailed_description": html_to_text(J.scalar_text(m["detailed_description"])),
-        "short_description": html_to_text(J.scalar_text(m["short_description"])),
-        "supported_languages": html_to_text(J.scalar_text(m["supported_languages"])),
-        "reviews": html_to_text(J.scalar_text(m["reviews"])),
-        "header_image": J.as_string(m["header_image"]),
-        "capsule_image": J.as_string(m["capsule_image"]),
-        "website": F.when(m["website"].isNull(), F.lit("")).otherwise(J.as_string(m["website"])),
-        "requirements": requirements,
-        "developers": developers,
-        "publishers": publishers,
-        "price_overview": _text_map(m["price_overview"]),
-        "platform": platforms,
-        "metacritic": _count_or_zero(m["metacritic"], "score"),
-        "categories": _id_description_list(m["categories"]),
-        "genres": _id_description_list(m["genres"]),
-        "recommendations": _count_or_zero(m["recommendations"], "total"),
-        "achievements_number": _count_or_zero(m["achievements"], "total"),
-        "release_date": J.scalar_text(J.member(release, "date")),
-        "coming_soon": J.as_boolean(J.member(release, "coming_soon")),
+        "appid": J.as_integer(m("store_appid"), t("store_appid")),
+        "type": J.as_string(m("type"), t("type")),
+        "name": J.as_string(m("name"), t("name")),
+        "date_added": "fetched_at",
+        "required_age": "_required_age",
+        "is_free": J.as_boolean(m("is_free"), t("is_free")),
+        "dlc": f"CASE WHEN {m('dlc')} IS NULL THEN CAST(array() AS array<bigint>) ELSE _dlc END",
+        "controller_support": J.scalar_text(m("controller_support")),
+        **{f: J.scalar_text(m(f)) for f in HTML_FIELDS},
+        "header_image": J.as_string(m("header_image"), t("header_image")),
+        "capsule_image": J.as_string(m("capsule_image"), t("capsule_image")),
+        "website": f"CASE WHEN {m('website')} IS NULL THEN '' "
+                   f"ELSE {J.as_string(m('website'), t('website'))} END",
+        "requirements": f"CASE WHEN startswith({t('pc_requirements')}, 'ARRAY') "
+                        f"THEN CAST(map() AS map<string,string>) "
+                        f"ELSE {_text_map(m('pc_requirements'), t('pc_requirements'))} END",
+        "developers": "_developers",
+        "publishers": "_publishers",
+        "price_overview": _text_map(m("price_overview"), t("price_overview")),
+        "platform": f"try_variant_get({m('platforms')}, '$', "
+                    "'struct<windows:boolean,linux:boolean,mac:boolean>')",
+        "metacritic": _count_or_zero(m("metacritic"), "score"),
+        "categories": _list_of(m("categories"), t("categories"), id_description),
+        "genres": _list_of(m("genres"), t("genres"), id_description),
+        "recommendations": _count_or_zero(m("recommendations"), "total"),
+        "achievements_number": _count_or_zero(m("achievements"), "total"),
+        "release_date": J.scalar_text("_m_release"),
+        "coming_soon": J.as_boolean("_m_coming_soon", "_t_coming_soon"),
     }
-    return env.select(
-        "request_id", "fetched_at", "body",
-        *[c.alias(n) for n, c in cols.items()],
-        F.array_join(J.reasons(*checks), "; ").alias("reason"))
+    projected = env.selectExpr(
+        "request_id", "fetched_at", "body", *[f"{c} AS {n}" for n, c in cols.items()],
+        f"{J.reasons(checks)} AS reason")
+    return projected.withColumns({f: html_to_text(f) for f in HTML_FIELDS})
 
 
 def listing_rows(feed: DataFrame) -> DataFrame:
@@ -166,21 +163,19 @@ def listing_rejects(feed: DataFrame) -> DataFrame:
 
 def envelope_status(feed: DataFrame) -> DataFrame:
     """Per response with a body: whether the envelope filter keeps it."""
-    env = _envelope(feed)
-    return env.select("request_id", "fetched_at",
-                      _passes_envelope(F.col("_own"), F.col("_data"), F.col("request_id"))
-                      .alias("kept"))
+    return _envelope(feed).select("request_id", "fetched_at", F.col("_kept").alias("kept"))
 
 
 def html_field_text(feed: DataFrame) -> DataFrame:
     """Plain text of each HTML field present in the first envelope member's data."""
-    parsed = spread(feed.filter(F.col("body").isNotNull() & (F.col("body") != ""))).select(
-        "request_id", "fetched_at", F.from_json("body", "map<string,variant>").alias("_env"))
-    data = J.member(F.element_at(F.map_values("_env"), 1), "data")
-    fields = F.array(*[F.struct(F.lit(f).alias("field"), J.member(data, f).alias("raw"))
-                       for f in HTML_FIELDS])
-    present = F.filter(fields, lambda x: x["raw"].isNotNull())
-    rows = (parsed.filter(J.is_object(data))
-            .select("request_id", "fetched_at", F.explode(present).alias("_f")))
-    return rows.select("request_id", "fetched_at", F.col("_f.field").alias("field"),
-                       html_to_text(J.scalar_text(F.col("_f.raw"))).alias("text"))
+    parsed = spread(feed.filter(F.col("body").isNotNull() & (F.col("body") != ""))).selectExpr(
+        "request_id", "fetched_at", "from_json(body, 'map<string,variant>') AS _env")
+    parsed = parsed.selectExpr(
+        "request_id", "fetched_at", f"{J.member('element_at(map_values(_env), 1)', 'data')} AS _data")
+    fields = ", ".join(f"named_struct('field', '{f}', 'raw', {J.member('_data', f)})"
+                       for f in HTML_FIELDS)
+    rows = parsed.filter(F.expr(J.startswith(J.json_type("_data"), "OBJECT"))).selectExpr(
+        "request_id", "fetched_at", f"explode(filter(array({fields}), x -> x.raw IS NOT NULL)) AS _f")
+    raw = rows.selectExpr("request_id", "fetched_at", "_f.field AS field",
+                          f"{J.scalar_text('_f.raw')} AS _raw")
+    return raw.select("request_id", "fetched_at", "field", html_to_text("_raw").alias("text"))
