@@ -131,3 +131,14 @@ def m(name: str) -> str:
 
 def t(name: str) -> str:
     return f"_t_{name}"
+
+
+def fence(df: DataFrame) -> DataFrame:
+    """Re-emit the rows through a generator so later filters stay above the parse.
+
+    Filters on generated columns are not pushed below a ``Generate``; without
+    this, a filter on the validation result would be rewritten in terms of
+    every JSON lookup beneath it and grow the plan multiplicatively.
+    """
+    cols = ", ".join(q(c) for c in df.columns)
+    return df.selectExpr(f"inline(array(struct({cols})))")

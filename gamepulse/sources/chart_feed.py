@@ -51,7 +51,7 @@ def parse_pages(feed: DataFrame) -> DataFrame:
         "rollup_date",
         f"CAST(date_from_unix_date({days}) AS timestamp_ntz) AS date_added",
         f"date_from_unix_date({days}) AS chart_day",
-        "ranks")
+        "ranks").transform(J.fence)
 
 
 def parse_entries(pages: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def parse_entries(pages: DataFrame) -> DataFrame:
         *[f"{values[f]} AS {f}" for f in ENTRY_FIELDS], "date_added")
     reason = J.reasons((f"{f} IS NULL", f"{f} is missing, null or not an integer")
                        for f in ENTRY_FIELDS)
-    return entries.selectExpr("*", f"{reason} AS reason")
+    return J.fence(entries.selectExpr("*", f"{reason} AS reason"))
 
 
 def chart_rows(feed: DataFrame) -> DataFrame:

@@ -109,9 +109,9 @@ def parse_stats(feed: DataFrame) -> DataFrame:
         "genre": _string("genre"),
         "tags": "CASE WHEN _votes_ok THEN _tag_votes END",
     }
-    return parsed.selectExpr(
+    return J.fence(parsed.selectExpr(
         "request_id", "fetched_at", "body", *[f"{c} AS {n}" for n, c in cols.items()],
-        f"{J.reasons(_checks())} AS reason")
+        f"{J.reasons(_checks())} AS reason"))
 
 
 def stats_rows(feed: DataFrame) -> DataFrame:

@@ -51,7 +51,7 @@ def _envelope(feed: DataFrame) -> DataFrame:
         f"{J.startswith(J.json_type('_data'), 'OBJECT')}",
         f"coalesce({J.as_integer_of(J.member('_data', 'store_appid'))} = request_id, false)",
         *[f"coalesce({k}, false)" for k in keys]])
-    return parsed.selectExpr("*", f"{kept} AS _kept")
+    return J.fence(parsed.selectExpr("*", f"{kept} AS _kept"))
 
 
 def _list_of(value: str, kind: str, element: str) -> str:
@@ -147,7 +147,7 @@ def parse_listings(feed: DataFrame) -> DataFrame:
     projected = env.selectExpr(
         "request_id", "fetched_at", "body", *[f"{c} AS {n}" for n, c in cols.items()],
         f"{J.reasons(checks)} AS reason")
-    return projected.withColumns({f: html_to_text(f) for f in HTML_FIELDS})
+    return J.fence(projected.withColumns({f: html_to_text(f) for f in HTML_FIELDS}))
 
 
 def listing_rows(feed: DataFrame) -> DataFrame:
