@@ -84,10 +84,25 @@ def controller_flag(support: Column) -> Column:
     return F.when(support == F.lit("full"), F.lit(1)).otherwise(F.lit(0)).cast("bigint")
 
 
+# The shape each format can match; a format is only tried on text of its shape,
+# so unparsable text does not pay for nine failed parses.
+_FORMAT_SHAPES = {
+    "d MMM, yyyy": r"^[0-9]{1,2} [A-Za-z]{3}, [0-9]{4}$",
+    "MMM d, yyyy": r"^[A-Za-z]{3} [0-9]{1,2}, [0-9]{4}$",
+    "d MMMM, yyyy": r"^[0-9]{1,2} [A-Za-z]+, [0-9]{4}$",
+    "MMMM d, yyyy": r"^[A-Za-z]+ [0-9]{1,2}, [0-9]{4}$",
+    "d MMM yyyy": r"^[0-9]{1,2} [A-Za-z]{3} [0-9]{4}$",
+    "yyyy-MM-dd": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$",
+    "MMM yyyy": r"^[A-Za-z]{3} [0-9]{4}$",
+    "MMMM yyyy": r"^[A-Za-z]+ [0-9]{4}$",
+    "yyyy": r"^[0-9]{4}$",
+}
+
+
 def parse_release_date(text: Column) -> Column:
     """Midnight of the date given in free text, or NULL when no format fits."""
-    return F.coalesce(*[F.try_to_date(text, fmt) for fmt in RELEASE_DATE_FORMATS]) \
-        .cast("timestamp_ntz")
+    return F.coalesce(*[F.when(text.rlike(_FORMAT_SHAPES[fmt]), F.try_to_date(text, fmt))
+                        for fmt in RELEASE_DATE_FORMATS]).cast("timestamp_ntz")
 
 
 def date_part_or_zero(part, ts: Column) -> Column:

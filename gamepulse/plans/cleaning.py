@@ -51,7 +51,8 @@ def game_tags(stats: DataFrame) -> DataFrame:
 
 
 def clean_listing_columns() -> dict:
-    release = C.parse_release_date(F.col("release_date"))
+    """Clean columns over a listing that already carries ``_release`` (the parsed date)."""
+    release = F.col("_release")
     return {
         "name": F.col("name"),
         "appid": F.col("appid"),
@@ -83,4 +84,5 @@ def clean_listings(store: DataFrame, *carry: str) -> DataFrame:
     ``carry`` keeps extra stored columns (such as the lists) next to the result.
     """
     cols = clean_listing_columns()
-    return store.select(*[c.alias(n) for n, c in cols.items()], *carry)
+    parsed = store.withColumn("_release", C.parse_release_date(F.col("release_date")))
+    return parsed.select(*[c.alias(n) for n, c in cols.items()], *carry)

@@ -294,7 +294,8 @@ def stats_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 def store_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "store_upsert")
     state = _t(spark, tables_dir, "store_listings")
-    batch = store_batch(_newest_payloads(spark, tables_dir, "store_feed"))
+    batch = write_table(store_batch(_newest_payloads(spark, tables_dir, "store_feed")),
+                        f"{out}/refreshed_listings")
     merged = upsert(state.select(*schemas.STORE_LISTINGS_COLUMNS), batch, ["appid"])
     stored = write_table(with_lineage(merged, "store_listings", new_load_id()),
                          f"{out}/store_listings")
