@@ -69,3 +69,21 @@ def newest_payloads(feed: DataFrame, worklist: DataFrame) -> DataFrame:
 def recent(stored: DataFrame, as_of: datetime, hours: int = 1) -> DataFrame:
     """Rows fetched at or after ``as_of - hours`` (no upper bound)."""
     return stored.filter(F.col("date_added") >= ts_literal(as_of - timedelta(hours=hours)))
+
+
+# Reference SQL (DuckDB dialect) of stale games per table, for a given cutoff
+# ``{cutoff}`` (as_of minus the freshness limit).
+STALE_IDS_SQL = """
+SELECT DISTINCT 'game_stats' AS table_name, appid FROM game_stats
+WHERE date_added < TIMESTAMP '{cutoff}'
+UNION ALL
+SELECT DISTINCT 'store_listings', appid FROM store_listings
+WHERE date_added < TIMESTAMP '{cutoff}'
+"""
+
+# Reference SQL of recently fetched rows per table, for a lower bound ``{since}``.
+RECENT_ROWS_SQL = """
+SELECT 'game_stats' AS table_name, appid FROM game_stats WHERE date_added >= TIMESTAMP '{since}'
+UNION ALL
+SELECT 'store_listings', appid FROM store_listings WHERE date_added >= TIMESTAMP '{since}'
+"""

@@ -86,3 +86,36 @@ def clean_listings(store: DataFrame, *carry: str) -> DataFrame:
     cols = clean_listing_columns()
     parsed = store.withColumn("_release", C.parse_release_date(F.col("release_date")))
     return parsed.select(*[c.alias(n) for n, c in cols.items()], *carry)
+
+
+# Reference SQL (DuckDB dialect) of the owner-range split: NULL owners give 0 and
+# 0, a side that is not an integer after removing commas and spaces is NULL.
+_OWNER_SIDE = ("CASE WHEN owners IS NULL THEN 0 WHEN regexp_full_match("
+               "trim(replace(split_part(owners, '..', {i}), ',', '')), '[+-]?[0-9]+') "
+               "THEN CAST(trim(replace(split_part(owners, '..', {i}), ',', '')) AS BIGINT) END")
+
+# Reference SQL of the cleaned statistics.
+CLEAN_GAME_STATS_SQL = f"""
+SELECT appid, coalesce(name, '') AS name, date_added, coalesce(developer, '') AS developer,
+       coalesce(publisher, '') AS publisher, positive, negative, average_2weeks, median_2weeks,
+       coalesce(price, 0) / 100.0 AS price, coalesce(initialprice, 0) / 100.0 AS initialprice,
+       coalesce(TRY_CAST(discount AS DOUBLE), 0.0) AS discount, ccu,
+       coalesce(languages, '') AS languages, coalesce(genre, '') AS genre, tags,
+       {_OWNER_SIDE.format(i=1)} AS owners_lower_range,
+       CASE WHEN owners IS NULL THEN 0 WHEN strpos(owners, '..') = 0 THEN NULL
+            ELSE {_OWNER_SIDE.format(i=2)} END AS owners_upper_range
+FROM game_stats
+"""
+
+# Reference SQL of the tag rows, with the hashed id (valid for ASCII tag text).
+GAME_TAGS_SQL = """
+WITH t AS (
+  SELECT appid, unnest(map_keys(tags)) AS tag, unnest(map_values(tags)) AS user_count
+  FROM game_stats WHERE tags IS NOT NULL
+  UNION ALL
+  SELECT appid, 'UNK', CAST(-1 AS BIGINT) FROM game_stats WHERE tags IS NULL)
+SELECT appid, tag, user_count,
+       md5(from_hex('FFFE' || regexp_replace(hex(CAST(appid AS VARCHAR) || tag), '(..)', '\\100', 'g')))
+         AS unique_id
+FROM t
+"""

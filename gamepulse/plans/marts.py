@@ -147,3 +147,81 @@ def games_overview(staged_rows: DataFrame, developers: DataFrame, genres: DataFr
     return out.select("appid", "name", "platforms", "description", "metacritic",
                       "recommendations", "is_free", "release_date", "achievements_number",
                       "developer", "genre", "category", "tag", "user_count", "price", "publisher")
+
+
+# Reference SQL (DuckDB dialect) building blocks: the staged chart, the first
+# build of the tag history, the staged statistics and the platform text.
+_STAGED_CHART = """
+SELECT appid, rank, peak_in_game, date_added FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY appid, date_added
+    ORDER BY rank ASC NULLS LAST, peak_in_game DESC NULLS LAST, _row_id ASC NULLS LAST) AS r
+  FROM chart_history WHERE appid IS NOT NULL) WHERE r = 1"""
+_TAG_ROWS = """
+SELECT appid, unnest(map_keys(tags)) AS tag, unnest(map_values(tags)) AS user_count
+FROM game_stats WHERE tags IS NOT NULL
+UNION ALL SELECT appid, 'UNK', CAST(-1 AS BIGINT) FROM game_stats WHERE tags IS NULL"""
+_PLATFORMS = """
+SELECT appid, concat_ws(' ', CASE WHEN platform.windows THEN 'platform__windows' END,
+                             CASE WHEN platform.linux THEN 'platform__linux' END,
+                             CASE WHEN platform.mac THEN 'platform__mac' END) AS platforms
+FROM store_listings"""
+
+# Reference SQL of the rankings: chart days joined with current statistics.
+RANKINGS_SQL = f"""
+WITH c AS ({_STAGED_CHART}),
+s AS (SELECT appid, coalesce(name, '') AS name, coalesce(price, 0) / 100.0 AS price,
+             coalesce(developer, '') AS developer FROM game_stats)
+SELECT c.appid, s.name, s.price, s.developer, c.rank, c.peak_in_game, c.date_added
+FROM c JOIN s ON c.appid = s.appid
+"""
+
+# Reference SQL of the tag-history first build.
+TAG_HISTORY_SQL = f"SELECT appid, tag, user_count FROM ({_TAG_ROWS})"
+
+# Reference SQL of the tag rows paired with chart days.
+TAG_CHART_PAIRS_SQL = f"""
+WITH t AS ({_TAG_ROWS}), c AS ({_STAGED_CHART})
+SELECT t.appid, t.tag, t.user_count, c.rank, c.peak_in_game, c.date_added
+FROM t LEFT JOIN c ON t.appid = c.appid
+"""
+
+# Reference SQL of the chart statistics per tag, over the literal pairs.
+TAG_STATS_SQL = f"""
+WITH t AS ({_TAG_ROWS}), c AS ({_STAGED_CHART})
+SELECT t.tag, CAST(count(DISTINCT t.appid) AS BIGINT) AS game_count,
+       CAST(avg(c.rank) AS DOUBLE) AS avg_rank, max(c.peak_in_game) AS max_peak,
+       min(c.rank) AS best_rank
+FROM t LEFT JOIN c ON t.appid = c.appid GROUP BY t.tag
+"""
+
+# Reference SQL of the genre pairs, category pairs and add-on pairs.
+GAME_GENRES_SQL = "SELECT appid, (unnest(genres)).description AS category FROM store_listings"
+GAME_CATEGORIES_SQL = "SELECT appid, (unnest(categories)).description AS category FROM store_listings"
+GAME_DLC_SQL = "SELECT appid, CAST(unnest(dlc) AS VARCHAR) AS dlc FROM store_listings"
+
+# Reference SQL of the chart statistics per genre.
+GENRE_CHART_STATS_SQL = f"""
+WITH g AS ({GAME_GENRES_SQL}), c AS ({_STAGED_CHART})
+SELECT g.category, CAST(count(DISTINCT g.appid) AS BIGINT) AS game_count,
+       CAST(avg(c.rank) AS DOUBLE) AS avg_rank, min(c.rank) AS best_rank,
+       max(c.peak_in_game) AS max_peak
+FROM g LEFT JOIN c ON g.appid = c.appid GROUP BY g.category
+"""
+
+# Reference SQL of the platform tokens and counts.
+PLATFORM_TOKENS_SQL = f"""
+SELECT appid, platform FROM (
+  SELECT appid, trim(lower(unnest(regexp_split_to_array(platforms, '[\\s,]+')))) AS platform
+  FROM ({_PLATFORMS})) WHERE platform <> ''
+"""
+PLATFORM_COUNTS_SQL = f"""
+SELECT platform, CAST(count(DISTINCT appid) AS BIGINT) AS game_count
+FROM ({PLATFORM_TOKENS_SQL}) GROUP BY platform ORDER BY game_count DESC, platform
+"""
+
+# Reference SQL of the dashboard pairs of tag summaries and platform counts.
+DASHBOARD_SUMMARY_SQL = f"""
+SELECT a.tag, a.game_count, a.avg_rank, p.platform, p.game_count AS platform_game_count
+FROM ({TAG_STATS_SQL}) a LEFT JOIN ({PLATFORM_COUNTS_SQL}) p ON true
+"""

@@ -100,3 +100,59 @@ def quality_checks(history: DataFrame, store: DataFrame) -> DataFrame:
             .unionByName(child_checks)
             .unionByName(unique_check(history, "chart_history", "_row_id"))
             .unionByName(unique_check(store, "store_listings", "_row_id")))
+
+
+# Reference SQL (DuckDB dialect) of the rerun report.
+CHART_RERUNS_SQL = """
+SELECT date_added, CAST(count(DISTINCT _load_id) AS BIGINT) AS loads,
+       CAST(count(*) AS BIGINT) AS "rows", CAST(count(DISTINCT appid) AS BIGINT) AS games
+FROM chart_history GROUP BY date_added
+"""
+
+# Reference SQL of charted games lacking metadata.
+GAMES_WITHOUT_METADATA_SQL = """
+SELECT c.appid, s.appid IS NULL AS missing_stats, l.appid IS NULL AS missing_store
+FROM (SELECT DISTINCT appid FROM chart_history WHERE appid IS NOT NULL) c
+LEFT JOIN (SELECT DISTINCT appid FROM game_stats) s ON c.appid = s.appid
+LEFT JOIN (SELECT DISTINCT appid FROM store_listings) l ON c.appid = l.appid
+WHERE s.appid IS NULL OR l.appid IS NULL
+"""
+
+# Reference SQL of the per-table row counts.
+TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {name}"
+    for name in ("chart_feed", "stats_feed", "store_feed", "chart_history", "game_stats",
+                 "store_listings"))
+
+# Reference SQL of the flattened platform flags.
+FLATTEN_LISTING_SQL = """
+SELECT appid, platform.windows AS platform__windows, platform.linux AS platform__linux,
+       platform.mac AS platform__mac
+FROM store_listings
+"""
+
+# Reference SQL of the lineage-column checks.
+QUALITY_CHECKS_SQL = """
+WITH lists AS (
+  SELECT 'genres' AS list_name, appid, len(genres) AS n FROM store_listings
+  UNION ALL SELECT 'categories', appid, len(categories) FROM store_listings
+  UNION ALL SELECT 'developers', appid, len(developers) FROM store_listings
+  UNION ALL SELECT 'publishers', appid, len(publishers) FROM store_listings
+  UNION ALL SELECT 'dlc', appid, len(dlc) FROM store_listings),
+names AS (SELECT unnest(['genres', 'categories', 'developers', 'publishers', 'dlc']) AS list_name)
+SELECT 'not_null' AS "check", 'chart_history' AS table_name, '_row_id' AS column_name,
+       CAST(count(*) FILTER (WHERE _row_id IS NULL) AS BIGINT) AS failing_rows FROM chart_history
+UNION ALL
+SELECT 'not_null', 'store_listings', '_row_id',
+       CAST(count(*) FILTER (WHERE _row_id IS NULL) AS BIGINT) FROM store_listings
+UNION ALL
+SELECT 'not_null', 'child_' || n.list_name, 'appid',
+       CAST(coalesce(sum(CASE WHEN l.appid IS NULL THEN l.n ELSE 0 END), 0) AS BIGINT)
+FROM names n LEFT JOIN lists l ON l.list_name = n.list_name AND l.n > 0 GROUP BY n.list_name
+UNION ALL
+SELECT 'unique', 'chart_history', '_row_id', CAST(count(*) AS BIGINT)
+FROM (SELECT _row_id FROM chart_history WHERE _row_id IS NOT NULL GROUP BY _row_id HAVING count(*) > 1)
+UNION ALL
+SELECT 'unique', 'store_listings', '_row_id', CAST(count(*) AS BIGINT)
+FROM (SELECT _row_id FROM store_listings WHERE _row_id IS NOT NULL GROUP BY _row_id HAVING count(*) > 1)
+"""

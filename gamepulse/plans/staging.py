@@ -85,3 +85,36 @@ def staging_preview(chart: DataFrame, stats: DataFrame, store: DataFrame, n: int
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) of the
+# staged chart: the rows the staging dedupe keeps.
+STAGE_CHART_SQL = """
+SELECT _row_id, appid, rank, peak_in_game, date_added, CAST(1 AS BIGINT) AS rn
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY appid, date_added
+    ORDER BY rank ASC NULLS LAST, peak_in_game DESC NULLS LAST, _row_id ASC NULLS LAST) AS r
+  FROM chart_history WHERE appid IS NOT NULL)
+WHERE r = 1
+"""
+
+# Reference SQL of the five child lists of stored listings.
+STAGE_CHILD_LISTS_SQL = """
+WITH s AS (SELECT * FROM store_listings)
+SELECT 'genres' AS list_name, appid, CAST(i - 1 AS BIGINT) AS position,
+       genres[i].id AS value, genres[i].description AS description
+FROM (SELECT appid, genres, unnest(range(1, len(genres) + 1)) AS i FROM s)
+UNION ALL
+SELECT 'categories', appid, CAST(i - 1 AS BIGINT), categories[i].id, categories[i].description
+FROM (SELECT appid, categories, unnest(range(1, len(categories) + 1)) AS i FROM s)
+UNION ALL
+SELECT 'developers', appid, CAST(i - 1 AS BIGINT), developers[i], NULL
+FROM (SELECT appid, developers, unnest(range(1, len(developers) + 1)) AS i FROM s)
+UNION ALL
+SELECT 'publishers', appid, CAST(i - 1 AS BIGINT), publishers[i], NULL
+FROM (SELECT appid, publishers, unnest(range(1, len(publishers) + 1)) AS i FROM s)
+UNION ALL
+SELECT 'dlc', appid, CAST(i - 1 AS BIGINT), CAST(dlc[i] AS VARCHAR), NULL
+FROM (SELECT appid, dlc, unnest(range(1, len(dlc) + 1)) AS i FROM s)
+"""
