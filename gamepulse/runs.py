@@ -274,9 +274,11 @@ def _newest_payloads(spark: SparkSession, tables_dir: str, feed: str) -> DataFra
 
 def latest_payload_per_game(spark: SparkSession, tables_dir: str) -> DataFrame:
     cols = ["request_id", "fetched_at", "body"]
-    stats = _newest_payloads(spark, tables_dir, "stats_feed").select(F.lit("stats").alias("feed"), *cols)
-    store = _newest_payloads(spark, tables_dir, "store_feed").select(F.lit("store").alias("feed"), *cols)
-    return stats.unionByName(store)
+    out = run_dir(spark, "latest_payload_per_game")
+    worklist = write_table(refresh_worklist(spark, tables_dir), f"{out}/worklist")
+    parts = [refresh.newest_payloads(_t(spark, tables_dir, f"{feed}_feed"), worklist)
+             .select(F.lit(feed).alias("feed"), *cols) for feed in ("stats", "store")]
+    return parts[0].unionByName(parts[1])
 
 
 def _stats_refresh_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
