@@ -31,9 +31,12 @@ def unique_check(df: DataFrame, table_name: str, column: str) -> DataFrame:
 def warn_failures(results: DataFrame) -> DataFrame:
     """Log a warning for each failing check; the job carries on whatever the counts.
 
-    The check results are one row per check, so collecting them is bounded.
+    The results hold one row per check, so they are collected once (a bounded
+    handful of rows) and returned as a small local DataFrame.
     """
-    for row in results.filter(F.col("failing_rows") > 0).collect():
-        log.warning("data check %s on %s.%s failed for %d rows", row["check"],
-                    row["table_name"], row["column_name"], row["failing_rows"])
-    return results
+    rows = results.collect()
+    for row in rows:
+        if row["failing_rows"]:
+            log.warning("data check %s on %s.%s failed for %d rows", row["check"],
+                        row["table_name"], row["column_name"], row["failing_rows"])
+    return results.sparkSession.createDataFrame(rows, results.schema)

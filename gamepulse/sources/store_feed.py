@@ -147,7 +147,9 @@ def parse_listings(feed: DataFrame) -> DataFrame:
     projected = env.selectExpr(
         "request_id", "fetched_at", "body", *[f"{c} AS {n}" for n, c in cols.items()],
         f"{J.reasons(checks)} AS reason")
-    return J.fence(projected.withColumns({f: html_to_text(f) for f in HTML_FIELDS}))
+    # Text conversion sits above the fence: queries that never read the text fields
+    # prune it, and it runs only on rows that survive later filters.
+    return J.fence(projected).withColumns({f: html_to_text(f) for f in HTML_FIELDS})
 
 
 def listing_rows(feed: DataFrame) -> DataFrame:
