@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gamepulse.jobs.concurrent import run_all
 from gamepulse.operators.quality import warn_failures
 from gamepulse.operators.upsert import append_new
 from gamepulse.plans import marts, reports, staging
@@ -73,5 +74,6 @@ def run_build_marts(spark: SparkSession, chart_history: DataFrame, game_stats: D
     checks = write_table(reports.quality_checks(chart_history, store_listings),
                          f"{out_dir}/quality_checks")
     warn_failures(checks)
-    rows = [(name, kind, df.count()) for name, kind, df in built]
+    counts = run_all(*[(lambda df=df: df.count()) for _, _, df in built])
+    rows = [(name, kind, n) for (name, kind, _), n in zip(built, counts)]
     return spark.createDataFrame(rows, "model string, kind string, rows bigint")
