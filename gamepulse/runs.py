@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from gamepulse import schemas
 from gamepulse.jobs import backfill
 from gamepulse.jobs.clean import run_clean
-from gamepulse.jobs.ingest import (CHILD_TABLE_COLUMNS, chart_load, new_load_id, run_daily_ingest,
-                                   stats_batch, store_batch, store_children, with_lineage)
+from gamepulse.jobs.ingest import (CHILD_TABLE_COLUMNS, append_chart, new_load_id,
+                                   run_daily_ingest, stats_batch, store_batch, store_children,
+                                   with_lineage)
 from gamepulse.jobs.marts import append_incremental, run_build_marts
 from gamepulse.operators import refresh
 from gamepulse.operators.quality import warn_failures
@@ -34,9 +35,9 @@ from gamepulse.plans.cleaning import clean_game_stats as clean_stats_plan
 from gamepulse.plans.cleaning import clean_listings as clean_listings_plan
 from gamepulse.plans.cleaning import game_tags as game_tags_plan
 from gamepulse.session import run_dir
-from gamepulse.sinks.tables import append_table, write_table
+from gamepulse.sinks.tables import write_table
 from gamepulse.sources import chart_feed, stats_feed, store_feed
-from gamepulse.sources.tables import read_table, table_path
+from gamepulse.sources.tables import read_table
 from gamepulse.streaming import chart as chart_stream
 from gamepulse.streaming import metadata as meta_stream
 
@@ -365,10 +366,8 @@ def quality_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def chart_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "chart_append")
-    load = chart_load(chart_payload_rows(spark, tables_dir), new_load_id())
-    append_table(load, f"{out}/chart_history")
-    appended = spark.read.schema(schemas.CHART_HISTORY).parquet(f"{out}/chart_history")
-    return _t(spark, tables_dir, "chart_history").unionByName(appended)
+    return append_chart(_t(spark, tables_dir, "chart_history"), _t(spark, tables_dir, "chart_feed"),
+                        f"{out}/chart_history")
 
 
 def daily_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -442,8 +441,12 @@ def stream_store_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "stream_store_ingest")
     meta_stream.run_store_stream(spark, tables_dir, f"{out}/records", f"{out}/quarantine",
                                  f"{out}/checkpoint", file_glob=_feed_glob("store_feed"))
-    return meta_stream.current_listings(spark, f"{out}/records",
-                                        _t(spark, tables_dir, "store_listings"))
+    listings = meta_stream.compact(
+        meta_stream.current_listings(spark, f"{out}/records",
+                                     _t(spark, tables_dir, "store_listings")),
+        f"{out}/store_listings")
+    meta_stream.compact(meta_stream.current_children(listings), f"{out}/store_children")
+    return listings
 
 
 def stream_tag_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -461,4 +464,8 @@ def stream_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     meta_stream.run_store_stream(spark, tables_dir, f"{out}/store_records", f"{out}/store_quarantine",
                                  f"{out}/store_checkpoint", file_glob=_feed_glob("store_feed"))
     stats = meta_stream.current_stats(spark, f"{out}/stats_records")
-    return meta_stream.clean_stats_table(stats)
+    listings = meta_stream.current_listings(spark, f"{out}/store_records")
+    clean = meta_stream.compact(meta_stream.clean_stats_table(stats), f"{out}/clean_stats")
+    meta_stream.compact(meta_stream.clean_tag_table(stats), f"{out}/game_tags")
+    meta_stream.compact(meta_stream.clean_store_table(listings), f"{out}/clean_store")
+    return clean

@@ -20,7 +20,3 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a Parquet file or folder holding the table ``name``."""
     return spark.read.schema(schemas.TABLES[name]).parquet(path)
-
-
-def read_tables(spark: SparkSession, tables_dir: str, *names: str) -> dict[str, DataFrame]:
-    return {n: read_table(spark, tables_dir, n) for n in names}

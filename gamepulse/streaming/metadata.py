@@ -121,7 +121,7 @@ def current_tag_history(spark: SparkSession, base: DataFrame, target: str) -> Da
 
 
 def clean_stats_table(stats: DataFrame) -> DataFrame:
-    """The clean statistics of the current statistics table."""
+    """The clean statistics of the current statistics table (one row per game)."""
     return clean_game_stats(stats)
 
 

@@ -63,3 +63,11 @@ def test_clean_run_counts_and_rerun(spark, odd):
                        "clean_store": spark.read.parquet(f"{out}/clean_store")})
     assert spark.read.parquet(f"{out2}/clean_stats").count() == clean_stats.count()
     assert spark.read.parquet(f"{out2}/game_tags").count() == tags.count()
+
+
+def test_chart_load_row_ids_are_unique(spark, odd):
+    appended = runs.chart_append(spark, odd)
+    new = appended.filter(appended._load_id.startswith("load-"))
+    assert new.select("_load_id").distinct().count() == 1
+    assert appended.select("_row_id").distinct().count() == appended.count()
+    assert new.filter("_row_id IS NULL").count() == 0
