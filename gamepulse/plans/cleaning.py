@@ -20,29 +20,33 @@ CLEAN_LISTING_COLUMNS = [
     "release_date_month", "release_date_day"]
 
 
-def clean_game_stats(stats: DataFrame) -> DataFrame:
+# Columns the cleaned statistics leave out by default: the fields no model reads,
+# the raw owner range (replaced by its bounds) and the lineage columns.
+DEFAULT_DROP = ("score_rank", "average_forever", "median_forever", "userscore", "owners",
+                "_row_id", "_load_id")
+TEXT_DEFAULTS = ("name", "developer", "publisher", "languages", "genre")
+
+
+def drop_unused(df: DataFrame, columns=None) -> DataFrame:
+    """Drop the given columns (default: ``DEFAULT_DROP``); unknown names are ignored."""
+    return df.drop(*[c for c in (DEFAULT_DROP if columns is None else columns) if c in df.columns])
+
+
+def clean_game_stats(stats: DataFrame, drop_cols=None) -> DataFrame:
     """Split the owner range, drop unused columns, fill text defaults, prices to dollars.
 
-    Dropped: score_rank, average_forever, median_forever, userscore, owners and
-    lineage. Text is not trimmed or re-cased.
+    Dropped by default: score_rank, average_forever, median_forever, userscore,
+    owners and lineage. Text is not trimmed or re-cased.
     """
     lower, upper = C.owner_bounds(F.col("owners"))
-    blank = F.lit("")
-    return stats.select(
-        "appid",
-        F.coalesce(F.col("name"), blank).alias("name"),
-        "date_added",
-        F.coalesce(F.col("developer"), blank).alias("developer"),
-        F.coalesce(F.col("publisher"), blank).alias("publisher"),
-        "positive", "negative", "average_2weeks", "median_2weeks",
-        C.cents_to_dollars(F.col("price")).alias("price"),
-        C.cents_to_dollars(F.col("initialprice")).alias("initialprice"),
-        C.number_or_zero(F.col("discount")).alias("discount"),
-        "ccu",
-        F.coalesce(F.col("languages"), blank).alias("languages"),
-        F.coalesce(F.col("genre"), blank).alias("genre"),
-        "tags",
-        lower.alias("owners_lower_range"), upper.alias("owners_upper_range"))
+    with_bounds = stats.withColumns({"owners_lower_range": lower, "owners_upper_range": upper})
+    kept = drop_unused(with_bounds, drop_cols)
+    fills = {c: F.coalesce(F.col(c), F.lit("")) for c in TEXT_DEFAULTS if c in kept.columns}
+    fills.update({c: C.cents_to_dollars(F.col(c)) for c in ("price", "initialprice")
+                  if c in kept.columns})
+    if "discount" in kept.columns:
+        fills["discount"] = C.number_or_zero(F.col("discount"))
+    return kept.withColumns(fills)
 
 
 def game_tags(stats: DataFrame) -> DataFrame:
