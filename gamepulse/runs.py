@@ -14,7 +14,7 @@ newest landed chart day, the moment the daily schedule fires.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,7 +61,8 @@ def run_time(spark: SparkSession, tables_dir: str) -> datetime:
     if newest is None:
         newest = _t(spark, tables_dir, "chart_history").agg(F.max("date_added")).first()[0]
     if newest is None:
-        return datetime.utcnow().replace(hour=0, minute=0, second=0, microsecond=0)
+        now = datetime.now(timezone.utc).replace(tzinfo=None)
+        return now.replace(hour=0, minute=0, second=0, microsecond=0)
     return newest + timedelta(days=1)
 
 
