@@ -51,13 +51,24 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
 
-def run_time(spark: SparkSession, tables_dir: str) -> datetime:
+def charted_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(appid, date_added) of every valid landed chart row, stored once per call.
+
+    The run time, the refresh candidates and the work list all start from it;
+    storing it keeps the JSON parse out of their (repeated) plans.
+    """
+    out = run_dir(spark, "charted_days")
+    rows = chart_feed.chart_rows(_t(spark, tables_dir, "chart_feed")).select("appid", "date_added")
+    return write_table(rows, f"{out}/rows")
+
+
+def run_time(spark: SparkSession, tables_dir: str, charted: DataFrame | None = None) -> datetime:
     """The run time of the daily jobs over a tables folder (see the module notes)."""
     configured = spark.conf.get("gamepulse.as_of", None)
     if configured:
         return datetime.fromisoformat(configured)
-    newest = chart_feed.chart_rows(_t(spark, tables_dir, "chart_feed")).agg(
-        F.max("date_added")).first()[0]
+    charted = charted if charted is not None else charted_days(spark, tables_dir)
+    newest = charted.agg(F.max("date_added")).first()[0]
     if newest is None:
         newest = _t(spark, tables_dir, "chart_history").agg(F.max("date_added")).first()[0]
     if newest is None:
@@ -234,7 +245,7 @@ def games_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Refresh work list and upserts ---------------------------------------------------------------
 
 def chart_candidate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return refresh.newest_day_ids(chart_payload_rows(spark, tables_dir))
+    return refresh.newest_day_ids(charted_days(spark, tables_dir))
 
 
 def _per_table(make) -> DataFrame:
@@ -256,16 +267,18 @@ def stale_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ids_to_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    as_of = run_time(spark, tables_dir)
-    candidates = chart_candidate_ids(spark, tables_dir)
+    charted = charted_days(spark, tables_dir)
+    as_of = run_time(spark, tables_dir, charted)
+    candidates = refresh.newest_day_ids(charted)
     return _per_table(lambda name: refresh.ids_to_refresh(
         candidates, _t(spark, tables_dir, name), as_of, FRESHNESS_DAYS)
         .select(F.lit(name).alias("table_name"), "appid"))
 
 
 def refresh_worklist(spark: SparkSession, tables_dir: str) -> DataFrame:
-    as_of = run_time(spark, tables_dir)
-    return refresh.refresh_worklist(chart_candidate_ids(spark, tables_dir),
+    charted = charted_days(spark, tables_dir)
+    as_of = run_time(spark, tables_dir, charted)
+    return refresh.refresh_worklist(refresh.newest_day_ids(charted),
                                     _t(spark, tables_dir, "game_stats"),
                                     _t(spark, tables_dir, "store_listings"), as_of, FRESHNESS_DAYS)
 
