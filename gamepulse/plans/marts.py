@@ -9,9 +9,10 @@ mean rank is recovered exactly as a ratio of weighted sums.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gamepulse.operators.dedupe import first_per_key
 from gamepulse.operators.nested import platform_tokens
 from gamepulse.operators.sketches import approx_distinct
 
@@ -225,3 +226,31 @@ DASHBOARD_SUMMARY_SQL = f"""
 SELECT a.tag, a.game_count, a.avg_rank, p.platform, p.game_count AS platform_game_count
 FROM ({TAG_STATS_SQL}) a LEFT JOIN ({PLATFORM_COUNTS_SQL}) p ON true
 """
+
+
+def rank_movers(history: DataFrame, top: int = 10) -> DataFrame:
+    """Per chart day, the ``top`` biggest climbers and fallers against last week's rank.
+
+    Reruns are collapsed first (lowest rank, then highest peak per game and day).
+    ``movement`` is last week's rank minus today's (positive = climbed); games with
+    last week's rank 0 are new entries and are listed apart, ranked by today's rank.
+    The per-day top-k keeps at most ``top`` rows per day and direction before the
+    shuffle, so no day is collected whole.
+    """
+    day_rows = first_per_key(
+        history.filter(F.col("appid").isNotNull() & F.col("rank").isNotNull()),
+        ["appid", "date_added"],
+        [F.col("rank").asc(), F.col("peak_in_game").desc_nulls_last(), F.col("_row_id").asc_nulls_last()])
+    moves = day_rows.select(
+        "date_added", "appid", "rank", "last_week_rank",
+        F.when(F.col("last_week_rank") > 0, F.col("last_week_rank") - F.col("rank")).alias("movement"),
+        F.when(F.col("last_week_rank") == 0, F.lit("new"))
+        .when(F.col("last_week_rank") > F.col("rank"), F.lit("up"))
+        .when(F.col("last_week_rank") < F.col("rank"), F.lit("down"))
+        .otherwise(F.lit("same")).alias("direction"))
+    order = (F.when(F.col("direction") == "new", F.col("rank"))
+             .otherwise(-F.abs(F.col("movement"))))
+    place = F.row_number().over(Window.partitionBy("date_added", "direction")
+                                .orderBy(order, F.col("rank"), F.col("appid")))
+    ranked = moves.filter(F.col("direction") != "same").withColumn("place", place)
+    return ranked.filter(F.col("place") <= top).withColumn("place", F.col("place").cast("bigint"))

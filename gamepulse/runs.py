@@ -225,6 +225,10 @@ def approx_tag_game_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.approx_tag_game_counts(game_tags(spark, tables_dir))
 
 
+def rank_movers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return marts.rank_movers(_t(spark, tables_dir, "chart_history"))
+
+
 def dashboard_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.dashboard_summary(tag_stats(spark, tables_dir), platform_counts(spark, tables_dir))
 

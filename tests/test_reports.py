@@ -161,3 +161,32 @@ def test_staging_preview_heads(spark, odd):
     assert all(n <= 10 for n in views.values())
     chart = sorted((r.appid, r.date_added) for r in runs.stage_chart(spark, odd).collect())[:10]
     assert sorted((r.appid, r.date_added) for r in rows if r.view_name == "stage_chart") == chart
+
+
+def test_rank_movers_by_hand(spark, odd):
+    best = {}
+    for r in read_table(spark, odd, "chart_history").collect():
+        if r.appid is None or r.rank is None:
+            continue
+        key = (r.appid, r.date_added)
+        cand = (r.rank, -(r.peak_in_game if r.peak_in_game is not None else -(1 << 62)),
+                r._row_id or "￿", r.last_week_rank)
+        if key not in best or cand[:3] < best[key][:3]:
+            best[key] = cand
+    groups = {}
+    for (appid, day), (rank, _, _, last) in best.items():
+        if last == 0:
+            direction, move, order = "new", None, rank
+        elif last > rank:
+            direction, move, order = "up", last - rank, -(last - rank)
+        elif last < rank:
+            direction, move, order = "down", last - rank, -(rank - last)
+        else:
+            continue
+        groups.setdefault((day, direction), []).append((order, rank, appid, last, move))
+    want = Counter()
+    for (day, direction), items in groups.items():
+        for place, (_, rank, appid, last, move) in enumerate(sorted(items)[:10], start=1):
+            want[(_norm(day), appid, rank, last, move, direction, place)] += 1
+    got = rows_of_spark(runs.rank_movers(spark, odd))
+    assert got == want, diff(got, want)
