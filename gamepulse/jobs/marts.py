@@ -50,30 +50,37 @@ def run_build_marts(spark: SparkSession, chart_history: DataFrame, game_stats: D
         publish(staging.staging_preview(chart_history, game_stats, store_listings), "stg_preview",
                 "view")
 
-    publish(marts.rankings(stg_chart, stg_stats), "rankings", "table")
-    genres = append_incremental(spark, marts.game_genres(staged_rows), f"{out_dir}/game_genres",
-                                ["appid", "category"])
-    built.append(("game_genres", "incremental", genres))
-    categories = append_incremental(spark, marts.game_categories(staged_rows),
-                                    f"{out_dir}/game_categories", ["appid", "category"])
-    built.append(("game_categories", "incremental", categories))
-    dlc = append_incremental(spark, marts.game_dlc(staged_rows), f"{out_dir}/game_dlc",
-                             ["appid", "dlc"])
-    built.append(("game_dlc", "incremental", dlc))
-    history = append_incremental(spark, marts.tag_history_rows(game_tags(game_stats)),
-                                 f"{out_dir}/tag_history", ["appid", "tag", "user_count"])
-    built.append(("tag_history", "incremental", history))
+    # Core tables do not depend on each other: build them side by side.
+    _, genres, categories, dlc, history = run_all(
+        lambda: publish(marts.rankings(stg_chart, stg_stats), "rankings", "table"),
+        lambda: append_incremental(spark, marts.game_genres(staged_rows),
+                                   f"{out_dir}/game_genres", ["appid", "category"]),
+        lambda: append_incremental(spark, marts.game_categories(staged_rows),
+                                   f"{out_dir}/game_categories", ["appid", "category"]),
+        lambda: append_incremental(spark, marts.game_dlc(staged_rows), f"{out_dir}/game_dlc",
+                                   ["appid", "dlc"]),
+        lambda: append_incremental(spark, marts.tag_history_rows(game_tags(game_stats)),
+                                   f"{out_dir}/tag_history", ["appid", "tag", "user_count"]),
+        max_workers=5)
+    built.extend([("game_genres", "incremental", genres),
+                  ("game_categories", "incremental", categories),
+                  ("game_dlc", "incremental", dlc), ("tag_history", "incremental", history)])
 
-    tag_summary = publish(marts.tag_stats(history, stg_chart), "tag_stats", "table")
-    platforms = publish(marts.platform_counts(stg_store), "platform_counts", "table")
-    publish(marts.dashboard_summary(tag_summary, platforms), "dashboard_summary", "table")
+    tag_summary, platforms = run_all(
+        lambda: publish(marts.tag_stats(history, stg_chart), "tag_stats", "table"),
+        lambda: publish(marts.platform_counts(stg_store), "platform_counts", "table"))
     developers = children.filter(children.list_name == "developers")
-    publish(marts.games_overview(staged_rows, developers, genres, categories, history,
-                                 clean_game_stats(game_stats)), "games_overview", "table")
+    run_all(
+        lambda: publish(marts.dashboard_summary(tag_summary, platforms), "dashboard_summary",
+                        "table"),
+        lambda: publish(marts.games_overview(staged_rows, developers, genres, categories, history,
+                                             clean_game_stats(game_stats)), "games_overview",
+                        "table"))
 
     checks = write_table(reports.quality_checks(chart_history, store_listings),
                          f"{out_dir}/quality_checks")
     warn_failures(checks)
+    built.sort(key=lambda model: model[0])
     counts = run_all(*[(lambda df=df: df.count()) for _, _, df in built])
     rows = [(name, kind, n) for (name, kind, _), n in zip(built, counts)]
     return spark.createDataFrame(rows, "model string, kind string, rows bigint")
