@@ -35,10 +35,6 @@ def day_of_epoch_seconds(seconds: Column) -> Column:
     return F.date_from_unix_date(days).cast("timestamp_ntz")
 
 
-def date_of_epoch_seconds(seconds: Column) -> Column:
-    return F.date_from_unix_date(F.floor(seconds / F.lit(86400)).cast("int"))
-
-
 def integer_text(text: Column) -> Column:
     """Decimal text (optional sign) as bigint; anything else is NULL."""
     return F.when(text.rlike(INTEGER_TEXT), text.try_cast("bigint"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gamepulse.functions import json as J
+from gamepulse.functions.columns import day_of_epoch_seconds
 from gamepulse.operators.partitions import spread
 
 ENTRY_FIELDS = ("appid", "rank", "last_week_rank", "peak_in_game")
@@ -41,17 +42,15 @@ def parse_pages(feed: DataFrame) -> DataFrame:
         "fetched_at", "_env", "_t_first", "ranks",
         f"CASE WHEN {J.json_type('_m_rollup')} IN ('TINYINT', 'SMALLINT', 'INT', 'BIGINT') "
         "THEN try_variant_get(_m_rollup, '$', 'bigint') END AS rollup_date")
-    days = "CAST(floor(rollup_date / 86400) AS int)"
-    return pages.selectExpr(
+    pages = pages.selectExpr(
         "fetched_at",
         "CASE WHEN _env IS NULL THEN 'body is not a JSON object' "
         f"WHEN NOT {J.startswith('_t_first', 'OBJECT')} THEN 'first member is not an object' "
         "WHEN rollup_date IS NULL THEN 'rollup_date is not an integer' "
         "WHEN ranks IS NULL THEN 'ranks is not an array' END AS page_reason",
-        "rollup_date",
-        f"CAST(date_from_unix_date({days}) AS timestamp_ntz) AS date_added",
-        f"date_from_unix_date({days}) AS chart_day",
-        "ranks").transform(J.fence)
+        "rollup_date", "ranks")
+    day = day_of_epoch_seconds(F.col("rollup_date"))
+    return J.fence(pages.withColumns({"date_added": day, "chart_day": day.cast("date")}))
 
 
 def parse_entries(pages: DataFrame) -> DataFrame:

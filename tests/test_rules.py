@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from gamepulse.functions import columns as C
-from gamepulse.functions.html import html_to_text
+from gamepulse.functions.html import decode_entities, html_to_text
 from gamepulse.operators.nested import tag_rows
 
 
@@ -28,6 +28,13 @@ def test_html_to_text(spark):
                    "© 2025 · \"Ed\" ™ \U0001F600 &bogus; a&b", "kept"]
 
 
+def test_decode_entities(spark):
+    values = ["Tom &amp; Jerry", "&lt;b&gt; is not a tag", "&#65;&#x42;&#0;", "no refs", "&unknown;"]
+    df = spark.createDataFrame([(v,) for v in values], "t string")
+    got = [r[0] for r in df.select(decode_entities("t")).collect()]
+    assert got == ["Tom & Jerry", "<b> is not a tag", "AB\ufffd", "no refs", "&unknown;"]
+
+
 def test_owner_bounds(spark):
     df = spark.createDataFrame([("1,000,000 .. 2,000,000",), (None,), ("5",), ("",), ("a .. 7",)],
                                "owners string")
