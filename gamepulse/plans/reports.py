@@ -42,14 +42,10 @@ def feed_health(chart: DataFrame, stats: DataFrame, store: DataFrame) -> DataFra
         .alias("status"))
     stat_rows = stats_feed.parse_stats(stats).select(
         "fetched_at", F.when(F.col("reason") == "", "accepted").otherwise("rejected").alias("status"))
-    env = store_feed.envelope_status(store).filter(~F.col("kept")).select(
-        "fetched_at", F.lit("dropped").alias("status"))
-    listings = store_feed.parse_listings(store).select(
-        "fetched_at", F.when(F.col("reason") == "", "accepted").otherwise("rejected").alias("status"))
+    listings = store_feed.response_status(store).select("fetched_at", "status")
     tagged = (_failed(chart).unionByName(pages).withColumn("feed", F.lit("chart"))
               .unionByName(_failed(stats).unionByName(stat_rows).withColumn("feed", F.lit("stats")))
-              .unionByName(_failed(store).unionByName(env).unionByName(listings)
-                           .withColumn("feed", F.lit("store"))))
+              .unionByName(_failed(store).unionByName(listings).withColumn("feed", F.lit("store"))))
     counts = {s: F.count_if(F.col("status") == s).cast("bigint").alias(s)
               for s in ("failed", "dropped", "rejected", "accepted")}
     return tagged.groupBy("feed", F.to_date("fetched_at").alias("day")).agg(

@@ -71,7 +71,11 @@ def _count_or_zero(obj: str, name: str) -> str:
 
 def parse_listings(feed: DataFrame) -> DataFrame:
     """Responses that pass the envelope filter, projected, with failed record rules."""
-    env = _envelope(feed).filter(F.col("_kept"))
+    return _validate(_envelope(feed).filter(F.col("_kept")))
+
+
+def _validate(env: DataFrame) -> DataFrame:
+    """Project and check the data object of each response (``_kept`` carried along)."""
     env = J.with_members(env, "_data", DATA_FIELDS, typed=TYPED_FIELDS)
     env = env.selectExpr("*", f"{J.member('_release', 'coming_soon')} AS _m_coming_soon",
                          f"{J.member('_release', 'date')} AS _m_release")
@@ -146,7 +150,7 @@ def parse_listings(feed: DataFrame) -> DataFrame:
     }
     projected = env.selectExpr(
         "request_id", "fetched_at", "body", *[f"{c} AS {n}" for n, c in cols.items()],
-        f"{J.reasons(checks)} AS reason")
+        f"{J.reasons(checks)} AS reason", "_kept")
     # Text conversion sits above the fence: queries that never read the text fields
     # prune it, and it runs only on rows that survive later filters.
     return J.fence(projected).withColumns({f: html_to_text(f) for f in HTML_FIELDS})
@@ -163,9 +167,12 @@ def listing_rejects(feed: DataFrame) -> DataFrame:
         "request_id", "fetched_at", "reason")
 
 
-def envelope_status(feed: DataFrame) -> DataFrame:
-    """Per response with a body: whether the envelope filter keeps it."""
-    return _envelope(feed).select("request_id", "fetched_at", F.col("_kept").alias("kept"))
+def response_status(feed: DataFrame) -> DataFrame:
+    """Per response with a body, in one pass: 'dropped', 'rejected' or 'accepted'."""
+    checked = _validate(_envelope(feed))
+    status = (F.when(~F.col("_kept"), F.lit("dropped"))
+              .when(F.col("reason") != "", F.lit("rejected")).otherwise(F.lit("accepted")))
+    return checked.select("request_id", "fetched_at", status.alias("status"))
 
 
 def html_field_text(feed: DataFrame) -> DataFrame:

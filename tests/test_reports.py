@@ -190,3 +190,20 @@ def test_rank_movers_by_hand(spark, odd):
             want[(_norm(day), appid, rank, last, move, direction, place)] += 1
     got = rows_of_spark(runs.rank_movers(spark, odd))
     assert got == want, diff(got, want)
+
+
+def test_feed_health_store_counts_by_hand(spark, odd):
+    from tests.test_feeds import store_reference
+    want = Counter()
+    for request_id, _, body in read_table(spark, odd, "store_feed").collect():
+        if body is None or body == "":
+            want["failed"] += 1
+            continue
+        result = store_reference(request_id, body)
+        want[result if result in ("dropped", "rejected") else "accepted"] += 1
+    got = Counter()
+    for r in runs.feed_health(spark, odd).collect():
+        if r.feed == "store":
+            for status in ("failed", "dropped", "rejected", "accepted"):
+                got[status] += r[status]
+    assert +got == +want
