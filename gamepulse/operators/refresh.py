@@ -87,3 +87,36 @@ SELECT 'game_stats' AS table_name, appid FROM game_stats WHERE date_added >= TIM
 UNION ALL
 SELECT 'store_listings', appid FROM store_listings WHERE date_added >= TIMESTAMP '{since}'
 """
+
+
+def _chart_rows_sql() -> str:
+    from gamepulse.sources.chart_feed import CHART_ROWS_SQL
+    return CHART_ROWS_SQL
+
+
+# Reference SQL of the refresh candidates: games on the newest landed chart day.
+CHART_CANDIDATE_IDS_SQL = f"""
+WITH rows AS ({_chart_rows_sql()})
+SELECT DISTINCT appid FROM rows WHERE date_added = (SELECT max(date_added) FROM rows)
+"""
+
+# Reference SQL of candidates missing from each metadata table.
+MISSING_IDS_SQL = f"""
+WITH c AS ({CHART_CANDIDATE_IDS_SQL})
+SELECT 'game_stats' AS table_name, appid FROM c WHERE appid NOT IN (SELECT appid FROM game_stats
+                                                                    WHERE appid IS NOT NULL)
+UNION ALL
+SELECT 'store_listings', appid FROM c WHERE appid NOT IN (SELECT appid FROM store_listings
+                                                          WHERE appid IS NOT NULL)
+"""
+
+# Reference SQL of the ids each table needs refreshed, for a cutoff ``{{cutoff}}``.
+IDS_TO_REFRESH_SQL = f"""
+SELECT DISTINCT table_name, appid FROM (
+  {MISSING_IDS_SQL}
+  UNION ALL
+  {STALE_IDS_SQL})
+"""
+
+# Reference SQL of the daily work list, for a cutoff ``{{cutoff}}``.
+REFRESH_WORKLIST_SQL = f"SELECT DISTINCT appid FROM ({IDS_TO_REFRESH_SQL})"

@@ -93,3 +93,56 @@ def late_pages(feed: DataFrame) -> DataFrame:
     days_late = (F.datediff(F.to_date("fetched_at"), F.col("chart_day")) - 1).cast("bigint")
     return (pages.select("fetched_at", "chart_day", days_late.alias("days_late"))
             .filter(F.col("days_late") >= 1))
+
+
+def _sql_integer(field: str) -> str:
+    """DuckDB: a JSON integer or digit string member of entry ``e`` as BIGINT."""
+    return (f"CASE WHEN json_type(e, '$.{field}') IN ('BIGINT', 'UBIGINT') "
+            f"THEN TRY_CAST(json_extract(e, '$.{field}') AS BIGINT) "
+            f"WHEN json_type(e, '$.{field}') = 'VARCHAR' "
+            f"AND regexp_full_match(json_extract_string(e, '$.{field}'), '[+-]?[0-9]+') "
+            f"THEN TRY_CAST(json_extract_string(e, '$.{field}') AS BIGINT) END")
+
+
+# Reference SQL (DuckDB dialect, feeds as views under their names) of the accepted
+# pages: the first envelope member, its integer rollup_date and its ranks array.
+ACCEPTED_PAGES_SQL = """
+WITH bodies AS (
+  SELECT fetched_at, body FROM chart_feed
+  WHERE body IS NOT NULL AND body <> '' AND json_valid(body) AND json_type(body) = 'OBJECT'
+    AND len(json_keys(body)) > 0),
+firsts AS (
+  SELECT fetched_at, json_extract(body, '$."' || json_keys(body)[1] || '"') AS page FROM bodies)
+SELECT fetched_at, CAST(json_extract(page, '$.rollup_date') AS BIGINT) AS rollup_date,
+       json_extract(page, '$.ranks') AS ranks
+FROM firsts
+WHERE json_type(page) = 'OBJECT' AND json_type(page, '$.rollup_date') IN ('BIGINT', 'UBIGINT')
+  AND json_type(page, '$.ranks') = 'ARRAY'
+"""
+
+# Reference SQL of the typed chart rows: one per rank entry with four integral fields.
+CHART_ROWS_SQL = f"""
+WITH entries AS (
+  SELECT fetched_at, rollup_date, i - 1 AS position, json_extract(ranks, '$[' || (i - 1) || ']') AS e
+  FROM (SELECT *, unnest(range(1, CAST(json_array_length(ranks) AS BIGINT) + 1)) AS i FROM ({ACCEPTED_PAGES_SQL}))),
+typed AS (
+  SELECT fetched_at, CAST(position AS BIGINT) AS position,
+         {_sql_integer('appid')} AS appid, {_sql_integer('rank')} AS rank,
+         {_sql_integer('last_week_rank')} AS last_week_rank,
+         {_sql_integer('peak_in_game')} AS peak_in_game,
+         CAST(to_timestamp(rollup_date - rollup_date % 86400) AT TIME ZONE 'UTC' AS TIMESTAMP) AS date_added
+  FROM entries)
+SELECT * FROM typed
+WHERE appid IS NOT NULL AND rank IS NOT NULL AND last_week_rank IS NOT NULL
+  AND peak_in_game IS NOT NULL
+"""
+
+# Reference SQL of the accepted pages that landed a day or more late.
+LATE_PAGES_SQL = f"""
+SELECT fetched_at, chart_day, days_late FROM (
+  SELECT fetched_at, CAST(to_timestamp(rollup_date) AT TIME ZONE 'UTC' AS DATE) AS chart_day,
+         CAST(date_diff('day', CAST(to_timestamp(rollup_date) AT TIME ZONE 'UTC' AS DATE),
+                        CAST(fetched_at AS DATE)) - 1 AS BIGINT) AS days_late
+  FROM ({ACCEPTED_PAGES_SQL}))
+WHERE days_late >= 1
+"""

@@ -9,7 +9,9 @@ import duckdb
 import pytest
 
 from gamepulse import runs
+from gamepulse.jobs import backfill
 from gamepulse.operators import refresh
+from gamepulse.sources import chart_feed
 from gamepulse.plans import cleaning, marts, reports, staging
 from tests.conftest import data_dir
 from tests.compare import diff, rows_of_duckdb, rows_of_spark
@@ -40,6 +42,13 @@ CASES = {
     "platform_counts": marts.PLATFORM_COUNTS_SQL,
     "dashboard_summary": marts.DASHBOARD_SUMMARY_SQL,
     "stale_ids": refresh.STALE_IDS_SQL.format(cutoff=AS_OF - timedelta(days=7)),
+    "chart_payload_rows": chart_feed.CHART_ROWS_SQL,
+    "late_chart_pages": chart_feed.LATE_PAGES_SQL,
+    "chart_candidate_ids": refresh.CHART_CANDIDATE_IDS_SQL,
+    "missing_ids": refresh.MISSING_IDS_SQL,
+    "ids_to_refresh": refresh.IDS_TO_REFRESH_SQL.format(cutoff=AS_OF - timedelta(days=7)),
+    "refresh_worklist": refresh.REFRESH_WORKLIST_SQL.format(cutoff=AS_OF - timedelta(days=7)),
+    "chart_backfill": backfill.CHART_BACKFILL_SQL,
     "recent_rows": refresh.RECENT_ROWS_SQL.format(since=AS_OF - timedelta(hours=1)),
 }
 
@@ -48,6 +57,7 @@ CASES = {
 def tables(request):
     folder = data_dir(request.param)
     connection = duckdb.connect()
+    connection.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
         path = os.path.join(folder, f"{name}.parquet")
         connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
