@@ -123,3 +123,74 @@ def stats_rejects(feed: DataFrame) -> DataFrame:
     """Responses with a body that fail a record rule, with the failed rules."""
     return parse_stats(feed).filter(F.col("reason") != "").select(
         "request_id", "fetched_at", "reason")
+
+
+def _sql_int(path: str, source: str = "body") -> str:
+    """DuckDB: a JSON integer or digit string at ``path`` of ``source`` as BIGINT."""
+    return (f"CASE WHEN json_type({source}, '{path}') IN ('BIGINT', 'UBIGINT') "
+            f"THEN TRY_CAST(json_extract({source}, '{path}') AS BIGINT) "
+            f"WHEN json_type({source}, '{path}') = 'VARCHAR' "
+            f"AND regexp_full_match(json_extract_string({source}, '{path}'), '[+-]?[0-9]+') "
+            f"THEN TRY_CAST(json_extract_string({source}, '{path}') AS BIGINT) END")
+
+
+def _sql_str(field: str) -> str:
+    return (f"CASE WHEN json_type(body, '$.{field}') = 'VARCHAR' "
+            f"THEN json_extract_string(body, '$.{field}') END")
+
+
+def _sql_tag_votes() -> str:
+    """DuckDB: the tag object as a list of (key, integer votes) entries."""
+    path = "'$.tags.\"' || k || '\"'"
+    value = (f"CASE WHEN json_type(body, {path}) IN ('BIGINT', 'UBIGINT') "
+             f"THEN TRY_CAST(json_extract(body, {path}) AS BIGINT) "
+             f"WHEN json_type(body, {path}) = 'VARCHAR' "
+             f"AND regexp_full_match(json_extract_string(body, {path}), '[+-]?[0-9]+') "
+             f"THEN TRY_CAST(json_extract_string(body, {path}) AS BIGINT) END")
+    return f"list_transform(json_keys(body, '$.tags'), lambda k: {{'key': k, 'value': {value}}})"
+
+
+def _stats_rows_sql(with_body: bool = False) -> str:
+    t = "json_type(body, '$.{f}')"
+    ok = ["json_valid(body)", "json_type(body) = 'OBJECT'"]
+    ok += [f"{_sql_int('$.' + f)} IS NOT NULL" for f in REQUIRED_INTEGERS]
+    ok += [f"{t.format(f=f)} = 'VARCHAR'" for f in REQUIRED_STRINGS]
+    ok += [f"({t.format(f=f)} = 'NULL' OR {_sql_int('$.' + f)} IS NOT NULL)" for f in NULLABLE_INTEGERS]
+    ok.append(f"{t.format(f='discount')} IN ('NULL', 'VARCHAR')")
+    ok += [f"coalesce({t.format(f=f)} IN ('NULL', 'VARCHAR'), true)" for f in OPTIONAL_STRINGS]
+    ok.append(f"coalesce({t.format(f='score_rank')} IN ('NULL', 'VARCHAR', 'BIGINT', 'UBIGINT'), true)")
+    ok.append(f"coalesce({t.format(f='userscore')} IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE'), true)")
+    ok.append(f"coalesce({t.format(f='ccu')} = 'NULL' OR {_sql_int('$.ccu')} IS NOT NULL, true)")
+    ok.append("coalesce(json_type(body, '$.tags') = 'NULL' OR (json_type(body, '$.tags') = 'ARRAY' "
+              "AND json_array_length(body, '$.tags') = 0) OR (json_type(body, '$.tags') = 'OBJECT' "
+              "AND coalesce(list_bool_and(list_transform(_votes, lambda x: x.value IS NOT NULL)), "
+              "true)), true)")
+    cols = {
+        "request_id": "request_id", "fetched_at": "fetched_at", "appid": _sql_int("$.appid"),
+        "name": _sql_str("name"), "date_added": "fetched_at",
+        "developer": _sql_str("developer"), "publisher": _sql_str("publisher"),
+        "score_rank": f"CASE WHEN {t.format(f='score_rank')} IN ('BIGINT', 'UBIGINT') "
+                      f"THEN CAST({_sql_int('$.score_rank')} AS VARCHAR) "
+                      f"ELSE coalesce({_sql_str('score_rank')}, '') END",
+        "positive": _sql_int("$.positive"), "negative": _sql_int("$.negative"),
+        "userscore": f"CASE WHEN {t.format(f='userscore')} IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+                     f"THEN CAST(json_extract(body, '$.userscore') AS DOUBLE) END",
+        "owners": _sql_str("owners"),
+        **{f: _sql_int("$." + f) for f in ("average_forever", "average_2weeks", "median_forever",
+                                           "median_2weeks", "price", "initialprice")},
+        "discount": _sql_str("discount"), "ccu": _sql_int("$.ccu"),
+        "languages": _sql_str("languages"), "genre": _sql_str("genre"),
+        "tags": "CASE WHEN json_type(body, '$.tags') = 'OBJECT' THEN map_from_entries(_votes) END",
+    }
+    if with_body:
+        cols["body"] = "body"
+    select = ",\n       ".join(f"{c} AS {n}" for n, c in cols.items())
+    return (f"SELECT {select}\nFROM (SELECT *, CASE WHEN json_valid(body) AND json_type(body, '$.tags') = 'OBJECT' "
+            f"THEN {_sql_tag_votes()} END AS _votes FROM stats_feed WHERE body IS NOT NULL AND body <> '')\n"
+            f"WHERE {' AND '.join(ok)}")
+
+
+# Reference SQL (DuckDB dialect, feeds as views under their names) of the accepted
+# statistics rows, the record rules written with DuckDB's JSON functions.
+STATS_ROWS_SQL = _stats_rows_sql()
+STATS_ROWS_WITH_BODY_SQL = _stats_rows_sql(with_body=True)

@@ -11,7 +11,7 @@ import pytest
 from gamepulse import runs
 from gamepulse.jobs import backfill
 from gamepulse.operators import refresh
-from gamepulse.sources import chart_feed
+from gamepulse.sources import chart_feed, stats_feed
 from gamepulse.plans import cleaning, marts, reports, staging
 from tests.conftest import data_dir
 from tests.compare import diff, rows_of_duckdb, rows_of_spark
@@ -49,6 +49,9 @@ CASES = {
     "ids_to_refresh": refresh.IDS_TO_REFRESH_SQL.format(cutoff=AS_OF - timedelta(days=7)),
     "refresh_worklist": refresh.REFRESH_WORKLIST_SQL.format(cutoff=AS_OF - timedelta(days=7)),
     "chart_backfill": backfill.CHART_BACKFILL_SQL,
+    "stats_payload_rows": stats_feed.STATS_ROWS_SQL,
+    "tag_history_backfill": backfill.TAG_HISTORY_BACKFILL_SQL,
+    "stats_state_rebuild": backfill.STATS_STATE_REBUILD_SQL,
     "recent_rows": refresh.RECENT_ROWS_SQL.format(since=AS_OF - timedelta(hours=1)),
 }
 
