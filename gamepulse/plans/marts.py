@@ -254,3 +254,24 @@ def rank_movers(history: DataFrame, top: int = 10) -> DataFrame:
                                 .orderBy(order, F.col("rank"), F.col("appid")))
     ranked = moves.filter(F.col("direction") != "same").withColumn("place", place)
     return ranked.filter(F.col("place") <= top).withColumn("place", F.col("place").cast("bigint"))
+
+
+def developer_chart_stats(developers: DataFrame, staged_chart: DataFrame) -> DataFrame:
+    """Per developer of the listings: games, mean rank, best rank and highest peak.
+
+    ``developers`` holds (appid, developer) rows; a game with the same developer
+    listed twice weighs twice, as in the literal pairing with chart days.
+    """
+    return chart_stats_by(developers.select("appid", "developer"), "developer", staged_chart).select(
+        "developer", "game_count", "avg_rank", "best_rank", "max_peak")
+
+
+# Reference SQL of the chart statistics per listed developer.
+DEVELOPER_CHART_STATS_SQL = f"""
+WITH d AS (SELECT appid, unnest(developers) AS developer FROM store_listings),
+c AS ({_STAGED_CHART})
+SELECT d.developer, CAST(count(DISTINCT d.appid) AS BIGINT) AS game_count,
+       CAST(avg(c.rank) AS DOUBLE) AS avg_rank, min(c.rank) AS best_rank,
+       max(c.peak_in_game) AS max_peak
+FROM d LEFT JOIN c ON d.appid = c.appid GROUP BY d.developer
+"""

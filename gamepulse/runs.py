@@ -225,6 +225,12 @@ def approx_tag_game_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.approx_tag_game_counts(game_tags(spark, tables_dir))
 
 
+def developer_chart_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    developers = staging.stage_child_lists(_t(spark, tables_dir, "store_listings")).filter(
+        F.col("list_name") == "developers").select("appid", F.col("value").alias("developer"))
+    return marts.developer_chart_stats(developers, stage_chart(spark, tables_dir))
+
+
 def rank_movers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.rank_movers(_t(spark, tables_dir, "chart_history"))
 

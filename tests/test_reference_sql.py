@@ -38,6 +38,7 @@ CASES = {
     "game_categories": marts.GAME_CATEGORIES_SQL,
     "game_dlc": marts.GAME_DLC_SQL,
     "genre_chart_stats": marts.GENRE_CHART_STATS_SQL,
+    "developer_chart_stats": marts.DEVELOPER_CHART_STATS_SQL,
     "platform_tokens": marts.PLATFORM_TOKENS_SQL,
     "platform_counts": marts.PLATFORM_COUNTS_SQL,
     "dashboard_summary": marts.DASHBOARD_SUMMARY_SQL,
