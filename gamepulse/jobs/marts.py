@@ -41,8 +41,10 @@ def run_build_marts(spark: SparkSession, chart_history: DataFrame, game_stats: D
 
     stg_chart = publish(staging.stage_chart(chart_history), "stg_chart", "view")
     stg_stats = publish(staging.stage_game_stats(game_stats), "stg_stats", "view")
-    staged_rows = staging.staged_listing_rows(store_listings)
-    stg_store = publish(staging.stage_store(store_listings), "stg_store", "view")
+    # Staged listings feed five models: store them once.
+    staged_rows = write_table(staging.staged_listing_rows(store_listings),
+                              f"{out_dir}/staged_listings")
+    stg_store = publish(staged_rows.select(*staging.STAGE_STORE_COLUMNS), "stg_store", "view")
     children = staging.stage_child_lists(store_listings)
     for name in staging.LIST_COLUMNS:
         publish(children.filter(children.list_name == name), f"stg_{name}", "view")

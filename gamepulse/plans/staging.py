@@ -39,17 +39,22 @@ def staged_listing_rows(store: DataFrame) -> DataFrame:
     Core tables that explode a listing's lists use this directly, so they need
     no join back from child rows to the staged parent.
     """
-    clean = clean_listings(store, *[f"{c}" for c in LIST_COLUMNS])
+    # Listings are keyed by game: partitioning by appid once satisfies both the
+    # per-(appid, day) dedupe and every later join on appid, so the wide rows
+    # (descriptions included) cross the network a single time.
+    clean = clean_listings(store.repartition("appid"), *[f"{c}" for c in LIST_COLUMNS])
     clean = clean.select(*CLEAN_LISTING_COLUMNS, *[F.col(c).alias(f"_list_{c}") for c in LIST_COLUMNS])
     order = [F.col(c).asc_nulls_last() for c in CLEAN_LISTING_COLUMNS
              if c not in ("appid", "date_added")]
     return first_per_key(clean, ["appid", "date_added"], order, rank_column="rn")
 
 
+STAGE_STORE_COLUMNS = [c for c in CLEAN_LISTING_COLUMNS if c != "_load_id"] + ["rn"]
+
+
 def stage_store(store: DataFrame) -> DataFrame:
     """Clean listings, one row per game and fetch time, without the load id."""
-    cols = [c for c in CLEAN_LISTING_COLUMNS if c != "_load_id"] + ["rn"]
-    return staged_listing_rows(store).select(*cols)
+    return staged_listing_rows(store).select(*STAGE_STORE_COLUMNS)
 
 
 def stage_child_lists(store: DataFrame) -> DataFrame:

@@ -243,7 +243,9 @@ def games_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "games_overview")
     store = _t(spark, tables_dir, "store_listings")
     stats = _t(spark, tables_dir, "game_stats")
-    staged = staging.staged_listing_rows(store)
+    # The staged listings feed the listing side and the genre and category sides:
+    # store them once instead of recomputing the dedupe for each.
+    staged = write_table(staging.staged_listing_rows(store), f"{out}/staged_listings")
     developers = staging.stage_child_lists(store).filter(F.col("list_name") == "developers")
     table = marts.games_overview(staged, developers, marts.game_genres(staged),
                                  marts.game_categories(staged),
