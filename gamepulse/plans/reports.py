@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gamepulse.functions.columns import row_id
 from gamepulse.operators.nested import child_rows, flatten_struct
 from gamepulse.operators.quality import not_null_check, unique_check
+from gamepulse.operators.upsert import newest_per_key
 from gamepulse.schemas import CHILD_LISTS
 from gamepulse.sources import chart_feed, stats_feed, store_feed
 
@@ -152,3 +153,48 @@ UNION ALL
 SELECT 'unique', 'store_listings', '_row_id', CAST(count(*) AS BIGINT)
 FROM (SELECT _row_id FROM store_listings WHERE _row_id IS NOT NULL GROUP BY _row_id HAVING count(*) > 1)
 """
+
+
+def discount_watch(stats: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Games whose price, list price or discount changed in a newer accepted response.
+
+    ``accepted`` holds accepted statistics rows (with ``fetched_at`` and ``body``);
+    per game the newest one (ties: greatest body) is compared, null-safely, with the
+    stored row, and only responses later than the stored row count.
+    """
+    newest = newest_per_key(accepted, ["appid"]).select(
+        "appid", "fetched_at", F.col("price").alias("new_price"),
+        F.col("initialprice").alias("new_initialprice"), F.col("discount").alias("new_discount"))
+    stored = stats.select("appid", F.col("date_added").alias("stored_at"),
+                          F.col("price").alias("stored_price"),
+                          F.col("initialprice").alias("stored_initialprice"),
+                          F.col("discount").alias("stored_discount"))
+    joined = newest.join(stored, "appid", "inner")
+    changed = ~(F.col("new_price").eqNullSafe(F.col("stored_price"))
+                & F.col("new_initialprice").eqNullSafe(F.col("stored_initialprice"))
+                & F.col("new_discount").eqNullSafe(F.col("stored_discount")))
+    return joined.filter((F.col("fetched_at") > F.col("stored_at")) & changed).select(
+        "appid", "stored_at", "fetched_at", "stored_price", "new_price", "stored_initialprice",
+        "new_initialprice", "stored_discount", "new_discount")
+
+
+def _stats_rows_with_body_sql() -> str:
+    from gamepulse.sources.stats_feed import STATS_ROWS_WITH_BODY_SQL
+    return STATS_ROWS_WITH_BODY_SQL
+
+
+# Reference SQL of the price and discount changes in newer accepted responses.
+DISCOUNT_WATCH_SQL = f"""
+WITH newest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY appid ORDER BY fetched_at DESC, body DESC) AS r
+    FROM ({_stats_rows_with_body_sql()})) WHERE r = 1)
+SELECT n.appid, s.date_added AS stored_at, n.fetched_at, s.price AS stored_price,
+       n.price AS new_price, s.initialprice AS stored_initialprice,
+       n.initialprice AS new_initialprice, s.discount AS stored_discount,
+       n.discount AS new_discount
+FROM newest n JOIN game_stats s ON n.appid = s.appid
+WHERE n.fetched_at > s.date_added
+  AND NOT (n.price IS NOT DISTINCT FROM s.price AND n.initialprice IS NOT DISTINCT FROM s.initialprice
+           AND n.discount IS NOT DISTINCT FROM s.discount)
+"""

@@ -366,6 +366,11 @@ def games_without_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.games_without_metadata(*[_t(spark, tables_dir, n) for n in STATE])
 
 
+def discount_watch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    accepted = stats_feed.parse_stats(_t(spark, tables_dir, "stats_feed")).filter(F.col("reason") == "")
+    return reports.discount_watch(_t(spark, tables_dir, "game_stats"), accepted)
+
+
 def stats_tags_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.stats_tags_json(_t(spark, tables_dir, "game_stats"))
 
