@@ -198,3 +198,29 @@ WHERE n.fetched_at > s.date_added
   AND NOT (n.price IS NOT DISTINCT FROM s.price AND n.initialprice IS NOT DISTINCT FROM s.initialprice
            AND n.discount IS NOT DISTINCT FROM s.discount)
 """
+
+
+def owners_band_counts(clean_stats: DataFrame) -> DataFrame:
+    """Games per owner band of the cleaned statistics, with their mean positive review share.
+
+    The share of a game is positive / (positive + negative); games without reviews
+    have no share and do not enter the mean. Bands aggregate partially map-side.
+    """
+    total = F.col("positive") + F.col("negative")
+    share = F.when(total > 0, F.col("positive") / total)
+    return clean_stats.groupBy("owners_lower_range", "owners_upper_range").agg(
+        F.count("*").alias("games"), F.avg(share).alias("positive_share"))
+
+
+def _clean_stats_sql() -> str:
+    from gamepulse.plans.cleaning import CLEAN_GAME_STATS_SQL
+    return CLEAN_GAME_STATS_SQL
+
+
+# Reference SQL of the owner bands.
+OWNERS_BAND_COUNTS_SQL = f"""
+SELECT owners_lower_range, owners_upper_range, CAST(count(*) AS BIGINT) AS games,
+       avg(CASE WHEN positive + negative > 0 THEN positive / (positive + negative) END)
+         AS positive_share
+FROM ({_clean_stats_sql()}) GROUP BY owners_lower_range, owners_upper_range
+"""

@@ -371,6 +371,10 @@ def discount_watch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.discount_watch(_t(spark, tables_dir, "game_stats"), accepted)
 
 
+def owners_band_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.owners_band_counts(clean_game_stats(spark, tables_dir))
+
+
 def stats_tags_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.stats_tags_json(_t(spark, tables_dir, "game_stats"))
 
