@@ -275,3 +275,33 @@ SELECT d.developer, CAST(count(DISTINCT d.appid) AS BIGINT) AS game_count,
        max(c.peak_in_game) AS max_peak
 FROM d LEFT JOIN c ON d.appid = c.appid GROUP BY d.developer
 """
+
+
+def tag_trend(tag_history: DataFrame, staged_chart: DataFrame) -> DataFrame:
+    """Per tag and chart week (weeks start on Monday): charted games, mean rank, best rank.
+
+    Chart days are first reduced to one row per game and week, and tag rows to
+    (tag, game, copies), so the join multiplies one row per game and week; the
+    mean rank weighs every (tag row, chart day) pair, as the literal pairing would.
+    """
+    weekly = staged_chart.withColumn("week", F.date_trunc("week", F.col("date_added"))).groupBy(
+        "appid", "week").agg(F.sum("rank").alias("_rank_sum"), F.count("rank").alias("_rank_n"),
+                             F.min("rank").alias("_best"))
+    copies = tag_history.groupBy("tag", "appid").agg(F.count("*").alias("_copies"))
+    joined = copies.join(weekly, "appid", "inner")
+    return joined.groupBy("tag", "week").agg(
+        F.count("*").cast("bigint").alias("games"),
+        F.try_divide(F.sum(F.col("_copies") * F.col("_rank_sum")),
+                     F.sum(F.col("_copies") * F.col("_rank_n"))).cast("double").alias("avg_rank"),
+        F.min("_best").alias("best_rank")).select(
+        "tag", F.col("week").cast("timestamp_ntz").alias("week"), "games", "avg_rank", "best_rank")
+
+
+# Reference SQL of the weekly tag trend over the literal (tag row, chart day) pairs.
+TAG_TREND_SQL = f"""
+WITH t AS ({_TAG_ROWS}), c AS ({_STAGED_CHART})
+SELECT t.tag, date_trunc('week', c.date_added) AS week,
+       CAST(count(DISTINCT t.appid) AS BIGINT) AS games, CAST(avg(c.rank) AS DOUBLE) AS avg_rank,
+       min(c.rank) AS best_rank
+FROM t JOIN c ON t.appid = c.appid GROUP BY t.tag, date_trunc('week', c.date_added)
+"""

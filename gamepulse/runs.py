@@ -204,6 +204,10 @@ def tag_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.tag_stats(_tag_history_rows(spark, tables_dir), stage_chart(spark, tables_dir))
 
 
+def tag_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return marts.tag_trend(_tag_history_rows(spark, tables_dir), stage_chart(spark, tables_dir))
+
+
 def genre_chart_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     genres = marts.game_genres(_staged_rows(spark, tables_dir))
     return marts.genre_chart_stats(genres, stage_chart(spark, tables_dir))
