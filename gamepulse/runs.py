@@ -204,6 +204,11 @@ def tag_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.tag_stats(_tag_history_rows(spark, tables_dir), stage_chart(spark, tables_dir))
 
 
+def genre_price_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    genres = marts.game_genres(_staged_rows(spark, tables_dir))
+    return marts.genre_price_bands(genres, clean_stats_plan(_t(spark, tables_dir, "game_stats")))
+
+
 def tag_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.tag_trend(_tag_history_rows(spark, tables_dir), stage_chart(spark, tables_dir))
 

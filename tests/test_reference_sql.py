@@ -42,6 +42,7 @@ CASES = {
     "discount_watch": reports.DISCOUNT_WATCH_SQL,
     "owners_band_counts": reports.OWNERS_BAND_COUNTS_SQL,
     "tag_trend": marts.TAG_TREND_SQL,
+    "genre_price_bands": marts.GENRE_PRICE_BANDS_SQL,
     "platform_tokens": marts.PLATFORM_TOKENS_SQL,
     "platform_counts": marts.PLATFORM_COUNTS_SQL,
     "dashboard_summary": marts.DASHBOARD_SUMMARY_SQL,
