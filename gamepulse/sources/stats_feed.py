@@ -42,7 +42,7 @@ def _string(f: str) -> str:
     return J.as_string(J.m(f), J.t(f))
 
 
-def _checks() -> list[tuple[str, str]]:
+def _record_checks() -> list[tuple[str, str]]:
     m, t = J.m, J.t
     checks = [("NOT _is_object", "body is not a JSON object")]
     checks += [(f"{_integer(f)} IS NULL", f"{f} must be an integer") for f in REQUIRED_INTEGERS]
@@ -111,7 +111,7 @@ def parse_stats(feed: DataFrame) -> DataFrame:
     }
     return J.fence(parsed.selectExpr(
         "request_id", "fetched_at", "body", *[f"{c} AS {n}" for n, c in cols.items()],
-        f"{J.reasons(_checks())} AS reason"))
+        f"{J.reasons(_record_checks())} AS reason"))
 
 
 def stats_rows(feed: DataFrame) -> DataFrame:
