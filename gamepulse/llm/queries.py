@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamepulse.llm import byte_bpe, decontaminate, ngram_join, sharding, toxicity
+from gamepulse.llm import byte_bpe, decontaminate, line_dedup, ngram_join, quality, sharding, toxicity
 from gamepulse.sources.tables import table_path
 
 SHARDS = 40
@@ -34,6 +34,19 @@ def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
                          F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
 
 
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that resemble a line of an earlier document or place."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    return line_dedup.without_repeated_lines(docs)
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's measures, and whether the quality rules keep it."""
+    rated = quality.rate_documents(read(spark, tables_dir, "documents"))
+    return rated.select(F.col("id").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines",
+                        "n_repeat_words", "base_failed", "kept")
+
+
 def ranks(folder: str | None = None) -> dict[bytes, int]:
     """Token ranks of the multilingual byte-level tokenizer."""
     path = os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")

@@ -38,6 +38,16 @@ def features(text: bytes, terms: Terms) -> np.ndarray:
     return np.unique(np.fromiter(chain.from_iterable(map(terms.__getitem__, words)), dtype=np.int32))
 
 
+def telling_terms(rows: list[np.ndarray], labels: np.ndarray, least_z: float) -> np.ndarray:
+    """True for the terms whose share of rows differs between label 1 and label 0."""
+    held = [np.bincount(np.concatenate([np.empty(0, dtype=np.int32), *(r for r, y in zip(rows, labels) if y == label)]),
+                        minlength=BUCKETS) for label in (0, 1)]
+    sizes = [max(1, int((labels == label).sum())) for label in (0, 1)]
+    share = (held[0] + held[1]) / sum(sizes)
+    error = np.sqrt(share * (1 - share) * (1 / sizes[0] + 1 / sizes[1]))
+    return np.abs(held[1] / sizes[1] - held[0] / sizes[0]) >= least_z * np.maximum(error, 1e-9)
+
+
 @dataclass
 class FactorizationMachine:
     """Bias, one weight per term, and one factor vector per term for pairs of terms."""
@@ -62,10 +72,15 @@ class FactorizationMachine:
 
     @classmethod
     def fit(cls, rows: list[np.ndarray], labels: np.ndarray, factors: int = 4, passes: int = 6,
-            rate: float = 0.1, shrink: float = 1e-4, least: int = 3, seed: int = 7) -> FactorizationMachine:
-        """AdaGrad on the log loss; terms in fewer than ``least`` rows keep no weight."""
+            rate: float = 0.1, shrink: float = 1e-4, least_z: float = 4.0, seed: int = 7) -> FactorizationMachine:
+        """AdaGrad on the log loss, over terms whose share differs between the labels.
+
+        A term takes part when the difference is ``least_z`` standard errors or
+        more. Thousands of neutral terms in a long text would drown the few that
+        count.
+        """
         rng = np.random.default_rng(seed)
-        often = np.bincount(np.concatenate([*rows, np.empty(0, dtype=np.int32)]), minlength=BUCKETS) >= least
+        often = telling_terms(rows, labels, least_z)
         rows = [r[often[r]] for r in rows]
         share = min(max(labels.mean() if len(labels) else 0.0, 1e-3), 1 - 1e-3)
         made = cls(float(np.log(share / (1 - share))), np.zeros(BUCKETS, dtype=np.float32),

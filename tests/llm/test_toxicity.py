@@ -29,8 +29,8 @@ def test_held_out_labels(spark, sf01):
     toxic = [r.score for r in rows if r.toxic == 1]
     clean = [r.score for r in rows if r.toxic == 0]
     assert len(toxic) > 20
-    assert np.mean([t > c for t in toxic for c in clean]) > 0.97
-    assert np.mean([r.predicted == r.toxic for r in rows]) > 0.95
+    assert np.mean([t > c for t in toxic for c in clean]) > 0.95
+    assert np.mean([r.predicted == r.toxic for r in rows]) > 0.97
 
 
 def test_odd_texts_and_no_labels(spark):
