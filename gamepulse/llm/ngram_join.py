@@ -30,7 +30,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gamepulse.llm.batches import ASCII_LOWER, pieces, runs, utf8_bytes
@@ -42,6 +42,8 @@ BAND_RATIO = 1.4
 BAND_BITS = 6
 EXACT_BIT = 1 << BAND_BITS
 BLOCK_SETS = 256
+ID_SLOTS = 1 << 24
+BITMAP_BITS = 8 * 4096  # of one bitmap that Spark's bitmap functions build
 WORD_CACHE = 1_000_000
 
 _M1, _M2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
@@ -229,16 +231,37 @@ def similar_labels(tokens: list[np.ndarray], percent: int) -> np.ndarray:
         labels = lower
 
 
+def _slot(id_col: str) -> Column:
+    return (F.pmod(F.xxhash64(id_col), F.lit(ID_SLOTS)) + 1).alias("slot")
+
+
+def marked_slots(ids: DataFrame) -> np.ndarray:
+    """One flag per hash slot that holds an id: a filter of fixed size for any number of ids."""
+    rows = ids.select(_slot("id")).groupBy(F.expr("bitmap_bucket_number(slot)").alias("part")).agg(
+        F.expr("bitmap_construct_agg(bitmap_bit_position(slot))").alias("bits")).collect()
+    flags = np.zeros(ID_SLOTS // 8, dtype=np.uint8)
+    for row in rows:
+        start = (row["part"] - 1) * BITMAP_BITS // 8
+        flags[start:start + BITMAP_BITS // 8] = np.frombuffer(row["bits"], dtype=np.uint8)
+    return flags
+
+
 def verified_links(docs: DataFrame, groups: DataFrame, id_col: str, text_col: str, n: int,
                    percent: int) -> DataFrame:
     """(a, b): links that join exactly the similar sets of each group.
 
     Groups are compared in pairs of blocks of bounded size, so a large group is
     spread over many tasks. A block pair returns a tree of links, not all pairs.
+    The sets are made anew from the texts, for marked ids only, so texts are never
+    shuffled; the join then drops the few others that share a slot.
     """
+    marked = docs.sparkSession.sparkContext.broadcast(marked_slots(groups))
+
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in pieces(batches, "text"):
+            slot = batch.column("slot").to_numpy() - 1
+            batch = batch.filter(pa.array((marked.value[slot >> 3] >> (slot & 7)) & 1 == 1))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), _lists([shingle_set(t, n, hashes) for t in utf8_bytes(batch, "text")],
                                             np.int64)], ["id", "tokens"])
@@ -259,10 +282,9 @@ def verified_links(docs: DataFrame, groups: DataFrame, id_col: str, text_col: st
     placed = groups.join(size, "head").withColumn("own", own).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "head", "id", F.least("own", "other").alias("block_a"), F.greatest("own", "other").alias("block_b"))
-    needed = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).join(
-        groups.select("id").distinct(), "id", "left_semi")
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).select("*", _slot("id"))
     keys = ["head", "block_a", "block_b"]
-    return (placed.join(needed.mapInArrow(sets, "id long, tokens array<long>"), "id")
+    return (placed.join(rows.mapInArrow(sets, "id long, tokens array<long>"), "id")
             .repartition(*keys).sortWithinPartitions(*keys, "id").mapInArrow(compare, "a long, b long"))
 
 

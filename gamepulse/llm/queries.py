@@ -12,7 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamepulse.llm import byte_bpe, decontaminate, line_dedup, ngram_join, quality, sharding, toxicity
+from gamepulse.llm import (byte_bpe, decontaminate, line_dedup, main_text, ngram_join, quality, secrets, sharding,
+                           token_files, toxicity)
+from gamepulse.session import run_dir
 from gamepulse.sources.tables import table_path
 
 SHARDS = 40
@@ -47,6 +49,29 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
                         "n_repeat_words", "base_failed", "kept")
 
 
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's secrets: counts of the known forms, and the spans of all finds."""
+    found = secrets.find_secrets(read(spark, tables_dir, "documents"))
+    return found.withColumnRenamed("id", "doc_id")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's main text, with its address and length."""
+    pages = read(spark, tables_dir, "pages")
+    return main_text.extract_pages(pages, keep=["url"]).select(
+        F.col("id").alias("page_id"), "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def token_file_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place and ids in compressed token files, as read back from them."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        tokenizer = file.read()
+    path = f"{run_dir(spark, 'token_files')}/blocks"
+    token_files.write_token_files(read(spark, tables_dir, "documents"), tokenizer, path, end_id=2)
+    return token_files.read_token_files(spark, path).select(
+        F.col("id").alias("doc_id"), "start", "n_tokens", "ids_crc32")
+
+
 def ranks(folder: str | None = None) -> dict[bytes, int]:
     """Token ranks of the multilingual byte-level tokenizer."""
     path = os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
