@@ -160,7 +160,7 @@ class ByteBpe:
     def encode_batch(self, batch: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         split = [self.split.findall(t) for t in batch]
-        new = set().union(*split) - self.cache.keys()
+        new = {piece for piece in set().union(*split) if piece not in self.cache}
         if len(self.cache) + len(new) > CACHED_PIECES:
             self.cache.clear()
             new = set().union(*split)

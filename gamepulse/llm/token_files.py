@@ -157,7 +157,7 @@ class WordIds(dict):
 
     def encode(self, text: str) -> np.ndarray:
         words = WORD.findall(text)
-        new = list(set(words) - self.keys())
+        new = [w for w in set(words) if w not in self]
         if len(self) + len(new) > 400_000:
             self.clear()
             new = list(set(words))
