@@ -31,13 +31,14 @@ def line_words(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return lines.select(*LINE, F.array_remove(F.split("content", SPACE), "").alias("words"))
 
 
-def _token_hashes(rarity: Column | None) -> Column:
-    """Hashes of a line's word runs; with ``rarity``, rare tokens sort before frequent ones."""
+def _token_hashes(rarity: Column) -> Column:
+    """Hashes of a line's word runs, made so that rare tokens sort before frequent ones.
+
+    A run counts as rare as its first word, which bounds how often it can occur.
+    """
     def token(i: Column) -> Column:
         value = F.xxhash64(*[F.get("words", i + k) for k in range(RUN_WORDS)])
-        if rarity is None:
-            return value
-        level = F.get(rarity, F.pmod(value, F.lit(COUNTERS)).cast("int"))
+        level = F.get(rarity, F.pmod(F.xxhash64(F.get("words", i)), F.lit(COUNTERS)).cast("int"))
         return F.shiftleft(level, HASH_BITS).bitwiseOR(value.bitwiseAND(F.lit((1 << HASH_BITS) - 1)))
 
     return F.when(F.size("words") < RUN_WORDS, F.array().cast("array<bigint>")).otherwise(
@@ -45,13 +46,13 @@ def _token_hashes(rarity: Column | None) -> Column:
 
 
 def token_rarity(lines: DataFrame) -> Column:
-    """An array of frequency levels (0 to 63), one per hash counter.
+    """An array of word frequency levels (0 to 63), one per hash counter.
 
-    All tokens are counted, in a fixed number of counters, so what reaches the
+    All words are counted, in a fixed number of counters, so what reaches the
     driver does not grow with the corpus.
     """
-    tokens = lines.select(F.explode(_token_hashes(None)).alias("token"))
-    counts = tokens.groupBy(F.pmod("token", F.lit(COUNTERS)).alias("counter")).count().collect()
+    words = lines.select(F.explode("words").alias("word"))
+    counts = words.groupBy(F.pmod(F.xxhash64("word"), F.lit(COUNTERS)).alias("counter")).count().collect()
     levels = ["0"] * COUNTERS
     for row in counts:
         levels[row["counter"]] = str(min(63, int(4 * math.log2(1 + row["count"]) / 2)))
@@ -67,21 +68,29 @@ def prefix_rows(tokens: DataFrame, percent: int) -> DataFrame:
     """A row for each token in the prefix of each line, with its place and the line's size."""
     size = F.size("tokens")
     prefix = F.slice("tokens", F.lit(1), size - F.ceil(size * percent / 100).cast("int") + 1)
-    rows = tokens.select(*LINE, size.alias("size"),
+    bit = lambda bits, token: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"),
+                                                              F.pmod(token, F.lit(64)).cast("int")))
+    rows = tokens.select(*LINE, size.alias("size"), F.aggregate("tokens", F.lit(0).cast("bigint"), bit).alias("parity"),
                          F.posexplode(F.when(size > 0, prefix)).alias("place", "token"))
     earliest = Window.partitionBy("token").orderBy(*LINE)
     everyone = Window.partitionBy("token")
     return (rows.withColumn("holders", F.count("*").over(everyone))
-            .withColumn("head", F.first(F.struct(*LINE, "size", "place")).over(earliest))
+            .withColumn("head", F.first(F.struct(*LINE, "size", "place", "parity")).over(earliest))
             .filter("holders > 1").drop("holders"))
 
 
 def _possible(a: str, b: str, percent: int) -> Column:
-    """Length and positional filters for two lines that share a token."""
+    """Length, positional and parity filters for two lines that share a token.
+
+    Each token flips one of 64 bits, so lines differ in at least as many tokens as
+    their bits do.
+    """
     least = F.expr(f"least({a}size, {b}size) * 100 >= greatest({a}size, {b}size) * {percent}")
     reach = F.expr(f"(least({a}place, {b}place) + least({a}size - {a}place, {b}size - {b}place)) * {100 + percent}"
                    f" >= ({a}size + {b}size) * {percent}")
-    return least & reach
+    differ = F.expr(f"bit_count({a}parity ^ {b}parity) * {100 + percent}"
+                    f" <= ({a}size + {b}size) * {100 - percent}")
+    return least & reach & differ
 
 
 def similar_pairs(pairs: DataFrame, docs: DataFrame, rarity: Column, id_col: str, text_col: str,
