@@ -21,6 +21,7 @@ PLATFORM_LABELS = (("windows", "platform__windows"), ("linux", "platform__linux"
                    ("mac", "platform__mac"))
 
 INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+NUMBER_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
 
 def ts_literal(value: datetime | str) -> Column:
@@ -62,7 +63,7 @@ def cents_to_dollars(cents: Column) -> Column:
 
 def number_or_zero(text: Column) -> Column:
     """Text read as a number; NULL or non-numeric text gives 0.0."""
-    return F.coalesce(text.try_cast("double"), F.lit(0.0))
+    return F.coalesce(F.when(text.rlike(NUMBER_TEXT), text.try_cast("double")), F.lit(0.0))
 
 
 def platform_list(platform: Column) -> Column:

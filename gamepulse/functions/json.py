@@ -30,6 +30,17 @@ def q(name: str) -> str:
     return f"`{name}`"
 
 
+def parse_envelope(df: DataFrame) -> DataFrame:
+    """Add ``_env``: the body as a map of its members, NULL unless it is one JSON object.
+
+    Parsed as the only element of an array, a body with text after its closing
+    brace is no longer valid JSON.
+    """
+    parsed = df.selectExpr("*", "from_json(concat('[', body, ']'), 'array<map<string,variant>>') AS _parsed")
+    only = "CASE WHEN size(_parsed) = 1 AND body RLIKE '\\\\}\\\\s*\\\\z' THEN _parsed[0] END AS _env"
+    return parsed.selectExpr(*[q(c) for c in df.columns], only)
+
+
 def member(source: str, name: str) -> str:
     """The member ``name`` of a JSON object as a VARIANT (SQL NULL if absent)."""
     return f"variant_get({source}, '$.{name}', 'variant')"

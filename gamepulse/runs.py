@@ -7,14 +7,14 @@ returns a DataFrame; functions of jobs that write tables do so below the
 cluster's shared folder (``spark.checkpoint.dir``) in a fresh run folder, and
 return what they read back.
 
-The run time ``as_of`` is the session setting ``gamepulse.as_of`` when set
-(``YYYY-MM-DD HH:MM:SS``, UTC); otherwise it is the midnight that closes the
-newest landed chart day, the moment the daily schedule fires.
+Functions that depend on the run time take it as ``as_of`` (UTC). Without it,
+the session setting ``gamepulse.as_of`` (``YYYY-MM-DD HH:MM:SS``) applies, and
+else the midnight before now. It is never guessed from the data.
 """
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,11 +22,12 @@ from pyspark.sql import functions as F
 from gamepulse import schemas
 from gamepulse.jobs import backfill
 from gamepulse.jobs.clean import run_clean
-from gamepulse.jobs.ingest import (CHILD_TABLE_COLUMNS, append_chart, new_load_id,
+from gamepulse.jobs.ingest import (CHILD_TABLE_COLUMNS, LINEAGE, append_chart, new_load_id,
                                    run_daily_ingest, stats_batch, store_batch, store_children,
                                    with_lineage)
 from gamepulse.jobs.marts import append_incremental, run_build_marts
 from gamepulse.operators import refresh
+from gamepulse.operators.partitions import spread
 from gamepulse.operators.quality import warn_failures
 from gamepulse.operators.nested import child_rows, platform_tokens as explode_platforms, tag_rows
 from gamepulse.operators.upsert import replace_children, upsert
@@ -40,6 +41,7 @@ from gamepulse.sources import chart_feed, stats_feed, store_feed
 from gamepulse.sources.tables import read_table
 from gamepulse.streaming import chart as chart_stream
 from gamepulse.streaming import metadata as meta_stream
+from gamepulse.streaming.common import landing_of
 
 FRESHNESS_DAYS = 7
 LOOKBACK_HOURS = 1
@@ -51,6 +53,11 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
 
+def _feed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A landed feed to be parsed as a whole, dealt over the cores when it is one small file."""
+    return spread(_t(spark, tables_dir, name))
+
+
 def charted_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(appid, date_added) of every valid landed chart row, stored once per call.
 
@@ -62,63 +69,56 @@ def charted_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_table(rows, f"{out}/rows")
 
 
-def run_time(spark: SparkSession, tables_dir: str, charted: DataFrame | None = None) -> datetime:
-    """The run time of the daily jobs over a tables folder (see the module notes)."""
+def run_time(spark: SparkSession, as_of: datetime | None) -> datetime:
+    """The run time of a job (see the module notes)."""
     configured = spark.conf.get("gamepulse.as_of", None)
-    if configured:
-        return datetime.fromisoformat(configured)
-    charted = charted if charted is not None else charted_days(spark, tables_dir)
-    newest = charted.agg(F.max("date_added")).first()[0]
-    if newest is None:
-        newest = _t(spark, tables_dir, "chart_history").agg(F.max("date_added")).first()[0]
-    if newest is None:
-        now = datetime.now(timezone.utc).replace(tzinfo=None)
-        return now.replace(hour=0, minute=0, second=0, microsecond=0)
-    return newest + timedelta(days=1)
+    if as_of or configured:
+        return as_of or datetime.fromisoformat(configured)
+    return datetime.now(timezone.utc).replace(tzinfo=None, hour=0, minute=0, second=0, microsecond=0)
 
 
 # Landed feeds ------------------------------------------------------------------------------
 
 def chart_payload_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return chart_feed.chart_rows(_t(spark, tables_dir, "chart_feed"))
+    return chart_feed.chart_rows(_feed(spark, tables_dir, "chart_feed"))
 
 
 def chart_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return chart_feed.chart_rejects(_t(spark, tables_dir, "chart_feed"))
+    return chart_feed.chart_rejects(_feed(spark, tables_dir, "chart_feed"))
 
 
 def late_chart_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return chart_feed.late_pages(_t(spark, tables_dir, "chart_feed"))
+    return chart_feed.late_pages(_feed(spark, tables_dir, "chart_feed"))
 
 
 def stats_payload_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stats_feed.stats_rows(_t(spark, tables_dir, "stats_feed"))
+    return stats_feed.stats_rows(_feed(spark, tables_dir, "stats_feed"))
 
 
 def stats_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stats_feed.stats_rejects(_t(spark, tables_dir, "stats_feed"))
+    return stats_feed.stats_rejects(_feed(spark, tables_dir, "stats_feed"))
 
 
 def store_payload_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return store_feed.listing_rows(_t(spark, tables_dir, "store_feed"))
+    return store_feed.listing_rows(_feed(spark, tables_dir, "store_feed"))
 
 
 def store_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return store_feed.listing_rejects(_t(spark, tables_dir, "store_feed"))
+    return store_feed.listing_rejects(_feed(spark, tables_dir, "store_feed"))
 
 
 def listing_html_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return store_feed.html_field_text(_t(spark, tables_dir, "store_feed"))
+    return store_feed.html_field_text(_feed(spark, tables_dir, "store_feed"))
 
 
 def store_child_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = store_feed.listing_rows(_t(spark, tables_dir, "store_feed"))
+    rows = store_feed.listing_rows(_feed(spark, tables_dir, "store_feed"))
     return child_rows(rows, "appid", "fetched_at").select(
         "appid", "fetched_at", "list_name", "position", "value", "description")
 
 
 def feed_health(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.feed_health(*[_t(spark, tables_dir, n) for n in FEEDS])
+    return reports.feed_health(*[_feed(spark, tables_dir, n) for n in FEEDS])
 
 
 # Cleaning and staging -----------------------------------------------------------------------
@@ -280,62 +280,63 @@ def missing_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
                       .select(F.lit(name).alias("table_name"), "appid"))
 
 
-def stale_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    as_of = run_time(spark, tables_dir)
+def stale_ids(spark: SparkSession, tables_dir: str, as_of: datetime | None = None) -> DataFrame:
+    as_of = run_time(spark, as_of)
     return _per_table(lambda name: refresh.stale_ids(_t(spark, tables_dir, name), as_of,
                                                      FRESHNESS_DAYS)
                       .select(F.lit(name).alias("table_name"), "appid"))
 
 
-def ids_to_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ids_to_refresh(spark: SparkSession, tables_dir: str, as_of: datetime | None = None) -> DataFrame:
     charted = charted_days(spark, tables_dir)
-    as_of = run_time(spark, tables_dir, charted)
+    as_of = run_time(spark, as_of)
     candidates = refresh.newest_day_ids(charted)
     return _per_table(lambda name: refresh.ids_to_refresh(
         candidates, _t(spark, tables_dir, name), as_of, FRESHNESS_DAYS)
         .select(F.lit(name).alias("table_name"), "appid"))
 
 
-def refresh_worklist(spark: SparkSession, tables_dir: str) -> DataFrame:
+def refresh_worklist(spark: SparkSession, tables_dir: str, as_of: datetime | None = None) -> DataFrame:
     charted = charted_days(spark, tables_dir)
-    as_of = run_time(spark, tables_dir, charted)
+    as_of = run_time(spark, as_of)
     return refresh.refresh_worklist(refresh.newest_day_ids(charted),
                                     _t(spark, tables_dir, "game_stats"),
                                     _t(spark, tables_dir, "store_listings"), as_of, FRESHNESS_DAYS)
 
 
-def _newest_payloads(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
-    return refresh.newest_payloads(_t(spark, tables_dir, feed), refresh_worklist(spark, tables_dir))
+def _newest_payloads(spark: SparkSession, tables_dir: str, feed: str, as_of: datetime | None) -> DataFrame:
+    return refresh.newest_payloads(_t(spark, tables_dir, feed), refresh_worklist(spark, tables_dir, as_of))
 
 
-def latest_payload_per_game(spark: SparkSession, tables_dir: str) -> DataFrame:
+def latest_payload_per_game(spark: SparkSession, tables_dir: str, as_of: datetime | None = None) -> DataFrame:
     cols = ["request_id", "fetched_at", "body"]
     out = run_dir(spark, "latest_payload_per_game")
-    worklist = write_table(refresh_worklist(spark, tables_dir), f"{out}/worklist")
+    worklist = write_table(refresh_worklist(spark, tables_dir, as_of), f"{out}/worklist")
     parts = [refresh.newest_payloads(_t(spark, tables_dir, f"{feed}_feed"), worklist)
              .select(F.lit(feed).alias("feed"), *cols) for feed in ("stats", "store")]
     return parts[0].unionByName(parts[1])
 
 
-def _stats_refresh_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stats_batch(_newest_payloads(spark, tables_dir, "stats_feed"))
+def _stats_refresh_batch(spark: SparkSession, tables_dir: str, as_of: datetime | None = None) -> DataFrame:
+    return stats_batch(_newest_payloads(spark, tables_dir, "stats_feed", as_of))
 
 
-def stats_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stats_upsert(spark: SparkSession, tables_dir: str, as_of: datetime | None = None) -> DataFrame:
     out = run_dir(spark, "stats_upsert")
-    target = _t(spark, tables_dir, "game_stats").select(*schemas.GAME_STATS_COLUMNS)
-    merged = upsert(target, _stats_refresh_batch(spark, tables_dir), ["appid"])
-    stored = write_table(with_lineage(merged, "game_stats", new_load_id()), f"{out}/game_stats")
+    target = _t(spark, tables_dir, "game_stats").select(*schemas.GAME_STATS_COLUMNS, *LINEAGE)
+    batch = write_table(_stats_refresh_batch(spark, tables_dir, as_of), f"{out}/refreshed_stats")
+    stored = write_table(upsert(target, with_lineage(batch, "game_stats", new_load_id()), ["appid"]),
+                         f"{out}/game_stats")
     return stored.select(*schemas.GAME_STATS_COLUMNS)
 
 
-def store_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+def store_upsert(spark: SparkSession, tables_dir: str, as_of: datetime | None = None) -> DataFrame:
     out = run_dir(spark, "store_upsert")
     state = _t(spark, tables_dir, "store_listings")
-    batch = write_table(store_batch(_newest_payloads(spark, tables_dir, "store_feed")),
+    batch = write_table(store_batch(_newest_payloads(spark, tables_dir, "store_feed", as_of)),
                         f"{out}/refreshed_listings")
-    merged = upsert(state.select(*schemas.STORE_LISTINGS_COLUMNS), batch, ["appid"])
-    stored = write_table(with_lineage(merged, "store_listings", new_load_id()),
+    stored = write_table(upsert(state.select(*schemas.STORE_LISTINGS_COLUMNS, *LINEAGE),
+                                with_lineage(batch, "store_listings", new_load_id()), ["appid"]),
                          f"{out}/store_listings")
     children = replace_children(store_children(state), batch.select("appid"),
                                 store_children(batch), ["appid"])
@@ -343,24 +344,24 @@ def store_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored.select(*schemas.STORE_LISTINGS_COLUMNS)
 
 
-def _tag_upsert_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _tag_upsert_table(spark: SparkSession, tables_dir: str, as_of: datetime | None = None) -> DataFrame:
     out = run_dir(spark, "tag_upsert")
     target = game_tags(spark, tables_dir)
-    batch = tag_rows(_stats_refresh_batch(spark, tables_dir))
+    batch = tag_rows(write_table(_stats_refresh_batch(spark, tables_dir, as_of), f"{out}/refreshed_stats"))
     return write_table(upsert(target, batch, ["appid", "tag"]), f"{out}/game_tags")
 
 
-def tag_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _tag_upsert_table(spark, tables_dir)
+def tag_upsert(spark: SparkSession, tables_dir: str, as_of: datetime | None = None) -> DataFrame:
+    return _tag_upsert_table(spark, tables_dir, as_of)
 
 
-def tag_stats_current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    tags = _tag_upsert_table(spark, tables_dir)
+def tag_stats_current(spark: SparkSession, tables_dir: str, as_of: datetime | None = None) -> DataFrame:
+    tags = _tag_upsert_table(spark, tables_dir, as_of)
     return marts.tag_stats(tags, stage_chart(spark, tables_dir))
 
 
-def recent_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    as_of = run_time(spark, tables_dir)
+def recent_rows(spark: SparkSession, tables_dir: str, as_of: datetime | None = None) -> DataFrame:
+    as_of = run_time(spark, as_of)
     return _per_table(lambda name: refresh.recent(_t(spark, tables_dir, name), as_of, LOOKBACK_HOURS)
                       .select(F.lit(name).alias("table_name"), "appid"))
 
@@ -414,18 +415,18 @@ def chart_append(spark: SparkSession, tables_dir: str) -> DataFrame:
                         f"{out}/chart_history")
 
 
-def daily_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_ingest(spark: SparkSession, tables_dir: str, as_of: datetime | None = None) -> DataFrame:
     out = run_dir(spark, "daily_ingest")
     result = run_daily_ingest({n: _t(spark, tables_dir, n) for n in FEEDS},
                               {n: _t(spark, tables_dir, n) for n in STATE},
-                              out, run_time(spark, tables_dir), FRESHNESS_DAYS)
+                              out, run_time(spark, as_of), FRESHNESS_DAYS)
     return result.row_counts()
 
 
-def clean_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+def clean_run(spark: SparkSession, tables_dir: str, as_of: datetime | None = None) -> DataFrame:
     out = run_dir(spark, "clean_run")
     return run_clean(spark, _t(spark, tables_dir, "game_stats"),
-                     _t(spark, tables_dir, "store_listings"), out, run_time(spark, tables_dir),
+                     _t(spark, tables_dir, "store_listings"), out, run_time(spark, as_of),
                      LOOKBACK_HOURS)
 
 
@@ -463,28 +464,27 @@ def tag_history_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Streams over the landed feeds ----------------------------------------------------------------
 
-def _feed_glob(name: str) -> str:
-    return f"{name}.parquet"
-
-
 def stream_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "stream_chart")
-    chart_stream.run_chart_stream(spark, tables_dir, f"{out}/chart", f"{out}/quarantine",
-                                  f"{out}/checkpoint", file_glob=_feed_glob("chart_feed"))
+    landing, only = landing_of(spark, tables_dir, "chart_feed")
+    chart_stream.run_chart_stream(spark, landing, f"{out}/chart", f"{out}/quarantine",
+                                  f"{out}/checkpoint", file_glob=only)
     return chart_stream.read_chart_table(spark, f"{out}/chart")
 
 
 def stream_stats_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "stream_stats_ingest")
-    meta_stream.run_stats_stream(spark, tables_dir, f"{out}/records", f"{out}/quarantine",
-                                 f"{out}/checkpoint", file_glob=_feed_glob("stats_feed"))
+    landing, only = landing_of(spark, tables_dir, "stats_feed")
+    meta_stream.run_stats_stream(spark, landing, f"{out}/records", f"{out}/quarantine",
+                                 f"{out}/checkpoint", file_glob=only)
     return meta_stream.current_stats(spark, f"{out}/records", _t(spark, tables_dir, "game_stats"))
 
 
 def stream_store_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "stream_store_ingest")
-    meta_stream.run_store_stream(spark, tables_dir, f"{out}/records", f"{out}/quarantine",
-                                 f"{out}/checkpoint", file_glob=_feed_glob("store_feed"))
+    landing, only = landing_of(spark, tables_dir, "store_feed")
+    meta_stream.run_store_stream(spark, landing, f"{out}/records", f"{out}/quarantine",
+                                 f"{out}/checkpoint", file_glob=only)
     listings = meta_stream.compact(
         meta_stream.current_listings(spark, f"{out}/records",
                                      _t(spark, tables_dir, "store_listings")),
@@ -496,17 +496,20 @@ def stream_store_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_tag_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "stream_tag_history")
     base = write_table(_tag_history_rows(spark, tables_dir), f"{out}/base")
-    meta_stream.run_tag_history_stream(spark, tables_dir, base, f"{out}/appended",
-                                       f"{out}/checkpoint", file_glob=_feed_glob("stats_feed"))
+    landing, only = landing_of(spark, tables_dir, "stats_feed")
+    meta_stream.run_tag_history_stream(spark, landing, base, f"{out}/appended",
+                                       f"{out}/checkpoint", file_glob=only)
     return meta_stream.current_tag_history(spark, base, f"{out}/appended")
 
 
 def stream_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "stream_clean")
-    meta_stream.run_stats_stream(spark, tables_dir, f"{out}/stats_records", f"{out}/stats_quarantine",
-                                 f"{out}/stats_checkpoint", file_glob=_feed_glob("stats_feed"))
-    meta_stream.run_store_stream(spark, tables_dir, f"{out}/store_records", f"{out}/store_quarantine",
-                                 f"{out}/store_checkpoint", file_glob=_feed_glob("store_feed"))
+    landing, only = landing_of(spark, tables_dir, "stats_feed")
+    meta_stream.run_stats_stream(spark, landing, f"{out}/stats_records", f"{out}/stats_quarantine",
+                                 f"{out}/stats_checkpoint", file_glob=only)
+    landing, only = landing_of(spark, tables_dir, "store_feed")
+    meta_stream.run_store_stream(spark, landing, f"{out}/store_records", f"{out}/store_quarantine",
+                                 f"{out}/store_checkpoint", file_glob=only)
     stats = meta_stream.current_stats(spark, f"{out}/stats_records")
     listings = meta_stream.current_listings(spark, f"{out}/store_records")
     clean = meta_stream.compact(meta_stream.clean_stats_table(stats), f"{out}/clean_stats")

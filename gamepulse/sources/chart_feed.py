@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from gamepulse.functions import json as J
 from gamepulse.functions.columns import day_of_epoch_seconds
-from gamepulse.operators.partitions import spread
 
 ENTRY_FIELDS = ("appid", "rank", "last_week_rank", "peak_in_game")
 
@@ -31,9 +30,8 @@ def parse_pages(feed: DataFrame) -> DataFrame:
     Columns: fetched_at, page_reason (NULL when the page is accepted),
     rollup_date, date_added, chart_day, ranks (array<variant>).
     """
-    pages = spread(has_body(feed)).selectExpr(
-        "fetched_at", "from_json(body, 'map<string,variant>') AS _env")
-    pages = pages.selectExpr("fetched_at", "_env", "element_at(map_values(_env), 1) AS _first")
+    pages = J.parse_envelope(has_body(feed).select("fetched_at", "body"))
+    pages = pages.selectExpr("fetched_at", "_env", "try_element_at(map_values(_env), 1) AS _first")
     pages = pages.selectExpr(
         "fetched_at", "_env", "_first", f"{J.json_type('_first')} AS _t_first",
         f"{J.member('_first', 'rollup_date')} AS _m_rollup",

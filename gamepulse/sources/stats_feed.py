@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from gamepulse import schemas
 from gamepulse.functions import json as J
-from gamepulse.operators.partitions import spread
 
 REQUIRED_INTEGERS = ("appid", "positive", "negative", "average_forever", "average_2weeks",
                      "median_forever", "median_2weeks")
@@ -68,8 +67,12 @@ def _record_checks() -> list[tuple[str, str]]:
 
 def parse_stats(feed: DataFrame) -> DataFrame:
     """Every response with a body, typed, with its failed rules in ``reason`` ('' if none)."""
-    parsed = spread(feed.filter(F.col("body").isNotNull() & (F.col("body") != ""))).selectExpr(
-        "request_id", "fetched_at", "body", "try_parse_json(body) AS _v")
+    # As the only element of an array, a body with text after its end is not valid JSON.
+    parsed = feed.filter(F.col("body").isNotNull() & (F.col("body") != "")).selectExpr(
+        "request_id", "fetched_at", "body", "try_parse_json(concat('[', body, ']')) AS _list")
+    parsed = parsed.selectExpr(
+        "request_id", "fetched_at", "body", "CASE WHEN body RLIKE '\\\\}\\\\s*\\\\z' AND "
+        "variant_get(_list, '$[1]', 'variant') IS NULL THEN variant_get(_list, '$[0]', 'variant') END AS _v")
     parsed = J.with_members(parsed, "_v", FIELDS, typed=FIELDS)
     m, t = J.m, J.t
     # Tags: an object of integer votes becomes a map; [] (or null/absent) is NULL.

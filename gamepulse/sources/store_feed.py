@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from gamepulse import schemas
 from gamepulse.functions import json as J
 from gamepulse.functions.html import html_to_text
-from gamepulse.operators.partitions import spread
 
 MANDATORY_KEYS = ("type", "name", "store_appid", "required_age", "is_free", "header_image",
                   "capsule_image", "pc_requirements", "platforms")
@@ -36,9 +35,8 @@ ROW_COLUMNS = ["request_id", "fetched_at"] + schemas.STORE_LISTINGS_COLUMNS
 
 def _envelope(feed: DataFrame) -> DataFrame:
     """Every response with a body: the requested member, its data and the filter verdict."""
-    parsed = spread(feed.filter(F.col("body").isNotNull() & (F.col("body") != ""))).selectExpr(
-        "request_id", "fetched_at", "body", "from_json(body, 'map<string,variant>') AS _env")
-    parsed = parsed.selectExpr(
+    with_body = feed.filter(F.col("body").isNotNull() & (F.col("body") != ""))
+    parsed = J.parse_envelope(with_body.select("request_id", "fetched_at", "body")).selectExpr(
         "*", "try_element_at(_env, CAST(request_id AS string)) AS _own")
     parsed = parsed.selectExpr("*", f"{J.member('_own', 'data')} AS _data",
                                f"{J.member('_own', 'success')} AS _success")
@@ -47,7 +45,7 @@ def _envelope(feed: DataFrame) -> DataFrame:
     keys += [f"{J.member('_release', 'date')} IS NOT NULL",
              f"{J.member('_release', 'coming_soon')} IS NOT NULL"]
     kept = " AND ".join([
-        "coalesce(try_variant_get(_success, '$', 'boolean'), false)",
+        f"coalesce({J.as_boolean('_success', J.json_type('_success'))}, false)",
         f"{J.startswith(J.json_type('_data'), 'OBJECT')}",
         f"coalesce({J.as_integer_of(J.member('_data', 'store_appid'))} = request_id, false)",
         *[f"coalesce({k}, false)" for k in keys]])
@@ -177,10 +175,9 @@ def response_status(feed: DataFrame) -> DataFrame:
 
 def html_field_text(feed: DataFrame) -> DataFrame:
     """Plain text of each HTML field present in the first envelope member's data."""
-    parsed = spread(feed.filter(F.col("body").isNotNull() & (F.col("body") != ""))).selectExpr(
-        "request_id", "fetched_at", "from_json(body, 'map<string,variant>') AS _env")
-    parsed = parsed.selectExpr(
-        "request_id", "fetched_at", f"{J.member('element_at(map_values(_env), 1)', 'data')} AS _data")
+    with_body = feed.filter(F.col("body").isNotNull() & (F.col("body") != ""))
+    parsed = J.parse_envelope(with_body.select("request_id", "fetched_at", "body")).selectExpr(
+        "request_id", "fetched_at", f"{J.member('try_element_at(map_values(_env), 1)', 'data')} AS _data")
     fields = ", ".join(f"named_struct('field', '{f}', 'raw', {J.member('_data', f)})"
                        for f in HTML_FIELDS)
     rows = parsed.filter(F.expr(J.startswith(J.json_type("_data"), "OBJECT"))).selectExpr(

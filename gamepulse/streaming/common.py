@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gamepulse import schemas
 from gamepulse.sinks.tables import read_if_exists
+from gamepulse.sources.tables import table_path
 
 BATCH = "batch"
 
@@ -25,6 +26,20 @@ def read_landing_stream(spark: SparkSession, landing: str, file_glob: str | None
     return reader.parquet(landing)
 
 
+def landing_of(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str | None]:
+    """Where to stream a feed table from: (folder, file name filter).
+
+    A table stored as a folder is streamed itself. One stored as a single file is
+    picked by name from the folder around it, since a stream reads folders only.
+    """
+    path = table_path(tables_dir, name)
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(jvm_path).isDirectory():
+        return path, None
+    return tables_dir, f"{name}.parquet"
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Overwrite this batch's own partition, so replays are idempotent."""
     df.write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
