@@ -42,6 +42,7 @@ BAND_RATIO = 1.4
 BAND_BITS = 6
 EXACT_BIT = 1 << BAND_BITS
 BLOCK_SETS = 256
+BLOCK = ["head", "block_a", "block_b"]
 ID_SLOTS = 1 << 24
 BITMAP_BITS = 8 * 4096  # of one bitmap that Spark's bitmap functions build
 WORD_CACHE = 1_000_000
@@ -154,6 +155,12 @@ def signatures(tokens: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found).view(np.int64) if found else np.empty(0, dtype=np.int64)
 
 
+def count_sketch(tokens: np.ndarray) -> bytes:
+    """How many tokens fall into each of 256 hash classes, at most 255 each."""
+    return np.minimum(np.bincount((tokens >> np.uint64(56)).astype(np.int64), minlength=256), 255).astype(
+        np.uint8).tobytes()
+
+
 def _lists(values: list[np.ndarray], dtype) -> pa.ListArray:
     offsets = np.cumsum([0, *map(len, values)], dtype=np.int32)
     flat = np.concatenate(values) if values else np.empty(0, dtype=dtype)
@@ -161,7 +168,7 @@ def _lists(values: list[np.ndarray], dtype) -> pa.ListArray:
 
 
 def shingle_prints(docs: DataFrame, id_col: str, text_col: str, n: int, percent: int) -> DataFrame:
-    """Per document: its number of n-grams, a key of the whole set, and its signatures."""
+    """Per document: its number of n-grams, a key and a sketch of the set, and its signatures."""
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -170,11 +177,11 @@ def shingle_prints(docs: DataFrame, id_col: str, text_col: str, n: int, percent:
             keys = [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array(keys, pa.binary()), _lists([signatures(s, percent) for s in sets], np.int64)],
-                ["id", "n_shingles", "set_key", "signatures"])
+                 pa.array(keys, pa.binary()), pa.array([count_sketch(s) for s in sets], pa.binary()), _lists([signatures(s, percent) for s in sets], np.int64)],
+                ["id", "n_shingles", "set_key", "sketch", "signatures"])
 
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        convert, "id long, n_shingles long, set_key binary, signatures array<long>")
+        convert, "id long, n_shingles long, set_key binary, sketch binary, signatures array<long>")
 
 
 def candidate_groups(prints: DataFrame, percent: int, out: str) -> DataFrame:
@@ -201,6 +208,36 @@ def candidate_groups(prints: DataFrame, percent: int, out: str) -> DataFrame:
     return pairs.unionByName(pairs.select(F.col("head").alias("id"), "head").distinct())
 
 
+def in_blocks(groups: DataFrame) -> DataFrame:
+    """(head, block_a, block_b, id): each group dealt into blocks, and every pair of blocks."""
+    size = groups.groupBy("head").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    return groups.join(size, "head").withColumn("own", own).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "head", F.least("own", "other").alias("block_a"), F.greatest("own", "other").alias("block_b"), "id")
+
+
+def possible_groups(groups: DataFrame, prints: DataFrame, percent: int) -> DataFrame:
+    """The rows of ``groups`` that have a possible partner in their group.
+
+    Two sets differ in at least as many tokens as their sketches do, so a pair
+    whose sketches differ too much is ruled out before any set is fetched.
+    """
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in runs(batches, BLOCK):
+            sizes = run.column("n_shingles").to_numpy()
+            counts = np.frombuffer(b"".join(run.column("sketch").to_pylist()), dtype=np.uint8).reshape(-1, 256)
+            counts = counts.astype(np.int16)
+            kept = [int(((100 + percent) * np.abs(counts - own).sum(axis=1)
+                         <= (100 - percent) * (sizes + size)).sum()) > 1 for own, size in zip(counts, sizes)]
+            if any(kept):
+                found = run.select(["head", "id"]).filter(pa.array(kept)).combine_chunks()
+                yield from found.to_batches()
+
+    rows = in_blocks(groups).join(prints.select("id", "n_shingles", "sketch"), "id")
+    return rows.repartition(*BLOCK).sortWithinPartitions(*BLOCK).mapInArrow(check, "head long, id long").distinct()
+
+
 def similar_labels(tokens: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set, the first set it is linked with through similar sets of the list."""
     count = len(tokens)
@@ -267,7 +304,7 @@ def verified_links(docs: DataFrame, groups: DataFrame, id_col: str, text_col: st
                                             np.int64)], ["id", "tokens"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run in runs(batches, ["head", "block_a", "block_b"]):
+        for run in runs(batches, BLOCK):
             ids = run.column("id").to_numpy()
             lists = run.column("tokens").combine_chunks()
             flat, cuts = lists.values.to_numpy(), lists.offsets.to_numpy()
@@ -277,15 +314,10 @@ def verified_links(docs: DataFrame, groups: DataFrame, id_col: str, text_col: st
             if found.any():
                 yield pa.RecordBatch.from_arrays([pa.array(ids[labels[found]]), pa.array(ids[found])], ["a", "b"])
 
-    size = groups.groupBy("head").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    placed = groups.join(size, "head").withColumn("own", own).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "head", "id", F.least("own", "other").alias("block_a"), F.greatest("own", "other").alias("block_b"))
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).select("*", _slot("id"))
-    keys = ["head", "block_a", "block_b"]
-    return (placed.join(rows.mapInArrow(sets, "id long, tokens array<long>"), "id")
-            .repartition(*keys).sortWithinPartitions(*keys, "id").mapInArrow(compare, "a long, b long"))
+    tokens = rows.mapInArrow(sets, "id long, tokens array<long>")
+    return (in_blocks(groups).join(tokens, "id").repartition(*BLOCK).sortWithinPartitions(*BLOCK, "id")
+            .mapInArrow(compare, "a long, b long"))
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5,
@@ -302,7 +334,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     out = run_dir(docs.sparkSession, "near_duplicates")
     docs = docs.filter(F.col(id_col).isNotNull())
     prints = write_table(shingle_prints(docs, id_col, text_col, n, percent), f"{out}/prints")
-    groups = write_table(candidate_groups(prints, percent, out), f"{out}/groups")
+    candidates = write_table(candidate_groups(prints, percent, out), f"{out}/candidates")
+    groups = write_table(possible_groups(candidates, prints, percent), f"{out}/groups")
     linked = components(verified_links(docs, groups, id_col, text_col, n, percent))
     narrow = prints.select("id", "n_shingles", "set_key")
     first = narrow.filter("set_key is not null").groupBy("set_key").agg(F.min("id").alias("first"))
