@@ -72,10 +72,10 @@ def prefix_rows(tokens: DataFrame, percent: int) -> DataFrame:
                                                               F.pmod(token, F.lit(64)).cast("int")))
     rows = tokens.select(*LINE, size.alias("size"), F.aggregate("tokens", F.lit(0).cast("bigint"), bit).alias("parity"),
                          F.posexplode(F.when(size > 0, prefix)).alias("place", "token"))
-    earliest = Window.partitionBy("token").orderBy(*LINE)
-    everyone = Window.partitionBy("token")
-    return (rows.withColumn("holders", F.count("*").over(everyone))
-            .withColumn("head", F.first(F.struct(*LINE, "size", "place", "parity")).over(earliest))
+    holders = Window.partitionBy("token").orderBy(*LINE).rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing)  # one frame for both, so rows are sorted once
+    return (rows.withColumn("holders", F.count("*").over(holders))
+            .withColumn("head", F.first(F.struct(*LINE, "size", "place", "parity")).over(holders))
             .filter("holders > 1").drop("holders"))
 
 
