@@ -1,15 +1,16 @@
 """Removal of lines that repeat earlier lines, exactly or nearly, with DataFrame operations only.
 
 A line is a set of tokens, its runs of five words. Similar sets share a token
-among their rarest ones, so each line is looked up by that prefix only. Two
-steps keep large groups of copies cheap: lines are first compared with the
-earliest line that holds the same token, and only lines that remain are compared
-with each other.
+among their rarest ones, so each line is looked up by that prefix only. Large
+groups of copies stay cheap: lines are first compared with the earliest line that
+holds the same token, which is repeated while groups are large and lines drop out.
+Only lines that remain are compared with each other.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from gamepulse.sinks.tables import write_table
 RUN_WORDS = 5
 COUNTERS = 1 << 16
 HASH_BITS = 57
+SMALL_GROUP = 4  # mean number of lines that hold a token, up to which all of them are compared
 SPACE = "[ \\t-\\r]+"
 LINE = ["doc", "line"]
 
@@ -70,13 +72,17 @@ def prefix_rows(tokens: DataFrame, percent: int) -> DataFrame:
     prefix = F.slice("tokens", F.lit(1), size - F.ceil(size * percent / 100).cast("int") + 1)
     bit = lambda bits, token: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"),
                                                               F.pmod(token, F.lit(64)).cast("int")))
-    rows = tokens.select(*LINE, size.alias("size"), F.aggregate("tokens", F.lit(0).cast("bigint"), bit).alias("parity"),
+    return tokens.select(*LINE, size.alias("size"), F.aggregate("tokens", F.lit(0).cast("bigint"), bit).alias("parity"),
                          F.posexplode(F.when(size > 0, prefix)).alias("place", "token"))
+
+
+def with_heads(rows: DataFrame) -> DataFrame:
+    """The rows whose token several lines hold, with their number and the earliest of them."""
     holders = Window.partitionBy("token").orderBy(*LINE).rowsBetween(
         Window.unboundedPreceding, Window.unboundedFollowing)  # one frame for both, so rows are sorted once
     return (rows.withColumn("holders", F.count("*").over(holders))
             .withColumn("head", F.first(F.struct(*LINE, "size", "place", "parity")).over(holders))
-            .filter("holders > 1").drop("holders"))
+            .filter("holders > 1"))
 
 
 def _possible(a: str, b: str, percent: int) -> Column:
@@ -119,21 +125,28 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     out = run_dir(docs.sparkSession, "repeated_lines")
     lines = line_words(docs, id_col, text_col)
     rarity = token_rarity(lines)
-    shared = write_table(prefix_rows(line_tokens(lines, rarity), percent), f"{out}/shared")
     firsts = [F.col("head.doc").alias("first_doc"), F.col("head.line").alias("first_line")]
-    to_head = shared.filter("doc <> head.doc or line <> head.line").filter(_possible("", "head.", percent))
-    compared = write_table(to_head.select(*LINE, *firsts).distinct(), f"{out}/heads")
-    removed = write_table(similar_pairs(compared, docs, rarity, id_col, text_col, percent)
-                          .dropDuplicates(LINE), f"{out}/removed")
-
-    left = shared.drop("head").join(removed, LINE, "left_anti")
-    held = Window.partitionBy("token")
-    left = write_table(left.withColumn("holders", F.count("*").over(held)).filter("holders > 1"), f"{out}/left")
+    shared = write_table(with_heads(prefix_rows(line_tokens(lines, rarity), percent)), f"{out}/shared-0")
+    found = []
+    while True:
+        rest = shared.filter("doc <> head.doc or line <> head.line")  # a head has now met all that hold the token
+        pairs = rest.filter(_possible("", "head.", percent)).select(*LINE, *firsts).distinct()
+        pairs = write_table(pairs, f"{out}/heads-{len(found)}")
+        found.append(write_table(similar_pairs(pairs, docs, rarity, id_col, text_col, percent).dropDuplicates(LINE),
+                                 f"{out}/removed-{len(found)}"))
+        rest = rest.drop("head", "holders").join(found[-1], LINE, "left_anti")
+        shared = write_table(with_heads(rest), f"{out}/shared-{len(found)}")
+        size, holders = shared.agg(F.count("*"), F.coalesce(F.sum("holders"), F.lit(0))).first()
+        if holders <= SMALL_GROUP * size or found[-1].count() * 100 < size:
+            break
+
+    left = shared.drop("head", "holders")
     pairs = left.alias("b").join(left.alias("a"), (F.expr("a.token = b.token and (a.doc, a.line) < (b.doc, b.line)"))
                                  & _possible("a.", "b.", percent))
     pairs = pairs.select("b.doc", "b.line", F.col("a.doc").alias("first_doc"), F.col("a.line").alias("first_line"))
-    rest = write_table(pairs.distinct().join(compared, [*LINE, "first_doc", "first_line"], "left_anti"), f"{out}/pairs")
-    return removed.unionByName(similar_pairs(rest, docs, rarity, id_col, text_col, percent).dropDuplicates(LINE))
+    pairs = write_table(pairs.distinct(), f"{out}/pairs")
+    found.append(similar_pairs(pairs, docs, rarity, id_col, text_col, percent).dropDuplicates(LINE))
+    return reduce(DataFrame.unionByName, found)
 
 
 def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

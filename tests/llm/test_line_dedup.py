@@ -16,20 +16,32 @@ def similar(a, b):
     return bool(a and b) and 100 * len(a & b) >= 80 * len(a | b)
 
 
-def test_removed_lines_resemble_earlier_ones_and_the_rest_differ(spark):
-    rng, lines = random.Random(4), near_copies(9, 15)
-    texts = ["\n".join(rng.choice(lines) for _ in range(rng.randrange(1, 8))) for _ in range(60)] + ODD_TEXTS
-    docs = documents(spark, texts)
+def check_removed(docs):
+    """Removed lines resemble earlier ones, and no two of the others are similar."""
     sets = {(r.doc_id, n): tokens(line) for r in docs.collect() if r.text is not None
             for n, line in enumerate(r.text.split("\n"))}
     found = repeated_lines(docs).collect()
     removed = {(r.doc, r.line) for r in found}
-    assert len(removed) == len(found) > 50
+    assert len(removed) == len(found)
     for r in found:
         first = (r.first_doc, r.first_line)
         assert first < (r.doc, r.line) and similar(sets[first], sets[(r.doc, r.line)])
     left = [s for k, s in sets.items() if k not in removed]
     assert not any(similar(a, b) for i, a in enumerate(left) for b in left[:i])
+    return len(removed)
+
+
+def test_removed_lines_resemble_earlier_ones_and_the_rest_differ(spark):
+    rng, lines = random.Random(4), near_copies(9, 15)
+    texts = ["\n".join(rng.choice(lines) for _ in range(rng.randrange(1, 8))) for _ in range(60)] + ODD_TEXTS
+    assert check_removed(documents(spark, texts)) > 50
+
+
+def test_large_groups_that_share_words_with_a_different_first_line(spark):
+    words = [f"w{i}" for i in range(60)]
+    different = [" ".join(words[start:start + 20] + [f"x{start}-{i}" for i in range(20)]) for start in (0, 20, 40)]
+    copies = [" ".join(words[:-1] + [f"y{i}"]) for i in range(80)]
+    assert check_removed(documents(spark, different + copies)) == 79
 
 
 def test_texts_keep_their_other_lines(spark):
