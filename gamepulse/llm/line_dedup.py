@@ -1,6 +1,7 @@
 """Removal of lines that repeat earlier lines, exactly or nearly, with DataFrame operations only.
 
-A line is a set of tokens, its runs of five words. Similar sets share a token
+A line is a set of tokens, its runs of five words, or all its words as one token
+when it has fewer. Similar sets share a token
 among their rarest ones, so each line is looked up by that prefix only. Large
 groups of copies stay cheap: lines are first compared with the earliest line that
 holds the same token, which is repeated while groups are large and lines drop out.
@@ -37,14 +38,15 @@ def _token_hashes(rarity: Column) -> Column:
     """Hashes of a line's word runs, made so that rare tokens sort before frequent ones.
 
     A run counts as rare as its first word, which bounds how often it can occur.
+    A line of fewer words than a run is one token.
     """
     def token(i: Column) -> Column:
         value = F.xxhash64(*[F.get("words", i + k) for k in range(RUN_WORDS)])
         level = F.get(rarity, F.pmod(F.xxhash64(F.get("words", i)), F.lit(COUNTERS)).cast("int"))
         return F.shiftleft(level, HASH_BITS).bitwiseOR(value.bitwiseAND(F.lit((1 << HASH_BITS) - 1)))
 
-    return F.when(F.size("words") < RUN_WORDS, F.array().cast("array<bigint>")).otherwise(
-        F.transform(F.sequence(F.lit(0), F.size("words") - RUN_WORDS), token))
+    return F.when(F.size("words") == 0, F.array().cast("array<bigint>")).otherwise(
+        F.transform(F.sequence(F.lit(0), F.greatest(F.size("words") - RUN_WORDS, F.lit(0))), token))
 
 
 def token_rarity(lines: DataFrame) -> Column:
@@ -119,8 +121,8 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     Lines are ordered by document id and line number. Every line returned has an
     earlier line with a Jaccard similarity of ``percent`` or more, and no two of
-    the lines that remain have. Lines of fewer than five words are left alone, and
-    so are NULL texts and rows without an id.
+    the lines that remain have. Lines without a word are left alone, and so are
+    NULL texts and rows without an id.
     """
     out = run_dir(docs.sparkSession, "repeated_lines")
     lines = line_words(docs, id_col, text_col)

@@ -9,7 +9,7 @@ from tests.llm.samples import ODD_TEXTS, documents, near_copies
 
 def tokens(line):
     words = [w for w in re.split(r"[ \t-\r]+", line) if w]
-    return {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
+    return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
 def similar(a, b):
@@ -52,3 +52,9 @@ def test_texts_keep_their_other_lines(spark):
     assert found == {1: (f"{long}\nshort line\n", 3, 0, 1), 2: ("start\nend", 3, 1, 1), 3: ("", 1, 1, 1),
                      4: (None, 0, 0, 1), None: (long, 1, 0, 1)}
     assert without_repeated_lines(documents(spark, [])).count() == 0
+
+
+def test_repeats_of_short_lines_go(spark):
+    docs = documents(spark, ["Les.\nAll rights reserved.\n\nfirst", "All rights reserved.\n \nLes.", "rights reserved. All"])
+    assert [r.text for r in without_repeated_lines(docs).orderBy("doc_id").collect()] == [
+        "Les.\nAll rights reserved.\n\nfirst", " ", "rights reserved. All"]
