@@ -1,8 +1,7 @@
 """Removal of lines that repeat earlier lines, exactly or nearly, with DataFrame operations only.
 
-A line is a set of tokens, its runs of five words, or all its words as one token
-when it has fewer. Similar sets share a token
-among their rarest ones, so each line is looked up by that prefix only. Large
+A line is the set of its words, its tokens. Similar sets share a token among their
+rarest ones, so each line is looked up by that prefix only. Large
 groups of copies stay cheap: lines are first compared with the earliest line that
 holds the same token, which is repeated while groups are large and lines drop out.
 Only lines that remain are compared with each other.
@@ -19,7 +18,6 @@ from pyspark.sql import functions as F
 from gamepulse.session import run_dir
 from gamepulse.sinks.tables import write_table
 
-RUN_WORDS = 5
 COUNTERS = 1 << 16
 HASH_BITS = 57
 SMALL_GROUP = 4  # mean number of lines that hold a token, up to which all of them are compared
@@ -35,18 +33,12 @@ def line_words(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def _token_hashes(rarity: Column) -> Column:
-    """Hashes of a line's word runs, made so that rare tokens sort before frequent ones.
-
-    A run counts as rare as its first word, which bounds how often it can occur.
-    A line of fewer words than a run is one token.
-    """
-    def token(i: Column) -> Column:
-        value = F.xxhash64(*[F.get("words", i + k) for k in range(RUN_WORDS)])
-        level = F.get(rarity, F.pmod(F.xxhash64(F.get("words", i)), F.lit(COUNTERS)).cast("int"))
+    """Hashes of a line's distinct words, made so that rare words sort before frequent ones."""
+    def token(value: Column) -> Column:
+        level = F.get(rarity, F.pmod(value, F.lit(COUNTERS)).cast("int"))
         return F.shiftleft(level, HASH_BITS).bitwiseOR(value.bitwiseAND(F.lit((1 << HASH_BITS) - 1)))
 
-    return F.when(F.size("words") == 0, F.array().cast("array<bigint>")).otherwise(
-        F.transform(F.sequence(F.lit(0), F.greatest(F.size("words") - RUN_WORDS, F.lit(0))), token))
+    return F.transform(F.array_distinct(F.transform("words", lambda word: F.xxhash64(word))), token)
 
 
 def token_rarity(lines: DataFrame) -> Column:
@@ -65,7 +57,7 @@ def token_rarity(lines: DataFrame) -> Column:
 
 def line_tokens(lines: DataFrame, rarity: Column) -> DataFrame:
     """(doc, line, tokens): distinct tokens of each line, rarest first."""
-    return lines.select(*LINE, F.sort_array(F.array_distinct(_token_hashes(rarity))).alias("tokens"))
+    return lines.select(*LINE, F.sort_array(_token_hashes(rarity)).alias("tokens"))
 
 
 def prefix_rows(tokens: DataFrame, percent: int) -> DataFrame:
