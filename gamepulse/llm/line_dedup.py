@@ -4,7 +4,7 @@ A line is the set of its words, its tokens. Similar sets share a token among the
 rarest ones, so each line is looked up by that prefix only. Large
 groups of copies stay cheap: lines are first compared with the earliest line that
 holds the same token, which is repeated while groups are large and lines drop out.
-Only lines that remain are compared with each other.
+Lines that remain are then compared with all earlier ones, removed or not.
 """
 
 from __future__ import annotations
@@ -111,16 +111,16 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, rarity: Column, id_col: str
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
     """(doc, line, first_doc, first_line): lines to remove, each with an earlier similar line.
 
-    Lines are ordered by document id and line number. Every line returned has an
-    earlier line with a Jaccard similarity of ``percent`` or more, and no two of
-    the lines that remain have. Lines without a word are left alone, and so are
+    Lines are ordered by document id and line number. A line is returned exactly
+    when some earlier line, removed or not, has a Jaccard similarity of ``percent``
+    or more with it. Lines without a word are left alone, and so are
     NULL texts and rows without an id.
     """
     out = run_dir(docs.sparkSession, "repeated_lines")
     lines = line_words(docs, id_col, text_col)
     rarity = token_rarity(lines)
     firsts = [F.col("head.doc").alias("first_doc"), F.col("head.line").alias("first_line")]
-    shared = write_table(with_heads(prefix_rows(line_tokens(lines, rarity), percent)), f"{out}/shared-0")
+    every = shared = write_table(with_heads(prefix_rows(line_tokens(lines, rarity), percent)), f"{out}/shared-0")
     found = []
     while True:
         rest = shared.filter("doc <> head.doc or line <> head.line")  # a head has now met all that hold the token
@@ -134,8 +134,9 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         if holders <= SMALL_GROUP * size or found[-1].count() * 100 < size:
             break
 
-    left = shared.drop("head", "holders")
-    pairs = left.alias("b").join(left.alias("a"), (F.expr("a.token = b.token and (a.doc, a.line) < (b.doc, b.line)"))
+    every = every.drop("head", "holders")
+    left = every.join(reduce(DataFrame.unionByName, found).select(*LINE), LINE, "left_anti")
+    pairs = left.alias("b").join(every.alias("a"), (F.expr("a.token = b.token and (a.doc, a.line) < (b.doc, b.line)"))
                                  & _possible("a.", "b.", percent))
     pairs = pairs.select("b.doc", "b.line", F.col("a.doc").alias("first_doc"), F.col("a.line").alias("first_line"))
     pairs = write_table(pairs.distinct(), f"{out}/pairs")

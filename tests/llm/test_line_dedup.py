@@ -63,3 +63,10 @@ def test_a_changed_word_in_a_line_of_usual_length_is_no_difference(spark):
     words = [f"w{i}" for i in range(20)]
     texts = [" ".join(words), " ".join(words[:10] + ["other"] + words[11:])]
     assert check_removed(documents(spark, texts)) == 1
+
+
+def test_a_removed_line_still_counts_for_later_ones(spark):
+    words = [f"w{i}" for i in range(20)]
+    chain = [" ".join(words[:n]) for n in (20, 17, 14)]
+    others = [" ".join(words[14:] + [f"{x}{i}" for x in "abcdef"]) for i in range(12)]
+    assert check_removed(documents(spark, chain + others)) == 2
