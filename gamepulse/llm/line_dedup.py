@@ -1,18 +1,19 @@
 """Removal of lines that repeat earlier lines, exactly or nearly, with DataFrame operations only.
 
-A line is the set of its words, its tokens. Similar sets share a token among their
-rarest ones, so each line is looked up by that prefix only. Large
-groups of copies stay cheap: lines are first compared with the earliest line that
-holds the same token, which is repeated while groups are large and lines drop out.
-Lines that remain are then compared with all earlier ones, removed or not.
+A line is the set of its words, its tokens. Equal sets are found by a hash. Similar
+sets share a token among their rarest ones, so each different set is looked up by
+that prefix only. Large groups of near copies stay cheap: lines are first compared
+with the earliest line that holds the same token, which is repeated for large groups
+while lines drop out. Only lines without a match so far are then compared with all
+earlier lines, those to be removed included.
 """
 
 from __future__ import annotations
 
 import math
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gamepulse.session import run_dir
@@ -20,9 +21,10 @@ from gamepulse.sinks.tables import write_table
 
 COUNTERS = 1 << 16
 HASH_BITS = 57
-SMALL_GROUP = 4  # mean number of lines that hold a token, up to which all of them are compared
+LARGE_GROUP = 32  # so many lines with a common token are compared with the earliest one left, again and again
 SPACE = "[ \\t-\\r]+"
 LINE = ["doc", "line"]
+PARITY = ["parity_0", "parity_1"]
 
 
 def line_words(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -60,35 +62,34 @@ def line_tokens(lines: DataFrame, rarity: Column) -> DataFrame:
     return lines.select(*LINE, F.sort_array(_token_hashes(rarity)).alias("tokens"))
 
 
-def prefix_rows(tokens: DataFrame, percent: int) -> DataFrame:
-    """A row for each token in the prefix of each line, with its place and the line's size."""
+def token_sets(tokens: DataFrame, percent: int) -> DataFrame:
+    """(doc, line, key, size, parity_0, parity_1, prefix) of each line with a word; equal sets have equal values."""
     size = F.size("tokens")
     prefix = F.slice("tokens", F.lit(1), size - F.ceil(size * percent / 100).cast("int") + 1)
+    half = F.lit(64)
     bit = lambda bits, token: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"),
-                                                              F.pmod(token, F.lit(64)).cast("int")))
-    return tokens.select(*LINE, size.alias("size"), F.aggregate("tokens", F.lit(0).cast("bigint"), bit).alias("parity"),
-                         F.posexplode(F.when(size > 0, prefix)).alias("place", "token"))
+                                                              token.bitwiseAND(half - 1).cast("int")))
+    parity = [F.aggregate(F.filter("tokens", lambda token: token.bitwiseAND(half) == half * i),
+                          F.lit(0).cast("bigint"), bit).alias(name) for i, name in enumerate(PARITY)]
+    return tokens.filter(size > 0).select(*LINE, F.xxhash64("tokens").alias("key"), size.alias("size"), *parity,
+                                          prefix.alias("prefix"))
 
 
-def with_heads(rows: DataFrame) -> DataFrame:
-    """The rows whose token several lines hold, with their number and the earliest of them."""
-    holders = Window.partitionBy("token").orderBy(*LINE).rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing)  # one frame for both, so rows are sorted once
-    return (rows.withColumn("holders", F.count("*").over(holders))
-            .withColumn("head", F.first(F.struct(*LINE, "size", "place", "parity")).over(holders))
-            .filter("holders > 1"))
+def prefix_rows(sets: DataFrame) -> DataFrame:
+    """A row for each token in the prefix of each line, with its place and the line's size."""
+    return sets.select(*LINE, "size", *PARITY, F.posexplode("prefix").alias("place", "token"))
 
 
 def _possible(a: str, b: str, percent: int) -> Column:
     """Length, positional and parity filters for two lines that share a token.
 
-    Each token flips one of 64 bits, so lines differ in at least as many tokens as
+    Each token flips one of 128 bits, so lines differ in at least as many tokens as
     their bits do.
     """
     least = F.expr(f"least({a}size, {b}size) * 100 >= greatest({a}size, {b}size) * {percent}")
     reach = F.expr(f"(least({a}place, {b}place) + least({a}size - {a}place, {b}size - {b}place)) * {100 + percent}"
                    f" >= ({a}size + {b}size) * {percent}")
-    differ = F.expr(f"bit_count({a}parity ^ {b}parity) * {100 + percent}"
+    differ = F.expr(f"({' + '.join(f'bit_count({a}{p} ^ {b}{p})' for p in PARITY)}) * {100 + percent}"
                     f" <= ({a}size + {b}size) * {100 - percent}")
     return least & reach & differ
 
@@ -113,35 +114,47 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     Lines are ordered by document id and line number. A line is returned exactly
     when some earlier line, removed or not, has a Jaccard similarity of ``percent``
-    or more with it. Lines without a word are left alone, and so are
-    NULL texts and rows without an id.
+    or more with it. Lines without a word are left alone, and so are NULL texts and
+    rows without an id.
     """
     out = run_dir(docs.sparkSession, "repeated_lines")
     lines = line_words(docs, id_col, text_col)
     rarity = token_rarity(lines)
+    similar = partial(similar_pairs, docs=docs, rarity=rarity, id_col=id_col, text_col=text_col, percent=percent)
     firsts = [F.col("head.doc").alias("first_doc"), F.col("head.line").alias("first_line")]
-    every = shared = write_table(with_heads(prefix_rows(line_tokens(lines, rarity), percent)), f"{out}/shared-0")
-    found = []
+    later = "(doc, line) > (head.doc, head.line)"
+
+    every = write_table(token_sets(line_tokens(lines, rarity), percent), f"{out}/lines")
+    same = ["key", "size", *PARITY]
+    groups = every.groupBy(*same).agg(F.min(F.struct(*LINE)).alias("head"), F.first("prefix").alias("prefix"),
+                                      F.count("*").alias("lines"))
+    groups = write_table(groups, f"{out}/sets")
+    copies = every.drop("prefix").join(groups.filter("lines > 1").select(*same, "head"), same).filter(later)
+    found = [copies.select(*LINE, *firsts)]
+
+    sets = left = groups.select("head.*", "size", *PARITY, "prefix")
+    rows = prefix_rows(sets)
     while True:
-        rest = shared.filter("doc <> head.doc or line <> head.line")  # a head has now met all that hold the token
-        pairs = rest.filter(_possible("", "head.", percent)).select(*LINE, *firsts).distinct()
-        pairs = write_table(pairs, f"{out}/heads-{len(found)}")
-        found.append(write_table(similar_pairs(pairs, docs, rarity, id_col, text_col, percent).dropDuplicates(LINE),
-                                 f"{out}/removed-{len(found)}"))
-        rest = rest.drop("head", "holders").join(found[-1], LINE, "left_anti")
-        shared = write_table(with_heads(rest), f"{out}/shared-{len(found)}")
-        size, holders = shared.agg(F.count("*"), F.coalesce(F.sum("holders"), F.lit(0))).first()
-        if holders <= SMALL_GROUP * size or found[-1].count() * 100 < size:
+        heads = rows.groupBy("token").agg(F.min(F.struct(*LINE, "size", "place", *PARITY)).alias("head"),
+                                          F.count("*").alias("holders")).filter("holders > 1")
+        heads = write_table(heads, f"{out}/heads-{len(found)}")
+        pairs = rows.join(heads, "token").filter(F.expr(later) & _possible("", "head.", percent))
+        pairs = write_table(pairs.select(*LINE, *firsts).distinct(), f"{out}/pairs-{len(found)}")
+        found.append(write_table(similar(pairs).dropDuplicates(LINE), f"{out}/removed-{len(found)}"))
+        left = left.join(found[-1], LINE, "left_anti")
+        large = heads.filter(F.col("holders") >= LARGE_GROUP)
+        held = large.agg(F.coalesce(F.sum("holders"), F.lit(0))).first()[0]
+        if found[-1].count() * 100 < held or not held:  # few lines drop out, so what is left is compared at once
             break
+        rows = prefix_rows(left).join(large, "token").filter(later).drop("head", "holders")
 
-    every = every.drop("head", "holders")
-    left = every.join(reduce(DataFrame.unionByName, found).select(*LINE), LINE, "left_anti")
-    pairs = left.alias("b").join(every.alias("a"), (F.expr("a.token = b.token and (a.doc, a.line) < (b.doc, b.line)"))
+    left, rows = prefix_rows(left), prefix_rows(sets)
+    pairs = left.alias("b").join(rows.alias("a"), F.expr("a.token = b.token and (a.doc, a.line) < (b.doc, b.line)")
                                  & _possible("a.", "b.", percent))
     pairs = pairs.select("b.doc", "b.line", F.col("a.doc").alias("first_doc"), F.col("a.line").alias("first_line"))
     pairs = write_table(pairs.distinct(), f"{out}/pairs")
-    found.append(similar_pairs(pairs, docs, rarity, id_col, text_col, percent).dropDuplicates(LINE))
-    return reduce(DataFrame.unionByName, found)
+    found.append(similar(pairs))
+    return reduce(DataFrame.unionByName, found).dropDuplicates(LINE)
 
 
 def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
