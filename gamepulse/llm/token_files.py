@@ -20,7 +20,6 @@ from gamepulse.llm.batches import pieces, texts
 
 WORD = re.compile(r"[^ \t-\r]+")
 BLOCK_IDS = 1 << 20
-ROUNDS = 6
 ROUND_RULES = 4096
 LEAST_PAIRS = 8
 COUNTERS = 1 << 20
@@ -40,16 +39,16 @@ def compress(ids: np.ndarray) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
     base = int(symbols.max(initial=0)) + 1
     rules, lengths, top = [np.empty((0, 2), np.int64)], [np.empty(0, np.int64)], base
     known = np.ones(base, dtype=np.int64)
-    for _ in range(ROUNDS):
-        if len(symbols) < 2:
-            break
+    while len(symbols) > 1:
         keys = symbols[:-1] << 32 | symbols[1:]
         slots = (keys * np.int64(-7046029254386353131)) >> np.int64(44) & (COUNTERS - 1)
         often = np.bincount(slots, minlength=COUNTERS)
-        least = max(LEAST_PAIRS, int(np.partition(often, -ROUND_RULES)[-ROUND_RULES]))
-        at = np.flatnonzero(often[slots] >= least)
-        pairs, counts = np.unique(keys[at], return_counts=True)
-        pairs = pairs[counts >= LEAST_PAIRS]
+        for least in (max(LEAST_PAIRS, int(np.partition(often, -ROUND_RULES)[-ROUND_RULES])), LEAST_PAIRS):
+            at = np.flatnonzero(often[slots] >= least)
+            pairs, counts = np.unique(keys[at], return_counts=True)
+            pairs = pairs[counts >= LEAST_PAIRS]
+            if len(pairs):  # else the fullest counters held only rare pairs
+                break
         if not len(pairs):
             break
         place = np.minimum(np.searchsorted(pairs, keys[at]), len(pairs) - 1)

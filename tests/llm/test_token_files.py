@@ -7,7 +7,8 @@ import zlib
 import numpy as np
 from tokenizers import Tokenizer
 
-from gamepulse.llm.token_files import compress, expand, expand_range, read_token_files, write_token_files
+from gamepulse.llm.token_files import (LEAST_PAIRS, compress, expand, expand_range, read_token_files,
+                                       write_token_files)
 from gamepulse.session import run_dir
 from tests.llm.samples import ODD_TEXTS, documents, near_copies
 
@@ -48,3 +49,11 @@ def test_empty_table(spark):
         path = f"{run_dir(spark, 'token_files')}/blocks"
         write_token_files(documents(spark, []), file.read(), path, end_id=2)
     assert read_token_files(spark, path).count() == 0
+
+
+def test_rules_grow_until_no_pair_is_frequent():
+    ids = np.tile(np.random.default_rng(5).permutation(4096), 20)
+    base, rules, lengths, symbols = compress(ids)
+    assert lengths.max() > 64
+    assert np.unique(np.stack([symbols[:-1], symbols[1:]]), axis=1, return_counts=True)[1].max(initial=0) < LEAST_PAIRS
+    assert (expand(base, rules, symbols) == ids).all()
