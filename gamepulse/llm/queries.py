@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamepulse.llm import (byte_bpe, decontaminate, line_dedup, main_text, ngram_join, quality, secrets, sharding,
-                           token_files, toxicity)
+from gamepulse.llm import (byte_bpe, centroids, decontaminate, line_dedup, main_text, ngram_join, quality, secrets,
+                           sharding, token_files, toxicity, vector_dups)
 from gamepulse.session import run_dir
 from gamepulse.sources.tables import table_path
 
@@ -106,3 +106,14 @@ def ngram_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's group of near duplicates: word 4-grams, Jaccard similarity 0.85 or more."""
     found = ngram_join.near_duplicate_groups(read(spark, tables_dir, "documents"), n=4, percent=85)
     return found.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's cluster out of 40, after five rounds over vectors of 64 components."""
+    return centroids.cluster_vectors(read(spark, tables_dir, "embeddings")).withColumnRenamed("id", "vec_id")
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's links to vectors with the same label and a cosine of 0.98 or more."""
+    found = vector_dups.near_duplicate_vectors(read(spark, tables_dir, "embeddings"))
+    return found.select(F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"), "kept")
