@@ -47,16 +47,16 @@ def flatten_struct(df: DataFrame, column: str, sep: str = "__") -> DataFrame:
                                 for f in fields])
 
 
-def tag_rows(stats: DataFrame) -> DataFrame:
-    """One row per tag of each game: (appid, tag, user_count, unique_id).
+def tag_rows(stats: DataFrame, *carry: str) -> DataFrame:
+    """One row per tag of each game: (appid, tag, user_count, unique_id), and carried columns.
 
     A NULL tag map gives one ('UNK', -1) row; an empty map gives no row.
     """
     unknown = F.create_map(F.lit("UNK"), F.lit(-1).cast("bigint"))
-    rows = stats.select("appid", F.explode(F.coalesce(F.col("tags"), unknown))
+    rows = stats.select("appid", *carry, F.explode(F.coalesce(F.col("tags"), unknown))
                         .alias("tag", "user_count"))
     return rows.select("appid", "tag", "user_count",
-                       tag_id(F.col("appid"), F.col("tag")).alias("unique_id"))
+                       tag_id(F.col("appid"), F.col("tag")).alias("unique_id"), *carry)
 
 
 def platform_tokens(listings: DataFrame) -> DataFrame:

@@ -96,6 +96,13 @@ def genre_chart_stats(genres: DataFrame, staged_chart: DataFrame) -> DataFrame:
         "category", "game_count", "avg_rank", "best_rank", "max_peak")
 
 
+def release_year_chart_stats(staged_store: DataFrame, staged_chart: DataFrame) -> DataFrame:
+    """Per release year (0: unknown): games, mean rank, best rank, highest peak."""
+    years = staged_store.select("appid", F.col("release_date_year").alias("release_year"))
+    return chart_stats_by(years, "release_year", staged_chart).select(
+        "release_year", "game_count", "avg_rank", "best_rank", "max_peak")
+
+
 def platform_counts(staged_store: DataFrame) -> DataFrame:
     """Distinct games per platform token, most common first."""
     tokens = platform_tokens(staged_store)

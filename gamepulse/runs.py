@@ -31,7 +31,7 @@ from gamepulse.operators.partitions import spread
 from gamepulse.operators.quality import warn_failures
 from gamepulse.operators.nested import child_rows, platform_tokens as explode_platforms, tag_rows
 from gamepulse.operators.upsert import replace_children, upsert
-from gamepulse.plans import marts, reports, staging
+from gamepulse.plans import history, marts, reports, staging
 from gamepulse.plans.cleaning import clean_game_stats as clean_stats_plan
 from gamepulse.plans.cleaning import clean_listings as clean_listings_plan
 from gamepulse.plans.cleaning import game_tags as game_tags_plan
@@ -234,6 +234,10 @@ def approx_tag_game_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.approx_tag_game_counts(game_tags(spark, tables_dir))
 
 
+def release_year_chart_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return marts.release_year_chart_stats(stage_store(spark, tables_dir), stage_chart(spark, tables_dir))
+
+
 def developer_chart_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     developers = staging.stage_child_lists(_t(spark, tables_dir, "store_listings")).filter(
         F.col("list_name") == "developers").select("appid", F.col("value").alias("developer"))
@@ -455,6 +459,25 @@ def store_state_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
                                         _t(spark, tables_dir, "store_feed"), out)
 
 
+def price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = run_dir(spark, "price_history")
+    accepted = backfill.accepted_stats(_feed(spark, tables_dir, "stats_feed"))
+    return write_table(history.price_history(accepted), f"{out}/price_history")
+
+
+def _whole_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return backfill.rebuild_chart(_t(spark, tables_dir, "chart_history"), _t(spark, tables_dir, "chart_feed"))
+
+
+def discount_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.discount_effect(_whole_chart(spark, tables_dir), price_history(spark, tables_dir))
+
+
+def chart_stays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = run_dir(spark, "chart_stays")
+    return history.chart_stays(write_table(_whole_chart(spark, tables_dir), f"{out}/chart"))
+
+
 def tag_history_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "tag_history_backfill")
     table = backfill.rebuild_tag_history(_t(spark, tables_dir, "game_stats"),
@@ -504,15 +527,6 @@ def stream_tag_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "stream_clean")
-    landing, only = landing_of(spark, tables_dir, "stats_feed")
-    meta_stream.run_stats_stream(spark, landing, f"{out}/stats_records", f"{out}/stats_quarantine",
-                                 f"{out}/stats_checkpoint", file_glob=only)
-    landing, only = landing_of(spark, tables_dir, "store_feed")
-    meta_stream.run_store_stream(spark, landing, f"{out}/store_records", f"{out}/store_quarantine",
-                                 f"{out}/store_checkpoint", file_glob=only)
-    stats = meta_stream.current_stats(spark, f"{out}/stats_records")
-    listings = meta_stream.current_listings(spark, f"{out}/store_records")
-    clean = meta_stream.compact(meta_stream.clean_stats_table(stats), f"{out}/clean_stats")
-    meta_stream.compact(meta_stream.clean_tag_table(stats), f"{out}/game_tags")
-    meta_stream.compact(meta_stream.clean_store_table(listings), f"{out}/clean_store")
-    return clean
+    meta_stream.run_clean_streams(spark, landing_of(spark, tables_dir, "stats_feed"),
+                                  landing_of(spark, tables_dir, "store_feed"), out)
+    return meta_stream.clean_stats_table(spark, out)

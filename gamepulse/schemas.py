@@ -38,6 +38,18 @@ STORE_LISTINGS_BUSINESS = (
     "release_date string, coming_soon boolean")
 STORE_LISTINGS = STORE_LISTINGS_BUSINESS + ", _row_id string, _load_id string"
 
+CLEAN_STATS = (
+    "appid bigint, name string, date_added timestamp_ntz, developer string, publisher string, "
+    "positive bigint, negative bigint, average_2weeks bigint, median_2weeks bigint, price double, "
+    "initialprice double, discount double, ccu bigint, languages string, genre string, "
+    "tags map<string,bigint>, owners_lower_range bigint, owners_upper_range bigint")
+CLEAN_LISTINGS = (
+    "name string, appid bigint, date_added timestamp_ntz, required_age bigint, is_free boolean, "
+    "description string, platforms string, metacritic bigint, recommendations bigint, "
+    "achievements_number bigint, release_date timestamp_ntz, _load_id string, _row_id string, reviews string, "
+    "controller_support bigint, english boolean, release_date_year bigint, "
+    "release_date_month bigint, release_date_day bigint")
+
 TABLES = {
     "chart_feed": LANDING,
     "stats_feed": LANDING,

@@ -12,7 +12,7 @@ from gamepulse import runs
 from gamepulse.jobs import backfill
 from gamepulse.operators import refresh
 from gamepulse.sources import chart_feed, stats_feed
-from gamepulse.plans import cleaning, marts, reports, staging
+from gamepulse.plans import cleaning, history, marts, reports, staging
 from tests.conftest import data_dir
 from tests.compare import diff, rows_of_duckdb, rows_of_spark
 
@@ -57,6 +57,9 @@ CASES = {
     "stats_payload_rows": stats_feed.STATS_ROWS_SQL,
     "tag_history_backfill": backfill.TAG_HISTORY_BACKFILL_SQL,
     "stats_state_rebuild": backfill.STATS_STATE_REBUILD_SQL,
+    "price_history": history.PRICE_HISTORY_SQL,
+    "discount_effect": history.DISCOUNT_EFFECT_SQL,
+    "chart_stays": history.CHART_STAYS_SQL,
     "recent_rows": refresh.RECENT_ROWS_SQL.format(since=AS_OF - timedelta(hours=1)),
 }
 

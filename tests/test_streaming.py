@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
+from gamepulse import schemas
 from gamepulse.jobs import backfill
+from gamepulse.jobs.ingest import with_lineage
+from gamepulse.plans.cleaning import clean_game_stats, clean_listings
 from gamepulse.plans.staging import best_chart_rows
+from gamepulse.sinks.buckets import merge_into_buckets, newest_wins, read_buckets
 from gamepulse.sources import chart_feed
 from gamepulse.sources.tables import read_table
 from gamepulse.streaming import chart as chart_stream
@@ -82,3 +87,74 @@ def test_tag_history_stream_equals_backfill(spark, odd):
     got = meta_stream.current_tag_history(spark, base, f"{out}/appended")
     want = backfill.rebuild_tag_history(stored, feed)
     assert rows_of_spark(got) == rows_of_spark(want)
+
+
+def stats_body(appid: int, tags: str, votes: int = 5) -> str:
+    """A statistics response made up for the test."""
+    return (f'{{"appid": {appid}, "name": "g{votes}", "developer": "", "publisher": "", "score_rank": "", "positive": 1,'
+            f' "negative": {votes}, "userscore": 0, "owners": "0 .. 20,000", "average_forever": 0, "average_2weeks": 0,'
+            f' "median_forever": 0, "median_2weeks": 0, "price": "999", "initialprice": "999", "discount": "0",'
+            f' "ccu": 3, "languages": "English", "genre": "", "tags": {tags}}}')
+
+
+def test_clean_stream_keeps_withdrawn_tags_in_any_order(spark, monkeypatch):
+    """Tags stay with their newest votes, whichever payload lands first, and after a replay."""
+    day = datetime(2025, 12, 1)
+    rows = [(1, day, stats_body(1, '{"Action": 5, "RPG": 7}')),
+            (1, day + timedelta(days=1), stats_body(1, '{"Action": 6}', 6)),
+            (1, day + timedelta(days=2), stats_body(1, '[]', 7)),
+            (1, day + timedelta(days=2), stats_body(1, '{"Action": 8}', 8)),
+            (2, day, stats_body(2, '{"action": 1, "Action ": 2}')),
+            (2, day + timedelta(days=1), "{broken")]
+    feed = spark.createDataFrame(rows, schemas.LANDING)
+    want = {(1, "Action", 8), (1, "RPG", 7), (1, "UNK", -1), (2, "action", 1), (2, "Action ", 2)}
+    none = spark.createDataFrame([], schemas.LANDING)
+    for order in ([0, 1, 2, 3, 4, 5], [5, 4, 3, 2, 1, 0], [2, 0, 3, 1, 5, 4]):
+        out = tempfile.mkdtemp(prefix="run-clean-")
+        handler = meta_stream.clean_stats_batch_handler(out)
+        parts = [order[:2], order[2:4], order[4:]]
+        for number, part in enumerate(parts):
+            handler(spark.createDataFrame([rows[i] for i in part], schemas.LANDING), number)
+        handler(spark.createDataFrame([rows[i] for i in parts[-1]], schemas.LANDING), 2)
+        handler(feed, 3)
+        handler(none, 4)
+        tags = meta_stream.clean_tag_table(spark, out).collect()
+        assert {(r.appid, r.tag, r.user_count) for r in tags} == want and len(tags) == len(want)
+        assert {(r.appid, r.negative) for r in meta_stream.clean_stats_table(spark, out).collect()} == {(1, 8), (2, 5)}
+
+
+def test_clean_streams_equal_the_cleaned_rebuild(spark, odd):
+    out = tempfile.mkdtemp(prefix="run-clean-")
+    stats, store = read_table(spark, odd, "stats_feed"), read_table(spark, odd, "store_feed")
+    for name, feed in (("stats", stats), ("store", store)):
+        for land in land_in_parts(feed, f"{out}/{name}", 2):
+            land()
+    landings = (f"{out}/stats", None), (f"{out}/store", None)
+    meta_stream.run_clean_streams(spark, *landings, f"{out}/tables", max_files_per_trigger=1)
+    meta_stream.run_clean_streams(spark, *landings, f"{out}/tables")
+    base = {n: read_table(spark, odd, n).limit(0) for n in ("game_stats", "store_listings")}
+    got = meta_stream.clean_stats_table(spark, f"{out}/tables")
+    want = clean_game_stats(backfill.rebuild_stats(base["game_stats"], stats)).select(*got.columns)
+    assert rows_of_spark(got) == rows_of_spark(want), diff(rows_of_spark(got), rows_of_spark(want))
+    got = meta_stream.clean_store_table(spark, f"{out}/tables").drop("_load_id", "_row_id")
+    rebuilt = with_lineage(backfill.rebuild_store(base["store_listings"], store), "store_listings", None)
+    want = clean_listings(rebuilt).select(*got.columns)
+    assert rows_of_spark(got) == rows_of_spark(want), diff(rows_of_spark(got), rows_of_spark(want))
+
+
+def test_merge_leaves_other_buckets_alone(spark):
+    path = tempfile.mkdtemp(prefix="run-buckets-")
+    kind, keep = "k bigint, date_added int, body string", newest_wins(["k"])
+
+    def merge(rows, run):
+        return merge_into_buckets(spark.createDataFrame(rows, kind), f"{path}/t", kind, ["k"], keep, run, buckets=8)
+
+    def files():
+        return {os.path.join(d, f) for d, _, fs in os.walk(f"{path}/t") for f in fs if f.endswith(".parquet")}
+    merge([(k, 1, "a") for k in range(100)], "one")
+    before = files()
+    assert len(merge([(5, 2, "b"), (6, 0, "c")], "two")) <= 2
+    assert len(before - files()) <= 2 and len(files()) == len(before)
+    assert merge([(5, 3, "x")], "two")          # a repeated merge gives what it gave before
+    rows = {r.k: r.body for r in read_buckets(spark, f"{path}/t", kind).collect()}
+    assert len(rows) == 100 and rows[5] == "b" and rows[6] == "a"
