@@ -3,7 +3,7 @@
 Models are produced in dependency order. Staging models are published as
 temporary views; core tables and marts are written in full below
 ``out_dir``, except the incremental ones, which append only unseen rows to
-their stored table.
+their stored table. Building again below the same folder extends those.
 """
 
 from __future__ import annotations
@@ -29,44 +29,46 @@ def append_incremental(spark: SparkSession, batch: DataFrame, path: str,
     return spark.read.schema(batch.schema).parquet(path)
 
 
-def run_build_marts(spark: SparkSession, chart_history: DataFrame, game_stats: DataFrame,
-                    store_listings: DataFrame, out_dir: str, preview: bool = False) -> DataFrame:
-    """Produce all models; returns (model, kind, rows) per model."""
-    built: list[tuple[str, str, DataFrame]] = []
+def update_incremental(spark: SparkSession, staged_rows: DataFrame, tags: DataFrame,
+                       out_dir: str) -> dict[str, DataFrame]:
+    """Bring the genre, category, add-on and tag history tables up to date, side by side."""
+    batches = {"game_genres": (marts.game_genres(staged_rows), ["appid", "category"]),
+               "game_categories": (marts.game_categories(staged_rows), ["appid", "category"]),
+               "game_dlc": (marts.game_dlc(staged_rows), ["appid", "dlc"]),
+               "tag_history": (marts.tag_history_rows(tags), ["appid", "tag", "user_count"])}
+    tables = run_all(*[(lambda n=name, b=batch, k=keys: append_incremental(spark, b, f"{out_dir}/{n}", k))
+                       for name, (batch, keys) in batches.items()])
+    return dict(zip(batches, tables))
+
+
+def build_models(spark: SparkSession, chart_history: DataFrame, clean_stats: DataFrame, tags: DataFrame,
+                 clean_store: DataFrame, out_dir: str) -> dict[str, tuple[str, DataFrame]]:
+    """Produce all models from the chart and the clean tables; returns name -> (kind, rows).
+
+    ``clean_store`` holds clean listings with their raw lists.
+    """
+    built: dict[str, tuple[str, DataFrame]] = {}
 
     def publish(df: DataFrame, name: str, kind: str) -> DataFrame:
         stored = materialize(df, name, kind, out_dir)
-        built.append((name, kind, stored))
+        built[name] = kind, stored
         return stored
 
     stg_chart = publish(staging.stage_chart(chart_history), "stg_chart", "view")
-    stg_stats = publish(staging.stage_game_stats(game_stats), "stg_stats", "view")
+    stg_stats = publish(staging.stage_clean_stats(clean_stats), "stg_stats", "view")
     # Staged listings feed five models: store them once.
-    staged_rows = write_table(staging.staged_listing_rows(store_listings),
-                              f"{out_dir}/staged_listings")
+    staged_rows = write_table(staging.stage_clean_listings(clean_store), f"{out_dir}/staged_listings")
     stg_store = publish(staged_rows.select(*staging.STAGE_STORE_COLUMNS), "stg_store", "view")
-    children = staging.stage_child_lists(store_listings)
+    children = staging.stage_child_lists(clean_store)
     for name in staging.LIST_COLUMNS:
         publish(children.filter(children.list_name == name), f"stg_{name}", "view")
-    if preview:
-        publish(staging.staging_preview(chart_history, game_stats, store_listings), "stg_preview",
-                "view")
 
     # Core tables do not depend on each other: build them side by side.
-    _, genres, categories, dlc, history = run_all(
+    _, incremental = run_all(
         lambda: publish(marts.rankings(stg_chart, stg_stats), "rankings", "table"),
-        lambda: append_incremental(spark, marts.game_genres(staged_rows),
-                                   f"{out_dir}/game_genres", ["appid", "category"]),
-        lambda: append_incremental(spark, marts.game_categories(staged_rows),
-                                   f"{out_dir}/game_categories", ["appid", "category"]),
-        lambda: append_incremental(spark, marts.game_dlc(staged_rows), f"{out_dir}/game_dlc",
-                                   ["appid", "dlc"]),
-        lambda: append_incremental(spark, marts.tag_history_rows(game_tags(game_stats)),
-                                   f"{out_dir}/tag_history", ["appid", "tag", "user_count"]),
-        max_workers=5)
-    built.extend([("game_genres", "incremental", genres),
-                  ("game_categories", "incremental", categories),
-                  ("game_dlc", "incremental", dlc), ("tag_history", "incremental", history)])
+        lambda: update_incremental(spark, staged_rows, tags, out_dir))
+    built.update({name: ("incremental", table) for name, table in incremental.items()})
+    history = incremental["tag_history"]
 
     tag_summary, platforms = run_all(
         lambda: publish(marts.tag_stats(history, stg_chart), "tag_stats", "table"),
@@ -75,14 +77,24 @@ def run_build_marts(spark: SparkSession, chart_history: DataFrame, game_stats: D
     run_all(
         lambda: publish(marts.dashboard_summary(tag_summary, platforms), "dashboard_summary",
                         "table"),
-        lambda: publish(marts.games_overview(staged_rows, developers, genres, categories, history,
-                                             clean_game_stats(game_stats)), "games_overview",
-                        "table"))
+        lambda: publish(marts.games_overview(staged_rows, developers, incremental["game_genres"],
+                                             incremental["game_categories"], history, clean_stats),
+                        "games_overview", "table"))
 
-    checks = write_table(reports.quality_checks(chart_history, store_listings),
-                         f"{out_dir}/quality_checks")
+    checks = write_table(reports.quality_checks(chart_history, clean_store), f"{out_dir}/quality_checks")
     warn_failures(checks)
-    built.sort(key=lambda model: model[0])
-    counts = run_all(*[(lambda df=df: df.count()) for _, _, df in built])
-    rows = [(name, kind, n) for (name, kind, _), n in zip(built, counts)]
+    return built
+
+
+def run_build_marts(spark: SparkSession, chart_history: DataFrame, game_stats: DataFrame,
+                    store_listings: DataFrame, out_dir: str, preview: bool = False) -> DataFrame:
+    """Produce all models from the stored tables; returns (model, kind, rows) per model."""
+    built = build_models(spark, chart_history, clean_game_stats(game_stats), game_tags(game_stats),
+                         staging.clean_listings_with_lists(store_listings), out_dir)
+    if preview:
+        rows = staging.staging_preview(chart_history, game_stats, store_listings)
+        built["stg_preview"] = "view", materialize(rows, "stg_preview", "view", out_dir)
+    names = sorted(built)
+    counts = run_all(*[(lambda df=built[name][1]: df.count()) for name in names])
+    rows = [(name, built[name][0], n) for name, n in zip(names, counts)]
     return spark.createDataFrame(rows, "model string, kind string, rows bigint")

@@ -25,28 +25,58 @@ def stage_chart(history: DataFrame) -> DataFrame:
     return best_chart_rows(history, F.col("_row_id").asc_nulls_last()).select(*STAGE_CHART_COLUMNS)
 
 
-def stage_game_stats(stats: DataFrame) -> DataFrame:
+def stage_clean_stats(clean: DataFrame) -> DataFrame:
     """Clean statistics, one row per game and fetch time, without the user count."""
-    clean = clean_game_stats(stats)
     order = schema_order(clean, exclude=("appid", "date_added"))
     staged = first_per_key(clean, ["appid", "date_added"], order, rank_column="rn")
     return staged.drop("ccu")
 
 
-def staged_listing_rows(store: DataFrame) -> DataFrame:
-    """Clean listings kept by the staging dedupe, with the raw lists carried along.
+def stage_game_stats(stats: DataFrame) -> DataFrame:
+    """Stored statistics, cleaned and staged."""
+    return stage_clean_stats(clean_game_stats(stats))
+
+
+# Largest number of repeated (game, fetch time) pairs that is broadcast.
+REPEATED_LIMIT = 100_000
+
 
-    Core tables that explode a listing's lists use this directly, so they need
-    no join back from child rows to the staged parent.
+def stage_clean_listings(clean: DataFrame) -> DataFrame:
+    """Clean listings, one row per game and fetch time, with the raw lists carried along.
+
+    ``clean`` also holds the list columns (see ``clean_listings_with_lists``). Core tables
+    that explode a listing's lists use this directly, so they need no join back from
+    child rows to the staged parent.
+
+    Which game and fetch time repeat is found from these two columns alone. Only rows
+    of such pairs are ordered by all their columns; all others, with their long texts,
+    are not shuffled, and columns that a caller doesn't use are not even read.
     """
-    # Listings are keyed by game: partitioning by appid once satisfies both the
-    # per-(appid, day) dedupe and every later join on appid, so the wide rows
-    # (descriptions included) cross the network a single time.
-    clean = clean_listings(store.repartition("appid"), *[f"{c}" for c in LIST_COLUMNS])
-    clean = clean.select(*CLEAN_LISTING_COLUMNS, *[F.col(c).alias(f"_list_{c}") for c in LIST_COLUMNS])
-    order = [F.col(c).asc_nulls_last() for c in CLEAN_LISTING_COLUMNS
-             if c not in ("appid", "date_added")]
-    return first_per_key(clean, ["appid", "date_added"], order, rank_column="rn")
+    keys = ["appid", "date_added"]
+    rows = clean.select(*CLEAN_LISTING_COLUMNS, *[F.col(c).alias(f"_list_{c}") for c in LIST_COLUMNS])
+    order = [F.col(c).asc_nulls_last() for c in CLEAN_LISTING_COLUMNS if c not in keys]
+    repeated = clean.groupBy(*keys).agg(F.count("*").alias("_rows")).filter("_rows > 1").select(
+        *[F.col(k).alias(f"_{k}") for k in keys])
+    count = repeated.limit(REPEATED_LIMIT + 1).count()
+    if count > REPEATED_LIMIT:
+        return first_per_key(rows, keys, order, rank_column="rn")
+    once = F.lit(1).cast("bigint").alias("rn")
+    if not count:
+        return rows.select("*", once)
+    repeated = F.broadcast(repeated)
+    same = F.col("appid").eqNullSafe(F.col("_appid")) & F.col("date_added").eqNullSafe(F.col("_date_added"))
+    return rows.join(repeated, same, "left_anti").select("*", once).unionByName(
+        first_per_key(rows.join(repeated, same, "left_semi"), keys, order, rank_column="rn"))
+
+
+def clean_listings_with_lists(store: DataFrame) -> DataFrame:
+    """Clean listings next to their five raw lists."""
+    return clean_listings(store, *LIST_COLUMNS)
+
+
+def staged_listing_rows(store: DataFrame) -> DataFrame:
+    """Stored listings, cleaned and staged, with their raw lists."""
+    return stage_clean_listings(clean_listings_with_lists(store))
 
 
 STAGE_STORE_COLUMNS = [c for c in CLEAN_LISTING_COLUMNS if c != "_load_id"] + ["rn"]

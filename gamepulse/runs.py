@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 from gamepulse import schemas
 from gamepulse.jobs import backfill
 from gamepulse.jobs.clean import run_clean
+from gamepulse.jobs.cycle import run_catch_up, run_daily_cycle
 from gamepulse.jobs.ingest import (CHILD_TABLE_COLUMNS, LINEAGE, append_chart, new_load_id,
                                    run_daily_ingest, stats_batch, store_batch, store_children,
                                    with_lineage)
-from gamepulse.jobs.marts import append_incremental, run_build_marts
+from gamepulse.jobs.marts import append_incremental, run_build_marts, update_incremental
 from gamepulse.operators import refresh
 from gamepulse.operators.partitions import spread
 from gamepulse.operators.quality import warn_failures
@@ -439,6 +440,32 @@ def build_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_build_marts(spark, *[_t(spark, tables_dir, n) for n in STATE], out)
 
 
+def daily_cycle(spark: SparkSession, tables_dir: str, as_of: datetime | None = None) -> DataFrame:
+    out = run_dir(spark, "daily_cycle")
+    models = run_daily_cycle({n: _t(spark, tables_dir, n) for n in FEEDS}, {n: _t(spark, tables_dir, n) for n in STATE},
+                             out, run_time(spark, as_of), FRESHNESS_DAYS)
+    return models["dashboard_summary"][1]
+
+
+def ingest_catch_up(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = run_dir(spark, "ingest_catch_up")
+    return run_catch_up({n: _t(spark, tables_dir, n) for n in FEEDS}, {n: _t(spark, tables_dir, n) for n in STATE},
+                        out, FRESHNESS_DAYS).report
+
+
+def marts_next_run(spark: SparkSession, tables_dir: str, as_of: datetime | None = None) -> DataFrame:
+    out = run_dir(spark, "marts_next_run")
+    update_incremental(spark, _staged_rows(spark, tables_dir), game_tags(spark, tables_dir), out)
+    listings = with_lineage(store_upsert(spark, tables_dir, as_of), "store_listings", None)
+    tables = update_incremental(spark, staging.staged_listing_rows(listings), tag_upsert(spark, tables_dir, as_of), out)
+    values = {"game_genres": "category", "game_categories": "category", "game_dlc": "dlc", "tag_history": "tag"}
+    parts = [tables[name].select(
+        F.lit(name).alias("table_name"), "appid", F.col(value).alias("value"),
+        F.col("user_count") if name == "tag_history" else F.lit(None).cast("bigint").alias("user_count"))
+        for name, value in values.items()]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])
+
+
 def chart_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "chart_backfill")
     table = backfill.rebuild_chart(_t(spark, tables_dir, "chart_history"),

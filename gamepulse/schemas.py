@@ -49,6 +49,10 @@ CLEAN_LISTINGS = (
     "achievements_number bigint, release_date timestamp_ntz, _load_id string, _row_id string, reviews string, "
     "controller_support bigint, english boolean, release_date_year bigint, "
     "release_date_month bigint, release_date_day bigint")
+# The five lists of a listing, as clean listings carry them.
+LISTS = ("genres array<struct<id:string,description:string>>, "
+         "categories array<struct<id:string,description:string>>, "
+         "developers array<string>, publishers array<string>, dlc array<bigint>")
 
 TABLES = {
     "chart_feed": LANDING,

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamepulse.operators.dedupe import first_per_key
+from gamepulse.operators.upsert import upsert
 from gamepulse.sinks.tables import read_if_exists
 
 BUCKET = "bucket"
@@ -46,6 +47,11 @@ def newest_wins(keys: Sequence[str], time_col: str = "date_added", tiebreak: str
     return merge
 
 
+def batch_wins(keys: Sequence[str]) -> Merge:
+    """A merge that replaces stored rows whose key is in the batch, which holds each key once."""
+    return lambda stored, batch: upsert(stored, batch, keys)
+
+
 def merge_into_buckets(batch: DataFrame, path: str, schema: str, keys: Sequence[str], merge: Merge,
                        run: str, buckets: int = BUCKETS) -> list[int]:
     """Merge a batch into the table at ``path``; returns the buckets it rewrote.
@@ -53,7 +59,8 @@ def merge_into_buckets(batch: DataFrame, path: str, schema: str, keys: Sequence[
     ``merge(stored, batch)`` sees the stored rows of the batch's buckets only. ``run``
     names this merge. Its result is stored next to the table before the buckets are
     replaced; when a merge of the same name is repeated after a failure, that stored
-    result is used, so a half-replaced table can't lose rows.
+    result is used, so a half-replaced table can't lose rows. Stored results of older
+    merges are no longer needed and may be deleted.
     """
     spark = batch.sparkSession
     pending = f"{path}.merges/{run}"
