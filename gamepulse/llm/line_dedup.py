@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gamepulse.session import run_dir
@@ -27,11 +27,30 @@ LINE = ["doc", "line"]
 PARITY = ["parity_0", "parity_1"]
 
 
-def line_words(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(doc, line, words): every line of every text, numbered from 0."""
-    lines = docs.filter(F.col(id_col).isNotNull()).select(
-        F.col(id_col).cast("long").alias("doc"), F.posexplode(F.split(text_col, "\n")).alias("line", "content"))
-    return lines.select(*LINE, F.array_remove(F.split("content", SPACE), "").alias("words"))
+def numbered_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(doc, first_line, text, row): where the line numbers of each text start, and its other columns.
+
+    They start at 0. Rows that repeat an id follow each other in the order of their
+    texts, 2^32 line numbers apart, so that every line of the table has a place of its own.
+    """
+    rows = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"),
+                       F.struct(*[c for c in docs.columns if c != text_col]).alias("row"))
+    repeated = docs.select(F.col(id_col).cast("long").alias("doc")).groupBy("doc").count()
+    repeated = repeated.filter("doc is not null and count > 1").select("doc")
+    first = F.lit(0).cast("long").alias("first_line")
+    if repeated.isEmpty():
+        return rows.select("*", first)
+    place = F.row_number().over(Window.partitionBy("doc").orderBy("text")) - 1
+    return rows.join(repeated, "doc", "left_anti").select("*", first).unionByName(
+        rows.join(repeated, "doc", "left_semi").select("*", F.shiftleft(place.cast("long"), 32).alias("first_line")))
+
+
+def line_words(texts: DataFrame) -> DataFrame:
+    """(doc, line, words): every line of every text."""
+    lines = texts.filter("doc is not null").select(
+        "doc", "first_line", F.posexplode(F.split("text", "\n")).alias("place", "content"))
+    return lines.select("doc", (F.col("first_line") + F.col("place")).alias("line"),
+                        F.array_remove(F.split("content", SPACE), "").alias("words"))
 
 
 def _token_hashes(rarity: Column) -> Column:
@@ -47,7 +66,8 @@ def token_rarity(lines: DataFrame) -> Column:
     """An array of word frequency levels (0 to 63), one per hash counter.
 
     All words are counted, in a fixed number of counters, so what reaches the
-    driver does not grow with the corpus.
+    driver does not grow with the corpus. The array is a literal of some size, and
+    every text of a plan repeats it: use it in plans of few steps.
     """
     words = lines.select(F.explode("words").alias("word"))
     counts = words.groupBy(F.pmod(F.xxhash64("word"), F.lit(COUNTERS)).alias("counter")).count().collect()
@@ -94,13 +114,13 @@ def _possible(a: str, b: str, percent: int) -> Column:
     return least & reach & differ
 
 
-def similar_pairs(pairs: DataFrame, docs: DataFrame, rarity: Column, id_col: str, text_col: str,
-                  percent: int) -> DataFrame:
+def similar_pairs(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs of lines whose Jaccard similarity reaches ``percent``."""
     ends = pairs.select(*LINE).unionByName(pairs.select(F.col("first_doc").alias("doc"),
                                                         F.col("first_line").alias("line"))).distinct()
-    texts = docs.join(ends.select(F.col("doc").alias(id_col)).distinct(), id_col, "left_semi")
-    tokens = line_tokens(line_words(texts, id_col, text_col).join(ends, LINE, "left_semi"), rarity)
+    texts = texts.join(ends.select("doc").distinct(), "doc", "left_semi")
+    words = F.array_distinct(F.transform("words", lambda word: F.xxhash64(word)))
+    tokens = line_words(texts).join(ends, LINE, "left_semi").select(*LINE, words.alias("tokens"))
     other = tokens.select(F.col("doc").alias("first_doc"), F.col("line").alias("first_line"),
                           F.col("tokens").alias("first_tokens"))
     both = pairs.join(tokens, LINE).join(other, ["first_doc", "first_line"])
@@ -112,15 +132,16 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, rarity: Column, id_col: str
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
     """(doc, line, first_doc, first_line): lines to remove, each with an earlier similar line.
 
-    Lines are ordered by document id and line number. A line is returned exactly
-    when some earlier line, removed or not, has a Jaccard similarity of ``percent``
-    or more with it. Lines without a word are left alone, and so are NULL texts and
-    rows without an id.
+    Lines are ordered by document id and line number; rows that repeat an id are placed
+    as ``numbered_texts`` says. A line is returned exactly when some earlier line,
+    removed or not, has a Jaccard similarity of ``percent`` or more with it. Lines
+    without a word are left alone, and so are NULL texts and rows without an id.
     """
     out = run_dir(docs.sparkSession, "repeated_lines")
-    lines = line_words(docs, id_col, text_col)
+    texts = numbered_texts(docs.select(id_col, text_col), id_col, text_col).drop("row")
+    lines = line_words(texts)
     rarity = token_rarity(lines)
-    similar = partial(similar_pairs, docs=docs, rarity=rarity, id_col=id_col, text_col=text_col, percent=percent)
+    similar = partial(similar_pairs, texts=texts, percent=percent)
     firsts = [F.col("head.doc").alias("first_doc"), F.col("head.line").alias("first_line")]
     later = "(doc, line) > (head.doc, head.line)"
 
@@ -161,15 +182,18 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
                            percent: int = 80) -> DataFrame:
     """``docs`` with repeated lines cut from their texts, and n_lines and n_removed added.
 
-    The kept lines stay as they are, in order. Columns of those names are replaced.
+    The kept lines stay as they are, in order. Columns of those names are replaced. Of
+    rows that repeat both id and text, one keeps its lines.
     """
-    removed = repeated_lines(docs, id_col, text_col, percent).groupBy(F.col("doc").alias("_doc")).agg(
-        F.collect_set("line").alias("_removed"))
-    docs = docs.drop("n_lines", "n_removed")
-    joined = docs.join(removed, F.col(id_col) == F.col("_doc"), "left")
-    lines = F.split(text_col, "\n")
-    kept = F.array_join(F.filter(lines, lambda x, i: ~F.array_contains("_removed", i)), "\n")
-    return joined.select(*[F.when(F.col("_doc").isNull(), F.col(c)).otherwise(kept).alias(c) if c == text_col
-                           else F.col(c) for c in docs.columns],
+    place = F.shiftright("line", 32)
+    removed = repeated_lines(docs, id_col, text_col, percent).groupBy(
+        "doc", F.shiftleft(place, 32).alias("first_line")).agg(
+        F.collect_set(F.col("line").bitwiseAND(F.lit((1 << 32) - 1)).cast("int")).alias("removed"))
+    joined = numbered_texts(docs, id_col, text_col).join(removed, ["doc", "first_line"], "left")
+    lines = F.split("text", "\n")
+    kept = F.array_join(F.filter(lines, lambda x, i: ~F.array_contains("removed", i)), "\n")
+    text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(kept)
+    return joined.select(*[text.alias(c) if c == text_col else F.col("row")[c].alias(c)
+                           for c in docs.columns if c not in ("n_lines", "n_removed")],
                          F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"),
-                         F.coalesce(F.size("_removed"), F.lit(0)).alias("n_removed"))
+                         F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"))

@@ -41,7 +41,8 @@ from gamepulse.sinks.tables import write_table
 BAND_RATIO = 1.4
 BAND_BITS = 6
 EXACT_BIT = 1 << BAND_BITS
-BLOCK_SETS = 256
+EMPTY_COST = 500
+BLOCK_SETS = 512
 BLOCK = ["head", "block_a", "block_b"]
 ID_SLOTS = 1 << 24
 BITMAP_BITS = 8 * 4096  # of one bitmap that Spark's bitmap functions build
@@ -89,11 +90,23 @@ class Allocation:
     spare: int
 
 
+def excess_empty(count: int, held: float, spare: int) -> float:
+    """Expected number of empty segments beyond ``spare``, of ``count`` with ``held`` tokens on average."""
+    empty = math.exp(-held)
+    mean, deviation = count * empty, math.sqrt(count * empty * (1 - empty))
+    if count <= 200:
+        return sum((x - spare) * math.comb(count, x) * empty ** x * (1 - empty) ** (count - x)
+                   for x in range(spare + 1, count + 1))
+    z = (spare - mean) / deviation
+    return deviation * (math.exp(-z * z / 2) / math.sqrt(2 * math.pi) - z * math.erfc(z / math.sqrt(2)) / 2)
+
+
 def allocate(low: int, high: int, percent: int) -> Allocation:
     """The cheapest segments for smaller sets of ``low`` to ``high`` tokens.
 
-    The cost is the number of signatures plus the expected number of segments
-    with so few tokens that unrelated sets share them.
+    The cost is the number of signatures, plus a high price for those of empty segments:
+    every set of the band with such a segment shares them. Spare segments let a set leave
+    out that many; a segment with deletions is as good as empty when it holds one token.
     """
     differ = high * (100 - percent) // percent
     if differ == 0:
@@ -102,13 +115,14 @@ def allocate(low: int, high: int, percent: int) -> Allocation:
     enough = (differ + 2) // 2
     for deletion in sorted({*range(min(8, enough)), enough}):
         rest = max(0, differ + 1 - 2 * deletion)
-        spare = 1 + (differ + 1) // 8 if rest else 0
-        exact = rest + spare
-        held = low / (exact + deletion)
-        few = math.exp(-held) * (1 + held)
-        cost = exact * (1 + 4 * few) + deletion * (1 + held + 4 * few * held / 2)
-        if cost < best_cost:
-            best, best_cost = Allocation(exact, deletion, spare), cost
+        for spare in sorted({*range(9), *(differ * part // 16 for part in range(25))}) if rest else [0]:
+            exact = rest + spare
+            held = low / (exact + deletion)
+            few = math.exp(-held) * (1 + held)
+            cost = exact + deletion * (1 + held) + EMPTY_COST * (
+                excess_empty(exact, held, spare) + deletion * few if exact + deletion > 1 else 0)
+            if cost < best_cost:
+                best, best_cost = Allocation(exact, deletion, spare), cost
     return best
 
 
@@ -239,33 +253,40 @@ def possible_groups(groups: DataFrame, prints: DataFrame, percent: int) -> DataF
 
 
 def similar_labels(tokens: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set, the first set it is linked with through similar sets of the list."""
+    """For each set, the first set it is linked with through similar sets of the list.
+
+    Sets first gather around heads they resemble. Those around the most popular head
+    are connected already, so only the others are compared with all sets. A group of
+    near copies thus takes few comparisons, and no link is lost.
+    """
     count = len(tokens)
     sizes = np.array([len(t) for t in tokens])
-    common = np.zeros((count, count), dtype=np.float32)
-    value, column, often = np.unique(np.concatenate(tokens), return_inverse=True, return_counts=True)
-    row = np.repeat(np.arange(count), sizes)
-    keep = often[column] > 1
-    number = np.cumsum(often > 1) - 1
-    row, column = row[keep], number[column[keep]]
-    order = np.argsort(column, kind="stable")
-    row, column = row[order], column[order]
-    width = 8192
-    for start in range(0, int((often > 1).sum()), width):
-        a, b = np.searchsorted(column, (start, start + width))
-        held = np.zeros((count, min(width, int(column[b - 1]) + 1 - start)), dtype=np.float32)
-        held[row[a:b], column[a:b] - start] = 1
-        common += held @ held.T
-    shared = common.astype(np.int64)
-    linked = 100 * shared >= percent * (sizes[:, None] + sizes[None, :] - shared)
-    np.fill_diagonal(linked, True)
+    owner = np.repeat(np.arange(count), sizes)
+    flat = np.concatenate(tokens)
+    order = np.argsort(flat, kind="stable")
+    flat, owner = flat[order], owner[order]
     labels = np.arange(count)
-    while True:
-        lower = np.where(linked, labels[None, :], count).min(axis=1)
-        lower = lower[lower]
-        if (lower == labels).all():
-            return labels
-        labels = lower
+
+    def link(own: int) -> np.ndarray:
+        """Join a set with all that resemble it, and return those."""
+        start, end = (np.searchsorted(flat, tokens[own], side) for side in ("left", "right"))
+        lengths = end - start
+        at = np.repeat(end - np.cumsum(lengths), lengths) + np.arange(lengths.sum())
+        shared = np.bincount(owner[at], minlength=count)
+        near = np.flatnonzero(100 * shared >= percent * (sizes + sizes[own] - shared))
+        joined = np.isin(labels, labels[near])
+        labels[joined] = labels[joined].min()
+        return near
+
+    head = np.full(count, -1)
+    for own in range(count):
+        if head[own] < 0:
+            near = link(own)
+            head[near[head[near] < 0]] = own
+    popular = np.bincount(head).argmax()
+    for own in np.flatnonzero((head != popular) & (head != np.arange(count))):
+        link(own)
+    return labels
 
 
 def _slot(id_col: str) -> Column:

@@ -70,3 +70,13 @@ def test_a_removed_line_still_counts_for_later_ones(spark):
     chain = [" ".join(words[:n]) for n in (20, 17, 14)]
     others = [" ".join(words[14:] + [f"{x}{i}" for x in "abcdef"]) for i in range(12)]
     assert check_removed(documents(spark, chain + others)) == 2
+
+
+def test_rows_that_share_an_id_keep_their_own_lines(spark):
+    repeat, own = "one two three four five", "a line that no other text has"
+    rows = [(1, f"{repeat}\nb", 1), (1, f"zero\n{own}", 2), (2, f"{repeat}\n{own} today", 3), (2, "x y", 4), (2, "x y", 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _doc int").selectExpr("*", "'y' as removed", "2 as row")
+    found = without_repeated_lines(docs).collect()
+    assert {r._doc: r.text for r in found if r._doc < 4} == {1: f"{repeat}\nb", 2: f"zero\n{own}", 3: ""}
+    assert sorted(r.text for r in found if r._doc > 3) == ["", "x y"]
+    assert {(r.removed, r.row) for r in found} == {("y", 2)}
