@@ -6,7 +6,7 @@ written as Parquet and read again, so each one starts from stored rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamepulse.llm import byte_bpe, decontaminate, line_dedup, ngram_join, queries, toxicity
@@ -14,27 +14,41 @@ from gamepulse.session import run_dir
 from gamepulse.sinks.tables import write_table
 
 
-def _with_text(docs: DataFrame, text, columns: list[str]) -> DataFrame:
-    """``docs`` with a new text, and n_chars to match where the table has it."""
-    docs = docs.withColumn("text", text)
-    if "n_chars" in columns:
-        kind = docs.schema["n_chars"].dataType
-        docs = docs.withColumn("n_chars", F.coalesce(F.length("text").cast(kind), F.col("n_chars")))
-    return docs.select(*columns)
+def _packed(docs: DataFrame) -> DataFrame:
+    """(doc_id, text, row): the other columns out of the operators' way, whatever their names."""
+    others = F.struct(*[c for c in docs.columns if c != "text"])
+    return docs.select("doc_id", "text", F.struct(F.length("text").alias("length"), others.alias("columns")).alias("row"))
+
+
+def _unpacked(rows: DataFrame, docs: DataFrame, text: Column | None = None) -> DataFrame:
+    """The columns of ``docs`` again, with a new text if given, and n_chars to match."""
+    def column(name: str) -> Column:
+        if name == "text":
+            return F.col("text") if text is None else text
+        value = F.col("row.columns")[name]
+        if name == "n_chars" and text is not None:
+            value = F.coalesce(F.length(text).cast(docs.schema[name].dataType), value)
+        return value
+    return rows.select(*[column(name).alias(name) for name in docs.columns])
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the toxicity model scores below one half; NULL texts stay."""
     labels = queries.read(spark, tables_dir, "labels").filter(~queries.held_out())
-    scored = toxicity.score_documents(docs, toxicity.train(docs, labels))
-    return scored.filter("toxicity < 0.5").select(*docs.columns)
+    packed = _packed(docs)
+    scored = toxicity.score_documents(packed, toxicity.train(packed, labels))
+    return _unpacked(scored.filter("toxicity < 0.5"), docs)
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without lines that resemble earlier ones; those left without a word go."""
-    cut = line_dedup.without_repeated_lines(docs)
-    kept = cut.filter((F.col("n_removed") == 0) | F.col("text").rlike("[^ \\t-\\r]"))
-    return _with_text(kept, F.col("text"), docs.columns)
+    """Documents without lines that resemble earlier ones.
+
+    A document that keeps less than a fifth of its text, or no word, was a copy of
+    earlier ones: it goes as a whole, so that no scraps of copies stay behind.
+    """
+    cut = line_dedup.without_repeated_lines(_packed(docs))
+    worth = F.col("text").rlike("[^ \\t-\\r]") & (5 * F.length("text") >= F.col("row.length"))
+    return _unpacked(cut.filter((F.col("n_removed") == 0) | worth), docs, F.col("text"))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -53,10 +67,10 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents with less than a twentieth of benchmark passages, and those passages cut out."""
-    scanned = decontaminate.scan_documents(docs, queries.read(spark, tables_dir, "benchmark"))
+    scanned = decontaminate.scan_documents(_packed(docs), queries.read(spark, tables_dir, "benchmark"))
     kept = scanned.filter("not benchmark_scan.contaminated")
     cleaned = F.when(F.col("benchmark_scan.n_hit") > 0, F.col("benchmark_scan.cleaned")).otherwise(F.col("text"))
-    return _with_text(kept, cleaned, docs.columns)
+    return _unpacked(kept, docs, cleaned)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
