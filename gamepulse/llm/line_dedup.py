@@ -104,13 +104,14 @@ def _possible(a: str, b: str, percent: int) -> Column:
     """Length, positional and parity filters for two lines that share a token.
 
     Each token flips one of 128 bits, so lines differ in at least as many tokens as
-    their bits do.
+    their bits do. A negative size marks a line that takes part as ``a`` only.
     """
-    least = F.expr(f"least({a}size, {b}size) * 100 >= greatest({a}size, {b}size) * {percent}")
-    reach = F.expr(f"(least({a}place, {b}place) + least({a}size - {a}place, {b}size - {b}place)) * {100 + percent}"
-                   f" >= ({a}size + {b}size) * {percent}")
+    sizes = f"(abs({a}size) + abs({b}size))"
+    least = F.expr(f"least(abs({a}size), {b}size) * 100 >= greatest(abs({a}size), abs({b}size)) * {percent}")
+    reach = F.expr(f"(least({a}place, {b}place) + least(abs({a}size) - {a}place, abs({b}size) - {b}place))"
+                   f" * {100 + percent} >= {sizes} * {percent}")
     differ = F.expr(f"({' + '.join(f'bit_count({a}{p} ^ {b}{p})' for p in PARITY)}) * {100 + percent}"
-                    f" <= ({a}size + {b}size) * {100 - percent}")
+                    f" <= {sizes} * {100 - percent}")
     return least & reach & differ
 
 
@@ -159,7 +160,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         heads = rows.groupBy("token").agg(F.min(F.struct(*LINE, "size", "place", *PARITY)).alias("head"),
                                           F.count("*").alias("holders")).filter("holders > 1")
         heads = write_table(heads, f"{out}/heads-{len(found)}")
-        pairs = rows.join(heads, "token").filter(F.expr(later) & _possible("", "head.", percent))
+        pairs = rows.join(heads, "token").filter(F.expr(later) & _possible("head.", "", percent))
         pairs = write_table(pairs.select(*LINE, *firsts).distinct(), f"{out}/pairs-{len(found)}")
         found.append(write_table(similar(pairs).dropDuplicates(LINE), f"{out}/removed-{len(found)}"))
         left = left.join(found[-1], LINE, "left_anti")
@@ -169,8 +170,12 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             break
         rows = prefix_rows(left).join(large, "token").filter(later).drop("head", "holders")
 
-    left, rows = prefix_rows(left), prefix_rows(sets)
-    pairs = left.alias("b").join(rows.alias("a"), F.expr("a.token = b.token and (a.doc, a.line) < (b.doc, b.line)")
+    # Both sides of the last join are the same rows, so they are shuffled once: lines with a
+    # match are told by their negative size instead of being left out of one side.
+    matched = reduce(DataFrame.unionByName, found[1:]).select(*LINE, F.lit(True).alias("matched"))
+    size = F.when(F.col("matched"), -F.col("size")).otherwise(F.col("size"))
+    rows = prefix_rows(sets.join(matched, LINE, "left").withColumn("size", size))
+    pairs = rows.alias("b").join(rows.alias("a"), F.expr("a.token = b.token and (a.doc, a.line) < (b.doc, b.line)")
                                  & _possible("a.", "b.", percent))
     pairs = pairs.select("b.doc", "b.line", F.col("a.doc").alias("first_doc"), F.col("a.line").alias("first_line"))
     pairs = write_table(pairs.distinct(), f"{out}/pairs")
