@@ -179,8 +179,8 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                                  & _possible("a.", "b.", percent))
     pairs = pairs.select("b.doc", "b.line", F.col("a.doc").alias("first_doc"), F.col("a.line").alias("first_line"))
     pairs = write_table(pairs.distinct(), f"{out}/pairs")
-    found.append(similar(pairs))
-    return reduce(DataFrame.unionByName, found).dropDuplicates(LINE)
+    found.append(write_table(similar(pairs).dropDuplicates(LINE), f"{out}/removed"))
+    return write_table(reduce(DataFrame.unionByName, found).dropDuplicates(LINE), f"{out}/all")
 
 
 def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
