@@ -33,7 +33,7 @@ LIMITS = (
     Limit("n_words", low=10),
     Limit("word_chars", "n_words", low=2, high=20),
     Limit("n_symbols", "n_words", high=0.1),
-    Limit("n_stop_words", low=1),
+    Limit("n_stop_words", "n_words", low=0.02),
     Limit("n_dup_lines", "n_lines", high=0.3),
     Limit("n_shouted", "n_words", high=0.3),
 )
@@ -94,7 +94,7 @@ def rate_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.regexp_count("text", F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        F.size(F.array_intersect(F.split(F.lower("text"), SPACE), F.lit(STOP_WORDS))).cast("long")
+        F.size(F.filter(F.split(F.lower("text"), SPACE), lambda w: w.isin(STOP_WORDS))).cast("long")
         .alias("n_stop_words"),
         F.regexp_count("text", F.lit("!!|\\?\\?")).cast("long").alias("n_shouted"))
     rated = _with_repeated_words(measured).drop("words")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,11 +25,15 @@ KINDS = ("assign", "access", "hex", "entropy")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 WINDOW = 20
 # Character classes with the least entropy, in bits per character, of a window that looks random.
-CLASSES = (("0123456789", 4.1), ("0123456789abcdef", 3.1), ("0123456789ABCDEF", 3.1), (None, 3.7))
-# Strings that look random and are not secrets: UUIDs, paths, and letters or digits joined by signs.
+CLASSES = (("0123456789", 2.9), ("0123456789abcdef", 3.1), ("0123456789ABCDEF", 3.1),
+           (string.ascii_letters, 3.7), (None, 3.7))
+# A word is in one case, with or without a capital, or a CamelCase name of words of three letters
+# or more and common short ones.
+_WORD = r"(?:[A-Z]++|[a-z]*+(?:[A-Z](?:[a-z]{2,}+|(?<=[BM])y|(?<=T)o|(?<=O)[fnr]|(?<=I)[dfns]|(?<=A)[st]))*+)"
+# Strings that look random and are not secrets: UUIDs, paths, and words or short numbers joined by signs.
 ALLOWED = re.compile(
     r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|/?+(?:[A-Za-z0-9_-]{1,15}+/){2,}+[A-Za-z0-9_-]{0,15}+"
-    r"|(?:[A-Za-z]*+[_=/+-])*+[A-Za-z]*+|[_=/+-]*+(?:[0-9]++[_=/+-]*+)*+")
+    rf"|(?:{_WORD}[_=/+-])*+{_WORD}|[_=/+-]*+(?:[0-9]{{1,12}}+[_=/+-]++)*+(?:[0-9]{{1,12}}+)?")
 
 _PLOGP = [0.0] + [k * math.log2(k) for k in range(1, WINDOW + 1)]
 

@@ -7,6 +7,7 @@ Expansion lengths allow decoding any range of a block without the rest.
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
 from collections.abc import Iterator
@@ -23,6 +24,9 @@ BLOCK_IDS = 1 << 20
 ROUND_RULES = 4096
 LEAST_PAIRS = 8
 COUNTERS = 1 << 20
+TEXT_BYTES = 1 << 20
+WORDS_KEPT = 300_000
+WORDS_AT_ONCE = 4096
 
 BLOCK_SCHEMA = ("part int, block int, rows int, doc_ids binary, doc_lengths binary, base int, rules binary, "
                 "rule_lengths binary, symbols binary")
@@ -107,9 +111,13 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, path: str, end_id: i
     """Write every document's ids, each closed by ``end_id``, as compressed blocks in id order.
 
     Documents are dealt into ranges of ids; a range is one part with blocks of about
-    a million ids. NULL and empty texts have only the end id.
+    a million ids. NULL and empty texts have only the end id. Rows that share an id
+    are all written, one after the other; rows without an id have no place in the
+    order and are left out.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark runs one task per core already; more threads would only cost memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -126,10 +134,10 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, path: str, end_id: i
             schema = pa.schema([(k, pa.int32() if isinstance(v, int) else pa.binary()) for k, v in row.items()])
             return pa.RecordBatch.from_pylist([row], schema=schema)
 
-        for batch in pieces(batches, "text"):
+        for batch in pieces(batches, "text", TEXT_BYTES):
             parts, ids = batch.column("part").to_pylist(), batch.column("id").to_pylist()
-            for part, doc, text in zip(parts, ids, texts(batch, "text")):
-                held.append((part, doc, np.append(words.encode(text), end_id)))
+            for part, doc, found in zip(parts, ids, words.encode(texts(batch, "text"))):
+                held.append((part, doc, np.append(found, np.uint32(end_id))))
                 count += len(held[-1][2])
                 if count >= BLOCK_IDS:
                     yield made()
@@ -154,15 +162,18 @@ class WordIds(dict):
         super().__init__()
         self.tokenizer = tokenizer
 
-    def encode(self, text: str) -> np.ndarray:
-        words = WORD.findall(text)
-        new = [w for w in set(words) if w not in self]
-        if len(self) + len(new) > 400_000:
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text; new words of all texts go to the tokenizer together."""
+        words = [WORD.findall(text) for text in texts]
+        new = list(set().union(*words).difference(self))
+        if len(self) + len(new) > WORDS_KEPT:
             self.clear()
-            new = list(set(words))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[word] = np.array(found.ids, dtype="<u4").tobytes()
-        return np.frombuffer(b"".join(map(self.__getitem__, words)), dtype="<u4")
+            new = list(set().union(*words))
+        for start in range(0, len(new), WORDS_AT_ONCE):
+            part = new[start:start + WORDS_AT_ONCE]
+            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                self[word] = np.array(found.ids, dtype="<u4").tobytes()
+        return [np.frombuffer(b"".join(map(self.__getitem__, own)), dtype="<u4") for own in words]
 
 
 def read_token_files(spark, path: str) -> DataFrame:
