@@ -315,19 +315,20 @@ FROM t JOIN c ON t.appid = c.appid GROUP BY t.tag, date_trunc('week', c.date_add
 
 
 def price_band(price):
-    """The band label of a price in dollars (10 and 30 fall in '10-30')."""
-    return (F.when(price == 0, F.lit("free")).when(price < 10, F.lit("under 10"))
+    """The band label of a price in dollars (10 and 30 fall in '10-30'; NULL is unknown)."""
+    return (F.when(price.isNull(), F.lit("unknown")).when(price == 0, F.lit("free")).when(price < 10, F.lit("under 10"))
             .when(price <= 30, F.lit("10-30")).otherwise(F.lit("over 30")))
 
 
-def genre_price_bands(genres: DataFrame, clean_stats: DataFrame) -> DataFrame:
+def genre_price_bands(genres: DataFrame, stats: DataFrame) -> DataFrame:
     """Per store genre and price band: games, and their mean positive review share.
 
     A game counts once per genre however often the genre is listed; the share of a
     game is positive / (positive + negative), and games without reviews have none.
+    ``stats`` holds stored statistics, where an unknown price is still NULL.
     """
     pairs = genres.select("appid", F.col("category").alias("genre")).distinct()
-    stats = clean_stats.select("appid", "price", "positive", "negative")
+    stats = stats.select("appid", (F.col("price") / 100).alias("price"), "positive", "negative")
     total = F.col("positive") + F.col("negative")
     joined = pairs.join(stats, "appid", "inner").select(
         "genre", price_band(F.col("price")).alias("price_band"),
@@ -339,9 +340,9 @@ def genre_price_bands(genres: DataFrame, clean_stats: DataFrame) -> DataFrame:
 # Reference SQL of the genre price bands.
 GENRE_PRICE_BANDS_SQL = f"""
 WITH g AS (SELECT DISTINCT appid, category AS genre FROM ({GAME_GENRES_SQL})),
-s AS (SELECT appid, coalesce(price, 0) / 100.0 AS price, positive, negative FROM game_stats)
+s AS (SELECT appid, price / 100.0 AS price, positive, negative FROM game_stats)
 SELECT genre,
-       CASE WHEN price = 0 THEN 'free' WHEN price < 10 THEN 'under 10'
+       CASE WHEN price IS NULL THEN 'unknown' WHEN price = 0 THEN 'free' WHEN price < 10 THEN 'under 10'
             WHEN price <= 30 THEN '10-30' ELSE 'over 30' END AS price_band,
        CAST(count(*) AS BIGINT) AS games,
        avg(CASE WHEN positive + negative > 0 THEN positive / (positive + negative) END)

@@ -32,15 +32,16 @@ from gamepulse.operators.partitions import spread
 from gamepulse.operators.quality import warn_failures
 from gamepulse.operators.nested import child_rows, platform_tokens as explode_platforms, tag_rows
 from gamepulse.operators.upsert import replace_children, upsert
-from gamepulse.plans import history, marts, reports, staging
+from gamepulse.plans import forecast, history, marts, reports, similar, staging
 from gamepulse.plans.cleaning import clean_game_stats as clean_stats_plan
 from gamepulse.plans.cleaning import clean_listings as clean_listings_plan
 from gamepulse.plans.cleaning import game_tags as game_tags_plan
 from gamepulse.session import run_dir
 from gamepulse.sinks.tables import write_table
-from gamepulse.sources import chart_feed, stats_feed, store_feed
+from gamepulse.sources import chart_feed, fields, stats_feed, store_feed
 from gamepulse.sources.tables import read_table
 from gamepulse.streaming import chart as chart_stream
+from gamepulse.streaming import dashboard as dashboard_stream
 from gamepulse.streaming import metadata as meta_stream
 from gamepulse.streaming.common import landing_of
 
@@ -122,6 +123,10 @@ def feed_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.feed_health(*[_feed(spark, tables_dir, n) for n in FEEDS])
 
 
+def feed_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fields.feed_fields(*[_feed(spark, tables_dir, name) for name in FEEDS])
+
+
 # Cleaning and staging -----------------------------------------------------------------------
 
 def clean_game_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -207,7 +212,7 @@ def tag_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def genre_price_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     genres = marts.game_genres(_staged_rows(spark, tables_dir))
-    return marts.genre_price_bands(genres, clean_stats_plan(_t(spark, tables_dir, "game_stats")))
+    return marts.genre_price_bands(genres, _t(spark, tables_dir, "game_stats"))
 
 
 def tag_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -219,6 +224,10 @@ def genre_chart_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.genre_chart_stats(genres, stage_chart(spark, tables_dir))
 
 
+def similar_games(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return similar.similar_games(_t(spark, tables_dir, "game_stats"))
+
+
 def platform_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return explode_platforms(stage_store(spark, tables_dir))
 
@@ -505,6 +514,11 @@ def chart_stays(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.chart_stays(write_table(_whole_chart(spark, tables_dir), f"{out}/chart"))
 
 
+def player_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = run_dir(spark, "player_forecast")
+    return forecast.player_forecast(write_table(_whole_chart(spark, tables_dir), f"{out}/chart"))
+
+
 def tag_history_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = run_dir(spark, "tag_history_backfill")
     table = backfill.rebuild_tag_history(_t(spark, tables_dir, "game_stats"),
@@ -557,3 +571,12 @@ def stream_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     meta_stream.run_clean_streams(spark, landing_of(spark, tables_dir, "stats_feed"),
                                   landing_of(spark, tables_dir, "store_feed"), out)
     return meta_stream.clean_stats_table(spark, out)
+
+
+def live_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = run_dir(spark, "live_dashboard")
+    dashboard_stream.start_from(spark, _t(spark, tables_dir, "chart_history"), _tag_history_rows(spark, tables_dir),
+                                _t(spark, tables_dir, "store_listings"), out)
+    landings = {name: landing_of(spark, tables_dir, f"{name}_feed") for name in ("chart", "stats", "store")}
+    dashboard_stream.run_dashboard_stream(spark, landings, out)
+    return dashboard_stream.read_dashboard(spark, out)
