@@ -11,6 +11,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -116,13 +117,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, path: str, end_id: i
     order and are left out.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Spark runs one task per core already; more threads would only cost memory.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        tokenizer.encode_special_tokens = True
-        words = WordIds(tokenizer)
+        words = word_ids(tokenizer_json)
         held, count, block = [], 0, 0
 
         def made() -> pa.RecordBatch:
@@ -176,6 +171,18 @@ class WordIds(dict):
         return [np.frombuffer(b"".join(map(self.__getitem__, own)), dtype="<u4") for own in words]
 
 
+@lru_cache(maxsize=1)
+def word_ids(tokenizer_json: str) -> WordIds:
+    """The words of a tokenizer, shared by all tasks that a worker process runs."""
+    # Spark runs one task per core already; more threads would only cost memory.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer.encode_special_tokens = True
+    return WordIds(tokenizer)
+
+
 def read_token_files(spark, path: str) -> DataFrame:
     """(id, start, n_tokens, ids, ids_crc32) of every document, decoded from the blocks.
 
