@@ -56,14 +56,18 @@ def refresh_worklist(candidates: DataFrame, stats: DataFrame | None, store: Data
 def newest_payloads(feed: DataFrame, worklist: DataFrame) -> DataFrame:
     """Per work-list id: its newest landed response with a body (ties: greatest body).
 
-    The feed is semi-joined with the work list before the per-id top-1, and
-    the top-1 is reduced per partition before the shuffle, so a game with a
-    large share of the feed does not land whole in one task.
+    The newest time of each id is found without the bodies. Responses then meet it by
+    id and time, so those of a game with a large share of the feed spread over many
+    tasks, and only the ones of its newest time come together.
     """
     wanted = worklist.select(F.col("appid").alias("request_id")).distinct()
-    rows = (feed.filter(F.col("body").isNotNull() & (F.col("body") != ""))
-            .join(wanted, "request_id", "left_semi"))
-    return first_per_key(rows, ["request_id"], [F.col("fetched_at").desc(), F.col("body").desc()])
+    landed = feed.filter(F.col("body").isNotNull() & (F.col("body") != ""))
+    newest = (landed.groupBy("request_id").agg(F.max("fetched_at").alias("fetched_at"))
+              .join(wanted, "request_id", "left_semi"))
+    rows = landed.alias("landed").join(
+        newest.alias("newest"), (F.col("landed.request_id") == F.col("newest.request_id"))
+        & F.col("landed.fetched_at").eqNullSafe(F.col("newest.fetched_at")), "left_semi")
+    return first_per_key(rows, ["request_id"], [F.col("body").desc()])
 
 
 def recent(stored: DataFrame, as_of: datetime, hours: int = 1) -> DataFrame:
