@@ -7,12 +7,23 @@ from datetime import datetime
 
 from gamepulse import schemas
 from gamepulse.operators.refresh import newest_payloads
+from tests.compare import rows_of_spark
 
 
 def at(day: int) -> datetime:
     return datetime(2025, 12, day)
 
 
+def test_newest_payload_wins_and_ties_go_to_the_greatest_body(spark):
+    feed = spark.createDataFrame(
+        [(1, at(1), "z"), (1, at(2), "a"), (1, at(2), "b"), (1, at(2), "b"), (1, at(3), ""), (1, at(3), None),
+         (2, None, "c"), (2, None, "d"), (3, None, "e"), (3, at(1), "f"), (4, at(1), "g"), (None, at(1), "h")],
+        schemas.LANDING)
+    worklist = spark.createDataFrame([(1,), (1,), (2,), (3,), (5,), (None,)], "appid bigint")
+    expected = spark.createDataFrame([(1, at(2), "b"), (2, None, "d"), (3, at(1), "f")], schemas.LANDING)
+    assert rows_of_spark(newest_payloads(feed, worklist)) == rows_of_spark(expected)
+
+
 def test_responses_of_one_game_are_not_sent_to_one_task(spark):
     """Where the work list is too long to broadcast, bodies are dealt by game and time, not by game."""
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
