@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gamepulse import schemas
-from gamepulse.sinks.tables import read_if_exists
+from gamepulse.sinks.tables import read_if_exists, write_table
 from gamepulse.sources.tables import table_path
 
 BATCH = "batch"
@@ -45,6 +46,17 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
 
 
+def parsed_store(path: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that stores the parsed rows of a batch and returns them read back.
+
+    Unlike cached rows, stored ones are read in pieces of bounded size, and each step
+    reads only its columns. They lie next to ``path`` in a folder of this run, where each
+    batch replaces the one before; after the run it may be deleted.
+    """
+    folder = f"{path}.parsed-{uuid.uuid4().hex}"
+    return lambda parsed: write_table(parsed, folder)
+
+
 def earlier_batches(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame | None:
     """Rows written by batches other than ``batch_id`` (None before the first write)."""
     stored = read_if_exists(spark, path, f"{schema}, {BATCH} bigint")

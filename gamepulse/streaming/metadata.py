@@ -26,7 +26,7 @@ from gamepulse.plans.cleaning import CLEAN_LISTING_COLUMNS, CLEAN_STATS_COLUMNS,
 from gamepulse.sinks.buckets import merge_into_buckets, newest_wins, read_buckets
 from gamepulse.sinks.tables import write_table
 from gamepulse.sources import stats_feed, store_feed
-from gamepulse.streaming.common import (earlier_batches, read_batches, read_landing_stream,
+from gamepulse.streaming.common import (earlier_batches, parsed_store, read_batches, read_landing_stream,
                                         run_available, write_batch)
 
 STATS_RECORD_SCHEMA = schemas.GAME_STATS_BUSINESS + ", body string"
@@ -45,25 +45,27 @@ def _quarantine(parsed: DataFrame, path: str, batch_id: int) -> None:
 
 def stats_batch_handler(records: str, quarantine: str):
     """Upsert records of the newest accepted statistics per game, plus rejects."""
+    stored = parsed_store(records)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = stats_feed.parse_stats(batch).persist()
+        parsed = stored(stats_feed.parse_stats(batch))
         accepted = parsed.filter(F.col("reason") == "")
         newest = newest_per_key(accepted, ["appid"]).select(*schemas.GAME_STATS_COLUMNS, "body")
         write_batch(newest, records, batch_id)
         _quarantine(parsed, quarantine, batch_id)
-        parsed.unpersist()
     return handle
 
 
 def store_batch_handler(records: str, quarantine: str):
     """Upsert records of the newest accepted listing per game, plus rejects."""
+    stored = parsed_store(records)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = store_feed.parse_listings(batch).persist()
+        parsed = stored(store_feed.parse_listings(batch))
         accepted = parsed.filter(F.col("reason") == "")
         newest = newest_per_key(accepted, ["appid"]).select(*schemas.STORE_LISTINGS_COLUMNS, "body")
         write_batch(newest, records, batch_id)
         _quarantine(parsed, quarantine, batch_id)
-        parsed.unpersist()
     return handle
 
 

@@ -158,3 +158,22 @@ def test_merge_leaves_other_buckets_alone(spark):
     assert merge([(5, 3, "x")], "two")          # a repeated merge gives what it gave before
     rows = {r.k: r.body for r in read_buckets(spark, f"{path}/t", kind).collect()}
     assert len(rows) == 100 and rows[5] == "b" and rows[6] == "a"
+
+
+def test_parsed_batches_are_stored_not_cached(spark):
+    """Every step of a batch reads stored rows; a batch replaces those of the one before."""
+    out = tempfile.mkdtemp(prefix="run-stream-")
+    handlers = {f"{out}/records": meta_stream.store_batch_handler(f"{out}/records", f"{out}/quarantine"),
+                f"{out}/more": meta_stream.stats_batch_handler(f"{out}/more", f"{out}/more_quarantine")}
+    # Made-up responses: one game with an empty listing record and statistics that fail their rules.
+    body = ('{"7": {"success": true, "data": {"type": 1, "name": "x", "store_appid": 7, "required_age": 0, "is_free": true,'
+            ' "header_image": "", "capsule_image": "", "pc_requirements": [], "platforms": {},'
+            ' "release_date": {"date": "", "coming_soon": false}}}}')
+    for path, handle in handlers.items():
+        for batch_id, size in enumerate((3, 2)):
+            batch = spark.createDataFrame([(7, datetime(2025, 12, 1 + i), body) for i in range(size)], schemas.LANDING)
+            handle(batch, batch_id)
+            name = os.path.basename(path) + ".parsed-"
+            folders = [f for f in os.listdir(out) if f.startswith(name)]
+            assert len(folders) == 1
+            assert spark.read.parquet(os.path.join(out, folders[0])).count() == size
