@@ -20,7 +20,8 @@ from gamepulse.plans.staging import best_chart_rows
 from gamepulse.sinks.buckets import merge_into_buckets, read_buckets
 from gamepulse.sources import chart_feed, stats_feed, store_feed
 from gamepulse.streaming.chart import CHART_COLUMNS, CHART_SCHEMA
-from gamepulse.streaming.common import read_batches, read_landing_stream, run_available, write_batch
+from gamepulse.streaming.common import (parsed_store, read_batches, read_landing_stream, run_available,
+                                        write_batch)
 
 TAG_SCHEMA = "appid bigint, tag string, user_count bigint"
 PLATFORM_SCHEMA = "appid bigint, platforms string, date_added timestamp_ntz, is_base boolean, body string"
@@ -73,10 +74,13 @@ def start_from(spark: SparkSession, chart: DataFrame, tags: DataFrame, listings:
 
 def dashboard_batch_handler(out_dir: str):
     """Merge one batch of all feeds, store its dashboard, and put rejects into quarantines."""
+    stored_stats, stored_store = parsed_store(f"{out_dir}/stats"), parsed_store(f"{out_dir}/store")
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        landed = batch.persist()
-        pages, stats, store = (landed.filter(F.col("feed") == name).drop("feed") for name in ("chart", "stats", "store"))
-        parsed = {"stats": stats_feed.parse_stats(stats), "store": store_feed.parse_listings(store)}
+        pages, stats, store = (batch.filter(F.col("feed") == name).drop("feed") for name in ("chart", "stats", "store"))
+        checked = ["request_id", "fetched_at", "reason", "appid"]
+        parsed = {"stats": stored_stats(stats_feed.parse_stats(stats).select(*checked, "tags")),
+                  "store": stored_store(store_feed.parse_listings(store).select(*checked, "date_added", "platform", "body"))}
         accepted = {name: rows.filter("reason = ''") for name, rows in parsed.items()}
         _merge(out_dir, f"batch-{batch_id}", best_chart_rows(chart_feed.chart_rows(pages)),
                tag_rows(accepted["stats"]), _platforms(accepted["store"], False))
@@ -85,7 +89,6 @@ def dashboard_batch_handler(out_dir: str):
             write_batch(rows.filter("reason <> ''").select("request_id", "fetched_at", "reason"),
                         f"{out_dir}/{name}_quarantine", batch_id)
         _store_dashboard(batch.sparkSession, out_dir, batch_id)
-        landed.unpersist()
     return handle
 
 

@@ -136,8 +136,10 @@ def current_tag_history(spark: SparkSession, base: DataFrame, target: str) -> Da
 
 def clean_stats_batch_handler(out_dir: str):
     """Merge a batch of responses into ``clean_stats`` and ``game_tags``; rejects go to a quarantine."""
+    stored = parsed_store(f"{out_dir}/stats")
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = stats_feed.parse_stats(batch).persist()
+        parsed = stored(stats_feed.parse_stats(batch))
         accepted = parsed.filter(F.col("reason") == "")
         newest = clean_game_stats(newest_per_key(accepted, ["appid"]).select(*schemas.GAME_STATS_COLUMNS, "body"))
         merge_into_buckets(newest.select(*CLEAN_STATS_COLUMNS, "body"), f"{out_dir}/clean_stats",
@@ -146,21 +148,21 @@ def clean_stats_batch_handler(out_dir: str):
         merge_into_buckets(tags, f"{out_dir}/game_tags", CLEAN_TAG_SCHEMA, ["appid", "tag"],
                            newest_wins(["appid", "tag"]), f"batch-{batch_id}")
         _quarantine(parsed, f"{out_dir}/stats_quarantine", batch_id)
-        parsed.unpersist()
     return handle
 
 
 def clean_store_batch_handler(out_dir: str):
     """Merge a batch of responses into ``clean_store``; rejects go to a quarantine."""
+    stored = parsed_store(f"{out_dir}/store")
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = store_feed.parse_listings(batch).persist()
+        parsed = stored(store_feed.parse_listings(batch))
         newest = newest_per_key(parsed.filter(F.col("reason") == ""), ["appid"])
         lineage = newest.withColumns({"_row_id": row_id("store_listings", F.col("appid")),
                                       "_load_id": F.lit(f"batch-{batch_id}")})
         merge_into_buckets(clean_listings(lineage, "body"), f"{out_dir}/clean_store", CLEAN_STORE_SCHEMA, ["appid"],
                            newest_wins(["appid"]), f"batch-{batch_id}")
         _quarantine(parsed, f"{out_dir}/store_quarantine", batch_id)
-        parsed.unpersist()
     return handle
 
 

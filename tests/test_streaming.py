@@ -164,7 +164,9 @@ def test_parsed_batches_are_stored_not_cached(spark):
     """Every step of a batch reads stored rows; a batch replaces those of the one before."""
     out = tempfile.mkdtemp(prefix="run-stream-")
     handlers = {f"{out}/records": meta_stream.store_batch_handler(f"{out}/records", f"{out}/quarantine"),
-                f"{out}/more": meta_stream.stats_batch_handler(f"{out}/more", f"{out}/more_quarantine")}
+                f"{out}/more": meta_stream.stats_batch_handler(f"{out}/more", f"{out}/more_quarantine"),
+                f"{out}/stats": meta_stream.clean_stats_batch_handler(out),
+                f"{out}/store": meta_stream.clean_store_batch_handler(out)}
     # Made-up responses: one game with an empty listing record and statistics that fail their rules.
     body = ('{"7": {"success": true, "data": {"type": 1, "name": "x", "store_appid": 7, "required_age": 0, "is_free": true,'
             ' "header_image": "", "capsule_image": "", "pc_requirements": [], "platforms": {},'
