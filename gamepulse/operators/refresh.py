@@ -56,18 +56,18 @@ def refresh_worklist(candidates: DataFrame, stats: DataFrame | None, store: Data
 def newest_payloads(feed: DataFrame, worklist: DataFrame) -> DataFrame:
     """Per work-list id: its newest landed response with a body (ties: greatest body).
 
-    The newest time of each id is found without the bodies. Responses then meet it by
-    id and time, so those of a game with a large share of the feed spread over many
-    tasks, and only the ones of its newest time come together.
+    The newest time of each id is found without the bodies. Responses are dealt by id
+    and time to meet it, so those of a game with a large share of the feed spread over
+    many tasks, and no task has to sort the bodies of a whole file.
     """
     wanted = worklist.select(F.col("appid").alias("request_id")).distinct()
-    landed = feed.filter(F.col("body").isNotNull() & (F.col("body") != ""))
-    newest = (landed.groupBy("request_id").agg(F.max("fetched_at").alias("fetched_at"))
-              .join(wanted, "request_id", "left_semi"))
-    rows = landed.alias("landed").join(
-        newest.alias("newest"), (F.col("landed.request_id") == F.col("newest.request_id"))
-        & F.col("landed.fetched_at").eqNullSafe(F.col("newest.fetched_at")), "left_semi")
-    return first_per_key(rows, ["request_id"], [F.col("body").desc()])
+    never = F.lit("0001-01-01").cast("timestamp_ntz")
+    landed = (feed.filter(F.col("body").isNotNull() & (F.col("body") != ""))
+              .withColumn("_at", F.coalesce("fetched_at", never)))
+    newest = landed.groupBy("request_id").agg(F.max("_at").alias("_at")).join(wanted, "request_id", "left_semi")
+    rows = landed.repartition("request_id", "_at").join(newest, ["request_id", "_at"])
+    return first_per_key(rows.select(*feed.columns), ["request_id"],
+                         [F.col("fetched_at").desc(), F.col("body").desc()])
 
 
 def recent(stored: DataFrame, as_of: datetime, hours: int = 1) -> DataFrame:

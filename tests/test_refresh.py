@@ -35,4 +35,4 @@ def test_responses_of_one_game_are_not_sent_to_one_task(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     scans = [part.splitlines() for part in re.split(r"(?=Exchange hashpartitioning)", plan)]
     dealt = [lines[0] for lines in scans if any("Scan" in line and "body" in line for line in lines)]
-    assert any("coalesce(fetched_at" in line for line in dealt), plan
+    assert any(re.search(r"\(request_id#\d+L, _at#\d+, ", line) for line in dealt), plan
