@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from gamepulse.functions.columns import ts_literal
 from gamepulse.operators.dedupe import first_per_key
+from gamepulse.session import run_dir
+from gamepulse.sinks.tables import write_table
 
 
 def newest_day_ids(chart_rows: DataFrame) -> DataFrame:
@@ -56,16 +58,18 @@ def refresh_worklist(candidates: DataFrame, stats: DataFrame | None, store: Data
 def newest_payloads(feed: DataFrame, worklist: DataFrame) -> DataFrame:
     """Per work-list id: its newest landed response with a body (ties: greatest body).
 
-    The newest time of each id is found without the bodies. Responses are dealt by id
-    and time to meet it, so those of a game with a large share of the feed spread over
-    many tasks, and no task has to sort the bodies of a whole file.
+    The newest time of each id is found without the bodies and stored. It is small, so
+    Spark can send it to the responses, and only the newest bodies are shuffled. Where
+    it is too large for that, responses are dealt by id and time to meet it, so those of
+    a game with a large share of the feed still spread over many tasks.
     """
     wanted = worklist.select(F.col("appid").alias("request_id")).distinct()
     never = F.lit("0001-01-01").cast("timestamp_ntz")
     landed = (feed.filter(F.col("body").isNotNull() & (F.col("body") != ""))
               .withColumn("_at", F.coalesce("fetched_at", never)))
     newest = landed.groupBy("request_id").agg(F.max("_at").alias("_at")).join(wanted, "request_id", "left_semi")
-    rows = landed.repartition("request_id", "_at").join(newest, ["request_id", "_at"])
+    newest = write_table(newest, run_dir(feed.sparkSession, "newest_times"))
+    rows = landed.join(newest, ["request_id", "_at"])
     return first_per_key(rows.select(*feed.columns), ["request_id"],
                          [F.col("fetched_at").desc(), F.col("body").desc()])
 

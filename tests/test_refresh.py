@@ -36,3 +36,11 @@ def test_responses_of_one_game_are_not_sent_to_one_task(spark):
     scans = [part.splitlines() for part in re.split(r"(?=Exchange hashpartitioning)", plan)]
     dealt = [lines[0] for lines in scans if any("Scan" in line and "body" in line for line in lines)]
     assert any(re.search(r"\(request_id#\d+L, _at#\d+, ", line) for line in dealt), plan
+
+
+def test_only_the_newest_bodies_are_shuffled(spark):
+    feed = spark.createDataFrame([(game, at(day), "body") for game in (1, 2) for day in range(1, 20)], schemas.LANDING)
+    found = newest_payloads(feed, spark.createDataFrame([(1,), (2,)], "appid bigint"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    joined = plan.index("BroadcastHashJoin")
+    assert "Exchange hashpartitioning" not in plan[joined:], plan
