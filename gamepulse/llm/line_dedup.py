@@ -22,7 +22,7 @@ from gamepulse.sinks.tables import write_table
 COUNTERS = 1 << 16
 HASH_BITS = 57
 LARGE_GROUP = 32  # so many lines with a common token are compared with the earliest one left, again and again
-SPACE = "[ \\t-\\r]+"
+SPACES = "\t\v\f\r"  # besides the space; \n ends a line
 LINE = ["doc", "line"]
 PARITY = ["parity_0", "parity_1"]
 
@@ -45,12 +45,21 @@ def numbered_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         rows.join(repeated, "doc", "left_semi").select("*", F.shiftleft(place.cast("long"), 32).alias("first_line")))
 
 
-def line_words(texts: DataFrame) -> DataFrame:
-    """(doc, line, words): every line of every text."""
+def text_lines(texts: DataFrame) -> DataFrame:
+    """(doc, line, content): every line with a word, all white space in it as spaces.
+
+    Blank lines go before lines are split into words, so that no line is split twice.
+    """
+    plain = reduce(lambda text, space: F.replace(text, F.lit(space), F.lit(" ")), SPACES, F.col("text"))
     lines = texts.filter("doc is not null").select(
-        "doc", "first_line", F.posexplode(F.split("text", "\n")).alias("place", "content"))
-    return lines.select("doc", (F.col("first_line") + F.col("place")).alias("line"),
-                        F.array_remove(F.split("content", SPACE), "").alias("words"))
+        "doc", "first_line", F.posexplode(F.split(plain, "\n")).alias("place", "content"))
+    return lines.filter(F.trim("content") != "").select(
+        "doc", (F.col("first_line") + F.col("place")).alias("line"), "content")
+
+
+def line_words(lines: DataFrame) -> DataFrame:
+    """(doc, line, words) of lines as ``text_lines`` gives them."""
+    return lines.select(*LINE, F.array_remove(F.split("content", " "), "").alias("words"))
 
 
 def _token_hashes(rarity: Column) -> Column:
@@ -83,7 +92,7 @@ def line_tokens(lines: DataFrame, rarity: Column) -> DataFrame:
 
 
 def token_sets(tokens: DataFrame, percent: int) -> DataFrame:
-    """(doc, line, key, size, parity_0, parity_1, prefix) of each line with a word; equal sets have equal values."""
+    """(doc, line, key, size, parity_0, parity_1, prefix) of each line; equal sets have equal values."""
     size = F.size("tokens")
     prefix = F.slice("tokens", F.lit(1), size - F.ceil(size * percent / 100).cast("int") + 1)
     half = F.lit(64)
@@ -91,8 +100,7 @@ def token_sets(tokens: DataFrame, percent: int) -> DataFrame:
                                                               token.bitwiseAND(half - 1).cast("int")))
     parity = [F.aggregate(F.filter("tokens", lambda token: token.bitwiseAND(half) == half * i),
                           F.lit(0).cast("bigint"), bit).alias(name) for i, name in enumerate(PARITY)]
-    return tokens.filter(size > 0).select(*LINE, F.xxhash64("tokens").alias("key"), size.alias("size"), *parity,
-                                          prefix.alias("prefix"))
+    return tokens.select(*LINE, F.xxhash64("tokens").alias("key"), size.alias("size"), *parity, prefix.alias("prefix"))
 
 
 def prefix_rows(sets: DataFrame) -> DataFrame:
@@ -121,7 +129,7 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame
                                                         F.col("first_line").alias("line"))).distinct()
     texts = texts.join(ends.select("doc").distinct(), "doc", "left_semi")
     words = F.array_distinct(F.transform("words", lambda word: F.xxhash64(word)))
-    tokens = line_words(texts).join(ends, LINE, "left_semi").select(*LINE, words.alias("tokens"))
+    tokens = line_words(text_lines(texts).join(ends, LINE, "left_semi")).select(*LINE, words.alias("tokens"))
     other = tokens.select(F.col("doc").alias("first_doc"), F.col("line").alias("first_line"),
                           F.col("tokens").alias("first_tokens"))
     both = pairs.join(tokens, LINE).join(other, ["first_doc", "first_line"])
@@ -140,7 +148,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     out = run_dir(docs.sparkSession, "repeated_lines")
     texts = numbered_texts(docs.select(id_col, text_col), id_col, text_col).drop("row")
-    lines = line_words(texts)
+    lines = line_words(text_lines(texts))
     rarity = token_rarity(lines)
     similar = partial(similar_pairs, texts=texts, percent=percent)
     firsts = [F.col("head.doc").alias("first_doc"), F.col("head.line").alias("first_line")]

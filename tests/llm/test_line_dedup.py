@@ -3,7 +3,10 @@
 import random
 import re
 
-from gamepulse.llm.line_dedup import repeated_lines, without_repeated_lines
+from pyspark.sql import functions as F
+
+from gamepulse.llm.line_dedup import (line_tokens, line_words, numbered_texts, repeated_lines, text_lines, token_sets,
+                                      without_repeated_lines)
 from tests.llm.samples import ODD_TEXTS, documents, near_copies
 
 
@@ -80,3 +83,11 @@ def test_rows_that_share_an_id_keep_their_own_lines(spark):
     assert {r._doc: r.text for r in found if r._doc < 4} == {1: f"{repeat}\nb", 2: f"zero\n{own}", 3: ""}
     assert sorted(r.text for r in found if r._doc > 3) == ["", "x y"]
     assert {(r.removed, r.row) for r in found} == {("y", 2)}
+
+
+def test_each_line_is_split_into_words_once(spark):
+    texts = numbered_texts(documents(spark, ["a\tb \v\f\r c\n \t\n\nd\u00a0e"]), "doc_id", "text")
+    words = line_words(text_lines(texts))
+    assert [(r.line, r.words) for r in words.orderBy("line").collect()] == [(0, ["a", "b", "c"]), (3, ["d\u00a0e"])]
+    plan = token_sets(line_tokens(words, F.array(F.lit(0))), 80)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("array_remove(split(") == 1, plan
