@@ -2,16 +2,17 @@
 
 A line is the set of its words, its tokens. Equal sets are found by a hash. Similar
 sets share a token among their rarest ones, so each different set is looked up by
-that prefix only. Large groups of near copies stay cheap: lines are first compared
-with the earliest line that holds the same token, which is repeated for large groups
-while lines drop out. Only lines without a match so far are then compared with all
-earlier lines, those to be removed included.
+that prefix only. Large groups of near copies stay cheap: for each token, lines are
+first compared with the earliest line that holds it and with the one before them. Only
+lines without a match so far are then compared with all earlier lines, those to be
+removed included.
 """
 
 from __future__ import annotations
 
 import math
-from functools import partial, reduce
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from gamepulse.sinks.tables import write_table
 
 COUNTERS = 1 << 16
 HASH_BITS = 57
-LARGE_GROUP = 32  # so many lines with a common token are compared with the earliest one left, again and again
+SHUFFLES = 2  # tokens are matched in so many steps, so that fewer of their rows are on disk at once
 SPACES = "\t\v\f\r"  # besides the space; \n ends a line
 LINE = ["doc", "line"]
 PARITY = ["parity_0", "parity_1"]
@@ -103,24 +104,57 @@ def token_sets(tokens: DataFrame, percent: int) -> DataFrame:
     return tokens.select(*LINE, F.xxhash64("tokens").alias("key"), size.alias("size"), *parity, prefix.alias("prefix"))
 
 
-def prefix_rows(sets: DataFrame) -> DataFrame:
-    """A row for each token in the prefix of each line, with its place and the line's size."""
-    return sets.select(*LINE, "size", *PARITY, F.posexplode("prefix").alias("place", "token"))
+def prefix_rows(sets: DataFrame, part: int) -> DataFrame:
+    """A row for each token in the prefix of each line, with its place and the line's other values.
+
+    The tokens are dealt into ``SHUFFLES`` parts, of which this is one.
+    """
+    rows = sets.select(*[c for c in sets.columns if c != "prefix"], F.posexplode("prefix").alias("place", "token"))
+    return rows.filter(F.pmod("token", F.lit(SHUFFLES)) == part)
 
 
 def _possible(a: str, b: str, percent: int) -> Column:
-    """Length, positional and parity filters for two lines that share a token.
+    """Length and parity filters for two lines that share a token.
 
     Each token flips one of 128 bits, so lines differ in at least as many tokens as
-    their bits do. A negative size marks a line that takes part as ``a`` only.
+    their bits do.
     """
-    sizes = f"(abs({a}size) + abs({b}size))"
-    least = F.expr(f"least(abs({a}size), {b}size) * 100 >= greatest(abs({a}size), abs({b}size)) * {percent}")
-    reach = F.expr(f"(least({a}place, {b}place) + least(abs({a}size) - {a}place, abs({b}size) - {b}place))"
-                   f" * {100 + percent} >= {sizes} * {percent}")
+    sizes = f"({a}size + {b}size)"
+    least = F.expr(f"least({a}size, {b}size) * 100 >= greatest({a}size, {b}size) * {percent}")
     differ = F.expr(f"({' + '.join(f'bit_count({a}{p} ^ {b}{p})' for p in PARITY)}) * {100 + percent}"
                     f" <= {sizes} * {100 - percent}")
-    return least & reach & differ
+    return least & differ
+
+
+def near_pairs(rows: DataFrame, percent: int) -> DataFrame:
+    """Possible pairs of each line with two earlier ones that hold the same token: the first and the last."""
+    held = Window.partitionBy("token").orderBy(*LINE)
+    own = F.struct(*LINE, "size", *PARITY)
+    rows = rows.select("*", F.first(own).over(held).alias("head"), F.lag(own).over(held).alias("last"))
+    rows = rows.filter(_possible("head.", "", percent) & F.expr("(doc, line) > (head.doc, head.line)")
+                       | _possible("last.", "", percent))
+    pairs = rows.withColumn("first", F.explode(F.array("head", "last"))).filter(
+        F.expr("(doc, line) > (first.doc, first.line)") & _possible("first.", "", percent))
+    return pairs.select(*LINE, F.col("first.doc").alias("first_doc"), F.col("first.line").alias("first_line"))
+
+
+def open_pairs(rows: DataFrame, percent: int) -> DataFrame:
+    """Possible pairs of each line without a match so far and all earlier lines that hold the same token.
+
+    The smaller set of a similar pair has fewer tokens that the other one lacks, so a
+    shorter prefix is enough for it. A pair counts only where it can still be similar with
+    no common token before this one, which is so at its first common token. Other tokens
+    thus seldom give the same pair again.
+    """
+    short = rows.filter(F.expr(f"place <= size - ceil(size * {2 * percent} / {100 + percent})"))
+    pairs = short.alias("a").join(rows.alias("b"), F.expr(
+        "a.token = b.token and a.size <= b.size and (a.doc, a.line) <> (b.doc, b.line)"
+        " and not if((a.doc, a.line) > (b.doc, b.line), a.matched, b.matched)"
+        f" and least(a.size - a.place, b.size - b.place) * {100 + percent} >= (a.size + b.size) * {percent}")
+        & _possible("a.", "b.", percent))
+    ends = [F.struct(*[F.col(f"{side}.{c}") for c in LINE]) for side in "ab"]
+    pairs = pairs.select(F.greatest(*ends).alias("own"), F.least(*ends).alias("first"))
+    return pairs.select("own.*", F.col("first.doc").alias("first_doc"), F.col("first.line").alias("first_line"))
 
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -150,45 +184,28 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts = numbered_texts(docs.select(id_col, text_col), id_col, text_col).drop("row")
     lines = line_words(text_lines(texts))
     rarity = token_rarity(lines)
-    similar = partial(similar_pairs, texts=texts, percent=percent)
-    firsts = [F.col("head.doc").alias("first_doc"), F.col("head.line").alias("first_line")]
-    later = "(doc, line) > (head.doc, head.line)"
+
+    def similar(sets: DataFrame, possible: Callable[[DataFrame, int], DataFrame], name: str) -> DataFrame:
+        parts = [write_table(possible(prefix_rows(sets, part), percent).distinct(), f"{out}/{name}-pairs-{part}")
+                 for part in range(SHUFFLES)]
+        pairs = reduce(DataFrame.unionByName, parts).distinct()
+        return write_table(similar_pairs(pairs, texts, percent).dropDuplicates(LINE), f"{out}/{name}")
 
     every = write_table(token_sets(line_tokens(lines, rarity), percent), f"{out}/lines")
     same = ["key", "size", *PARITY]
     groups = every.groupBy(*same).agg(F.min(F.struct(*LINE)).alias("head"), F.first("prefix").alias("prefix"),
                                       F.count("*").alias("lines"))
     groups = write_table(groups, f"{out}/sets")
-    copies = every.drop("prefix").join(groups.filter("lines > 1").select(*same, "head"), same).filter(later)
-    found = [copies.select(*LINE, *firsts)]
-
-    sets = left = groups.select("head.*", "size", *PARITY, "prefix")
-    rows = prefix_rows(sets)
-    while True:
-        heads = rows.groupBy("token").agg(F.min(F.struct(*LINE, "size", "place", *PARITY)).alias("head"),
-                                          F.count("*").alias("holders")).filter("holders > 1")
-        heads = write_table(heads, f"{out}/heads-{len(found)}")
-        pairs = rows.join(heads, "token").filter(F.expr(later) & _possible("head.", "", percent))
-        pairs = write_table(pairs.select(*LINE, *firsts).distinct(), f"{out}/pairs-{len(found)}")
-        found.append(write_table(similar(pairs).dropDuplicates(LINE), f"{out}/removed-{len(found)}"))
-        left = left.join(found[-1], LINE, "left_anti")
-        large = heads.filter(F.col("holders") >= LARGE_GROUP)
-        held = large.agg(F.coalesce(F.sum("holders"), F.lit(0))).first()[0]
-        if found[-1].count() * 100 < held or not held:  # few lines drop out, so what is left is compared at once
-            break
-        rows = prefix_rows(left).join(large, "token").filter(later).drop("head", "holders")
-
-    # Both sides of the last join are the same rows, so they are shuffled once: lines with a
-    # match are told by their negative size instead of being left out of one side.
-    matched = reduce(DataFrame.unionByName, found[1:]).select(*LINE, F.lit(True).alias("matched"))
-    size = F.when(F.col("matched"), -F.col("size")).otherwise(F.col("size"))
-    rows = prefix_rows(sets.join(matched, LINE, "left").withColumn("size", size))
-    pairs = rows.alias("b").join(rows.alias("a"), F.expr("a.token = b.token and (a.doc, a.line) < (b.doc, b.line)")
-                                 & _possible("a.", "b.", percent))
-    pairs = pairs.select("b.doc", "b.line", F.col("a.doc").alias("first_doc"), F.col("a.line").alias("first_line"))
-    pairs = write_table(pairs.distinct(), f"{out}/pairs")
-    found.append(write_table(similar(pairs).dropDuplicates(LINE), f"{out}/removed"))
-    return write_table(reduce(DataFrame.unionByName, found).dropDuplicates(LINE), f"{out}/all")
+    copies = every.drop("prefix").join(groups.filter("lines > 1").select(*same, "head"), same)
+    copies = copies.filter("(doc, line) > (head.doc, head.line)").select(
+        *LINE, F.col("head.doc").alias("first_doc"), F.col("head.line").alias("first_line"))
+
+    sets = groups.select("head.*", "size", *PARITY, "prefix")
+    near = similar(sets, near_pairs, "near")
+    matched = near.select(*LINE, F.lit(True).alias("matched"))
+    sets = sets.join(matched, LINE, "left").withColumn("matched", F.coalesce("matched", F.lit(False)))
+    others = similar(sets, open_pairs, "others")
+    return write_table(copies.unionByName(near).unionByName(others).dropDuplicates(LINE), f"{out}/all")
 
 
 def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -2,11 +2,13 @@
 
 import random
 import re
+from functools import reduce
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gamepulse.llm.line_dedup import (line_tokens, line_words, numbered_texts, repeated_lines, text_lines, token_sets,
-                                      without_repeated_lines)
+from gamepulse.llm.line_dedup import (SHUFFLES, line_tokens, line_words, numbered_texts, open_pairs, prefix_rows,
+                                      repeated_lines, text_lines, token_sets, without_repeated_lines)
 from tests.llm.samples import ODD_TEXTS, documents, near_copies
 
 
@@ -91,3 +93,16 @@ def test_each_line_is_split_into_words_once(spark):
     assert [(r.line, r.words) for r in words.orderBy("line").collect()] == [(0, ["a", "b", "c"]), (3, ["d\u00a0e"])]
     plan = token_sets(line_tokens(words, F.array(F.lit(0))), 80)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("array_remove(split(") == 1, plan
+
+
+def test_pairs_of_near_copies_are_found_at_few_of_their_common_words(spark):
+    words = [f"w{i}" for i in range(60)]
+    texts = documents(spark, [" ".join(words[:-1] + [f"y{i}"]) for i in range(40)])
+    lines = line_words(text_lines(numbered_texts(texts, "doc_id", "text")))
+    sets = token_sets(line_tokens(lines, F.array_repeat(F.lit(0).cast("long"), 1 << 16)), 80)
+    sets = sets.withColumn("matched", F.lit(False)).localCheckpoint()
+    found = reduce(DataFrame.unionByName, [open_pairs(prefix_rows(sets, part), 80) for part in range(SHUFFLES)])
+    assert found.distinct().count() == 40 * 39 // 2
+    assert found.count() <= 7 * 40 * 39 // 2  # of the 13 rarest words, nearly all in common
+    matched = sets.withColumn("matched", F.col("doc") > 0)
+    assert sum(open_pairs(prefix_rows(matched, part), 80).count() for part in range(SHUFFLES)) == 0
