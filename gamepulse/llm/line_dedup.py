@@ -114,22 +114,24 @@ def prefix_rows(sets: DataFrame, part: int) -> DataFrame:
 
 
 def _possible(a: str, b: str, percent: int) -> Column:
-    """Length and parity filters for two lines that share a token.
+    """Length, positional and parity filters for two lines that share a token.
 
     Each token flips one of 128 bits, so lines differ in at least as many tokens as
     their bits do.
     """
     sizes = f"({a}size + {b}size)"
     least = F.expr(f"least({a}size, {b}size) * 100 >= greatest({a}size, {b}size) * {percent}")
+    reach = F.expr(f"(least({a}place, {b}place) + least({a}size - {a}place, {b}size - {b}place))"
+                   f" * {100 + percent} >= {sizes} * {percent}")
     differ = F.expr(f"({' + '.join(f'bit_count({a}{p} ^ {b}{p})' for p in PARITY)}) * {100 + percent}"
                     f" <= {sizes} * {100 - percent}")
-    return least & differ
+    return least & reach & differ
 
 
 def near_pairs(rows: DataFrame, percent: int) -> DataFrame:
     """Possible pairs of each line with two earlier ones that hold the same token: the first and the last."""
     held = Window.partitionBy("token").orderBy(*LINE)
-    own = F.struct(*LINE, "size", *PARITY)
+    own = F.struct(*LINE, "size", "place", *PARITY)
     rows = rows.select("*", F.first(own).over(held).alias("head"), F.lag(own).over(held).alias("last"))
     rows = rows.filter(_possible("head.", "", percent) & F.expr("(doc, line) > (head.doc, head.line)")
                        | _possible("last.", "", percent))
@@ -148,7 +150,7 @@ def open_pairs(rows: DataFrame, percent: int) -> DataFrame:
     """
     short = rows.filter(F.expr(f"place <= size - ceil(size * {2 * percent} / {100 + percent})"))
     pairs = short.alias("a").join(rows.alias("b"), F.expr(
-        "a.token = b.token and a.size <= b.size and (a.doc, a.line) <> (b.doc, b.line)"
+        "a.token = b.token and (a.size, a.doc, a.line) < (b.size, b.doc, b.line)"
         " and not if((a.doc, a.line) > (b.doc, b.line), a.matched, b.matched)"
         f" and least(a.size - a.place, b.size - b.place) * {100 + percent} >= (a.size + b.size) * {percent}")
         & _possible("a.", "b.", percent))
@@ -188,7 +190,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def similar(sets: DataFrame, possible: Callable[[DataFrame, int], DataFrame], name: str) -> DataFrame:
         parts = [write_table(possible(prefix_rows(sets, part), percent).distinct(), f"{out}/{name}-pairs-{part}")
                  for part in range(SHUFFLES)]
-        pairs = reduce(DataFrame.unionByName, parts).distinct()
+        pairs = write_table(reduce(DataFrame.unionByName, parts).distinct(), f"{out}/{name}-pairs")
         return write_table(similar_pairs(pairs, texts, percent).dropDuplicates(LINE), f"{out}/{name}")
 
     every = write_table(token_sets(line_tokens(lines, rarity), percent), f"{out}/lines")
