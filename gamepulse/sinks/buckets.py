@@ -52,6 +52,17 @@ def batch_wins(keys: Sequence[str]) -> Merge:
     return lambda stored, batch: upsert(stored, batch, keys)
 
 
+def _known(spark: SparkSession, record: str) -> list[int] | None:
+    """The buckets that a merge has noted in ``record`` (None when it hasn't, or failed to)."""
+    noted = read_if_exists(spark, record, "buckets array<int>")
+    row = None if noted is None else noted.first()
+    return None if row is None else row[0]
+
+
+def _note(spark: SparkSession, record: str, touched: list[int]) -> None:
+    spark.createDataFrame([(touched,)], "buckets array<int>").coalesce(1).write.mode("overwrite").parquet(record)
+
+
 def merge_into_buckets(batch: DataFrame, path: str, schema: str, keys: Sequence[str], merge: Merge,
                        run: str, buckets: int = BUCKETS) -> list[int]:
     """Merge a batch into the table at ``path``; returns the buckets it rewrote.
@@ -61,22 +72,39 @@ def merge_into_buckets(batch: DataFrame, path: str, schema: str, keys: Sequence[
     replaced; when a merge of the same name is repeated after a failure, that stored
     result is used, so a half-replaced table can't lose rows. Stored results of older
     merges are no longer needed and may be deleted.
+
+    The merge that starts the table replaces nothing, so it writes its rows only once.
+    If it fails, repeating it starts the table again.
     """
     spark = batch.sparkSession
     pending = f"{path}.merges/{run}"
-    ready = read_if_exists(spark, f"{pending}/_done", "buckets array<int>")
-    if ready is None:
+    touched = _known(spark, f"{pending}/_done")
+    if touched is None:
         batch = batch.withColumn(BUCKET, _bucket(keys, buckets))
+        stored = read_if_exists(spark, path, f"{schema}, {BUCKET} int")
+        if stored is None or _known(spark, f"{pending}/_start") is not None:
+            return _start_table(batch, path, merge, pending)
         # At most one row per bucket reaches the driver.
         touched = sorted(row[0] for row in batch.select(BUCKET).distinct().collect())
         if touched:
-            stored = read_if_exists(spark, path, f"{schema}, {BUCKET} int")
-            stored = batch.limit(0) if stored is None else stored.filter(F.col(BUCKET).isin(touched))
-            merged = merge(stored.select(*batch.columns), batch)
+            merged = merge(stored.filter(F.col(BUCKET).isin(touched)).select(*batch.columns), batch)
             merged.write.mode("overwrite").parquet(f"{pending}/rows")
-        spark.createDataFrame([(touched,)], "buckets array<int>").write.mode("overwrite").parquet(f"{pending}/_done")
-    else:
-        touched = ready.first()[0]
+        _note(spark, f"{pending}/_done", touched)
+    elif _known(spark, f"{pending}/_start") is not None:
+        return touched
     if touched:
         _write(spark.read.schema(f"{schema}, {BUCKET} int").parquet(f"{pending}/rows"), path)
     return touched
+
+
+def _start_table(batch: DataFrame, path: str, merge: Merge, pending: str) -> list[int]:
+    """Write the first rows of a table; returns their buckets."""
+    spark = batch.sparkSession
+    _note(spark, f"{pending}/_start", [])
+    _write(merge(batch.limit(0), batch), path)
+    written = read_if_exists(spark, path, f"{BUCKET} int")
+    # The folders of the files name the buckets, so no row is read.
+    files = [] if written is None else written.inputFiles()
+    touched = sorted({int(file.split(f"/{BUCKET}=")[1].split("/")[0]) for file in files})
+    _note(spark, f"{pending}/_done", touched)
+    return touched

@@ -6,6 +6,7 @@ import os
 import tempfile
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from gamepulse import schemas
@@ -13,6 +14,7 @@ from gamepulse.jobs import backfill
 from gamepulse.jobs.ingest import with_lineage
 from gamepulse.plans.cleaning import clean_game_stats, clean_listings
 from gamepulse.plans.staging import best_chart_rows
+from gamepulse.sinks import buckets
 from gamepulse.sinks.buckets import merge_into_buckets, newest_wins, read_buckets
 from gamepulse.sources import chart_feed
 from gamepulse.sources.tables import read_table
@@ -160,6 +162,33 @@ def test_merge_leaves_other_buckets_alone(spark):
     assert len(rows) == 100 and rows[5] == "b" and rows[6] == "a"
 
 
+def test_merge_that_starts_a_table_writes_rows_once(spark, monkeypatch):
+    """Its rows go straight to the table; after a failure, repeating it doubles no row, not even without a key."""
+    path, kind = tempfile.mkdtemp(prefix="run-buckets-"), "k bigint, v string"
+
+    def merge(rows, run, name="t"):
+        batch = spark.createDataFrame(rows, kind)
+        return merge_into_buckets(batch, f"{path}/{name}", kind, ["k"], buckets.batch_wins(["k"]), run)
+
+    def fail_at_the_end(session, record, touched):
+        if record.endswith("_done"):
+            raise OSError("disk full")
+        note(session, record, touched)
+    note, first = buckets._note, [(None, "a"), (1, "a"), (2, "a"), (2, "a")]
+    assert merge([], "one", "empty") == [] and read_buckets(spark, f"{path}/empty", kind).isEmpty()
+    monkeypatch.setattr(buckets, "_note", fail_at_the_end)
+    with pytest.raises(OSError):
+        merge(first, "one")
+    monkeypatch.undo()
+    touched = merge(first, "one")
+    assert touched == merge(first, "one") == sorted(touched) and 1 < len(touched) <= 3
+    assert not os.path.exists(f"{path}/t.merges/one/rows")
+    assert rows_of_spark(read_buckets(spark, f"{path}/t", kind)) == rows_of_spark(spark.createDataFrame(first, kind))
+    merge([(None, "b"), (1, "b")], "two")
+    want = spark.createDataFrame([(None, "a"), (None, "b"), (1, "b"), (2, "a"), (2, "a")], kind)
+    assert rows_of_spark(read_buckets(spark, f"{path}/t", kind)) == rows_of_spark(want)
+
+
 def test_parsed_batches_are_stored_not_cached(spark):
     """Every step of a batch reads stored rows; a batch replaces those of the one before."""
     out = tempfile.mkdtemp(prefix="run-stream-")
