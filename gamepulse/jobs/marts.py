@@ -21,11 +21,8 @@ from gamepulse.sinks.tables import append_table, materialize, read_if_exists, wr
 def append_incremental(spark: SparkSession, batch: DataFrame, path: str,
                        keys: list[str]) -> DataFrame:
     """Append batch rows with no equal stored row; the first run writes everything."""
-    stored = read_if_exists(spark, path, batch.schema)
-    new_rows = append_new(stored, batch, keys)
-    if stored is not None:
-        new_rows = write_table(new_rows, f"{path}.pending")
-    append_table(new_rows, path)
+    # Spark lists the stored files before it writes, so the table can be read and extended in one step.
+    append_table(append_new(read_if_exists(spark, path, batch.schema), batch, keys), path)
     return spark.read.schema(batch.schema).parquet(path)
 
 

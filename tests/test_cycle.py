@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 from collections import Counter, defaultdict
 from datetime import datetime
@@ -9,6 +10,7 @@ from datetime import datetime
 from gamepulse import runs
 from gamepulse.jobs.cycle import CHILDREN, run_catch_up
 from gamepulse.jobs.ingest import store_children
+from gamepulse.jobs.marts import append_incremental
 from gamepulse.sinks.buckets import read_buckets
 from gamepulse.sources.tables import read_table
 from tests.compare import rows_of_spark
@@ -72,6 +74,18 @@ def test_second_build_appends_only_unseen_rows(spark, odd):
     assert Counter({row: n for row, n in got.items() if row[1] not in repeated}) == want
 
 
+def test_unseen_rows_are_written_once(spark):
+    """They go straight to the table, without a copy beside it; rows with a NULL key are appended every time."""
+    out, kind = tempfile.mkdtemp(prefix="run-append-"), "appid bigint, tag string"
+
+    def append(rows):
+        return append_incremental(spark, spark.createDataFrame(rows, kind), f"{out}/t", ["appid", "tag"])
+    first, second = [(1, "a"), (1, "a"), (None, "a")], [(1, "a"), (2, "b"), (2, "b"), (None, "a"), (3, None)]
+    append(first)
+    assert rows_of_spark(append(second)) == Counter(appended(first, second))
+    assert rows_of_spark(append([])) == Counter(appended(first, second)) and os.listdir(out) == ["t"]
+
+
 def test_catch_up_leaves_no_missed_day(spark, odd):
     feeds = {n: read_table(spark, odd, n) for n in runs.FEEDS}
     state = {n: read_table(spark, odd, n) for n in runs.STATE}
