stream_clean: convert the HTML texts of kept listings only

Symptom: Every parsed store response had its five HTML texts converted, though only the newest accepted one of each game is kept.
Evidence: On the small input, 5084 responses were converted to keep 1684 listings; parsing took 11.6 CPU seconds of the store branch's 17.4.
Fix: Parsed responses are stored with their HTML. The texts are converted after the newest accepted response of each game is chosen.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1264 -> 840 s, shuffle 4.16 -> 3.52 GB, spill 0.00 -> 0.00 GB, read 5.29 -> 3.10 GB, longest task 49 -> 21 s, peak JVM execution memory of a task 520 -> 520 MB; at 6 GB of input CPU 5650 -> 3269 s, shuffle 25.43 -> 21.52 GB, spill 2.46 -> 2.44 GB, read 37.50 -> 22.19 GB, longest task 105 -> 77 s, peak JVM execution memory of a task 1745 -> 1745 MB; with hot keys, at 1 GB of input CPU 1122 -> 843 s, shuffle 4.17 -> 3.53 GB, spill 0.00 -> 0.00 GB, read 5.29 -> 3.10 GB, longest task 45 -> 21 s, peak JVM execution memory of a task 520 -> 520 MB.

@@ -67,9 +67,19 @@ def _count_or_zero(obj: str, name: str) -> str:
     return f"CAST(coalesce({J.as_integer_of(J.member(obj, name))}, 0) AS bigint)"
 
 
-def parse_listings(feed: DataFrame) -> DataFrame:
-    """Responses that pass the envelope filter, projected, with failed record rules."""
-    return _validate(_envelope(feed).filter(F.col("_kept")))
+def parse_listings(feed: DataFrame, plain_text: bool = True) -> DataFrame:
+    """Responses that pass the envelope filter, projected, with failed record rules.
+
+    Without ``plain_text`` the text fields keep their HTML. A caller that stores these rows
+    and then keeps only some can convert those with ``with_plain_text``.
+    """
+    parsed = _validate(_envelope(feed).filter(F.col("_kept")))
+    return with_plain_text(parsed) if plain_text else parsed
+
+
+def with_plain_text(listings: DataFrame) -> DataFrame:
+    """Listings with the HTML of their text fields turned into plain text."""
+    return listings.withColumns({f: html_to_text(f) for f in HTML_FIELDS})
 
 
 def _validate(env: DataFrame) -> DataFrame:
@@ -149,9 +159,9 @@ def _validate(env: DataFrame) -> DataFrame:
     projected = env.selectExpr(
         "request_id", "fetched_at", "body", *[f"{c} AS {n}" for n, c in cols.items()],
         f"{J.reasons(checks)} AS reason", "_kept")
-    # Text conversion sits above the fence: queries that never read the text fields
+    # Text conversion comes after the fence: queries that never read the text fields
     # prune it, and it runs only on rows that survive later filters.
-    return J.fence(projected).withColumns({f: html_to_text(f) for f in HTML_FIELDS})
+    return J.fence(projected)
 
 
 def listing_rows(feed: DataFrame) -> DataFrame:

@@ -156,8 +156,9 @@ def clean_store_batch_handler(out_dir: str):
     stored = parsed_store(f"{out_dir}/store")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = stored(store_feed.parse_listings(batch))
-        newest = newest_per_key(parsed.filter(F.col("reason") == ""), ["appid"])
+        # Only the listings that are kept have their long texts converted.
+        parsed = stored(store_feed.parse_listings(batch, plain_text=False))
+        newest = store_feed.with_plain_text(newest_per_key(parsed.filter(F.col("reason") == ""), ["appid"]))
         lineage = newest.withColumns({"_row_id": row_id("store_listings", F.col("appid")),
                                       "_load_id": F.lit(f"batch-{batch_id}")})
         merge_into_buckets(clean_listings(lineage, "body"), f"{out_dir}/clean_store", CLEAN_STORE_SCHEMA, ["appid"],

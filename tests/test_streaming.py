@@ -208,3 +208,24 @@ def test_parsed_batches_are_stored_not_cached(spark):
             folders = [f for f in os.listdir(out) if f.startswith(name)]
             assert len(folders) == 1
             assert spark.read.parquet(os.path.join(out, folders[0])).count() == size
+
+
+def test_clean_stream_converts_only_the_texts_it_keeps(spark):
+    """Stored responses keep their HTML; the newest listing of a game has plain text."""
+    out = tempfile.mkdtemp(prefix="run-clean-")
+
+    def body(appid: int, text: str) -> str:
+        """A store response made up for the test."""
+        return (f'{{"{appid}": {{"success": true, "data": {{"type": "game", "name": "x", "store_appid": {appid},'
+                f' "required_age": 0, "is_free": true, "header_image": "", "capsule_image": "", "pc_requirements": [],'
+                f' "platforms": {{}}, "release_date": {{"date": "", "coming_soon": false}},'
+                f' "detailed_description": {text}}}}}}}')
+    rows = [(7, datetime(2025, 12, 1), body(7, '"<p>old</p>"')), (7, datetime(2025, 12, 2), body(7, '"<p>new &amp; best</p>"')),
+            (8, datetime(2025, 12, 1), body(8, "null")), (8, datetime(2025, 12, 1), body(8, "null")),
+            (9, datetime(2025, 12, 1), None)]
+    meta_stream.clean_store_batch_handler(out)(spark.createDataFrame(rows, schemas.LANDING), 0)
+    folder, = (f for f in os.listdir(out) if f.startswith("store.parsed-"))
+    stored = spark.read.parquet(os.path.join(out, folder)).select("detailed_description").collect()
+    assert sorted(r[0] or "" for r in stored) == ["", "", "<p>new &amp; best</p>", "<p>old</p>"]
+    kept = {r.appid: r.description.split("Website")[0].strip() for r in meta_stream.clean_store_table(spark, out).collect()}
+    assert kept == {7: "new & best", 8: ""}
